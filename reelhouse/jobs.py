@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import views
+from reelhouse.plans import audit, catalogue, rentals, renters, revenue, views
+from reelhouse.sources.tables import Tables
 from reelhouse.sources.warehouse import LoadedTables
 
 
@@ -36,3 +37,232 @@ def sales_by_film_category(spark: SparkSession, root: str) -> DataFrame:
 def film_list(spark: SparkSession, root: str) -> DataFrame:
     """Film catalogue with category, price, rating and cast."""
     return views.film_list(LoadedTables(spark, root))
+
+
+# --- catalogue -------------------------------------------------------------
+
+
+def preview_actors(spark: SparkSession, root: str) -> DataFrame:
+    """The first five actors by id."""
+    return catalogue.preview_actors(Tables(spark, root))
+
+
+def count_actors(spark: SparkSession, root: str) -> DataFrame:
+    """Number of actor rows."""
+    return catalogue.count_actors(Tables(spark, root))
+
+
+def restricted_inventory(spark: SparkSession, root: str,
+                         predicate: str | None = "store_id IN (1, 2)") -> DataFrame:
+    """Inventory rows passing a per-user row filter."""
+    return catalogue.restricted_inventory(Tables(spark, root), predicate)
+
+
+def category_film_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Existing films per category, empty categories included."""
+    return catalogue.category_film_counts(Tables(spark, root))
+
+
+def uncatalogued_films(spark: SparkSession, root: str) -> DataFrame:
+    """Films lacking a category or a cast."""
+    return catalogue.uncatalogued_films(Tables(spark, root))
+
+
+def special_feature_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Films per special feature."""
+    return catalogue.special_feature_counts(Tables(spark, root))
+
+
+def films_by_rating_language(spark: SparkSession, root: str) -> DataFrame:
+    """Film count, mean length and mean rate per rating and language."""
+    return catalogue.films_by_rating_language(Tables(spark, root))
+
+
+def store_inventory_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Copies per store and category name."""
+    return catalogue.store_inventory_by_category(LoadedTables(spark, root))
+
+
+def clean_film(spark: SparkSession, root: str) -> DataFrame:
+    """Film rows in loaded form."""
+    return catalogue.clean_film(Tables(spark, root))
+
+
+# --- revenue ---------------------------------------------------------------
+
+
+def revenue_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue and payments per store of the rented copy."""
+    return revenue.revenue_by_store_month(LoadedTables(spark, root))
+
+
+def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per category name."""
+    return revenue.revenue_by_category_month(LoadedTables(spark, root))
+
+
+def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per country of the store owning the copy."""
+    return revenue.revenue_by_country(LoadedTables(spark, root))
+
+
+def revenue_rollup_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by country, city and store with subtotals."""
+    return revenue.revenue_rollup_geography(LoadedTables(spark, root))
+
+
+def top_films_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The ten films earning most."""
+    return revenue.top_films_by_revenue(LoadedTables(spark, root))
+
+
+def actor_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of the films of each actor."""
+    return revenue.actor_revenue(LoadedTables(spark, root))
+
+
+def top_renters_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty renters paying most."""
+    return revenue.top_renters_by_spend(LoadedTables(spark, root))
+
+
+def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per day with a running total."""
+    return revenue.daily_revenue_running_total(LoadedTables(spark, root))
+
+
+def category_revenue_share_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Category shares of each store's revenue."""
+    return revenue.category_revenue_share_by_store(LoadedTables(spark, root))
+
+
+def film_rental_rate_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and revenue per price point and rating."""
+    return revenue.film_rental_rate_mix(LoadedTables(spark, root))
+
+
+def staff_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Payments and revenue per staff member and month."""
+    return revenue.staff_revenue_by_month(LoadedTables(spark, root))
+
+
+def cross_store_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments taken by another store's staff than the copy's store."""
+    return revenue.cross_store_payments(LoadedTables(spark, root))
+
+
+# --- rentals ---------------------------------------------------------------
+
+
+def overdue_rentals(spark: SparkSession, root: str,
+                    as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Rentals past their due date as of a time."""
+    return rentals.overdue_rentals(LoadedTables(spark, root), as_of)
+
+
+def unpaid_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Returned rentals without any payment."""
+    return rentals.unpaid_rentals(LoadedTables(spark, root))
+
+
+def payments_without_rental(spark: SparkSession, root: str) -> DataFrame:
+    """Payments that no rental explains."""
+    return rentals.payments_without_rental(LoadedTables(spark, root))
+
+
+def rental_hold_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean loan length per category name."""
+    return rentals.rental_hold_by_category(LoadedTables(spark, root))
+
+
+def inventory_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Copies, rentals and rentals per copy per store."""
+    return rentals.inventory_utilisation(LoadedTables(spark, root))
+
+
+def idle_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Copies never rented."""
+    return rentals.idle_copies(LoadedTables(spark, root))
+
+
+def copies_in_stock(spark: SparkSession, root: str,
+                    as_of: str = "2025-06-30 12:00:00") -> DataFrame:
+    """Copies in and out per film and store at a time."""
+    return rentals.copies_in_stock(LoadedTables(spark, root), as_of)
+
+
+def daily_copies_out(spark: SparkSession, root: str) -> DataFrame:
+    """Copies out at the end of each day per store."""
+    return rentals.daily_copies_out(LoadedTables(spark, root))
+
+
+# --- renters ---------------------------------------------------------------
+
+
+def renter_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals, total paid and first/last rental per renter."""
+    return renters.renter_lifetime_value(LoadedTables(spark, root))
+
+
+def monthly_active_renters(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct renters per store and month."""
+    return renters.monthly_active_renters(LoadedTables(spark, root))
+
+
+def lapsed_renters(spark: SparkSession, root: str,
+                   as_of: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Active renters without a rental in 180 days."""
+    return renters.lapsed_renters(LoadedTables(spark, root), as_of)
+
+
+def rentals_by_weekday_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Rental counts by weekday and hour."""
+    return renters.rentals_by_weekday_hour(LoadedTables(spark, root))
+
+
+def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retention by first-rental cohort."""
+    return renters.renter_cohort_retention(LoadedTables(spark, root))
+
+
+def renter_rental_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps between consecutive rentals per renter."""
+    return renters.renter_rental_gaps(LoadedTables(spark, root))
+
+
+def duplicate_renters(spark: SparkSession, root: str) -> DataFrame:
+    """Renter accounts of the same person."""
+    return renters.duplicate_renters(LoadedTables(spark, root))
+
+
+def co_rented_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Renters per pair of category names rented."""
+    return renters.co_rented_categories(LoadedTables(spark, root))
+
+
+# --- audits ----------------------------------------------------------------
+
+
+def orphan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Orphaned references per documented relationship."""
+    return audit.orphan_report(Tables(spark, root))
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking declared constraints."""
+    return audit.constraint_report(Tables(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written over a week after their event, per month."""
+    return audit.late_arrival_report(Tables(spark, root))
+
+
+def geography_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """City and country ids with conflicting names or parents."""
+    return audit.geography_consistency(Tables(spark, root))
+
+
+def row_count_report(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """Row counts against an expected-count manifest."""
+    return audit.row_count_report(Tables(spark, root), manifest)
