@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import audit, catalogue, rentals, renters, revenue, views
+from reelhouse.plans import audit, catalogue, popularity, rentals, renters, revenue, views
 from reelhouse.sources.tables import Tables
 from reelhouse.sources.warehouse import LoadedTables
 
@@ -266,3 +266,42 @@ def geography_consistency(spark: SparkSession, root: str) -> DataFrame:
 def row_count_report(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
     """Row counts against an expected-count manifest."""
     return audit.row_count_report(Tables(spark, root), manifest)
+
+
+# --- popularity ------------------------------------------------------------
+
+
+def top_films_per_store(spark: SparkSession, root: str) -> DataFrame:
+    """Three most rented films per store."""
+    return popularity.top_films_per_store(LoadedTables(spark, root))
+
+
+def top_films_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Five most rented films per category name."""
+    return popularity.top_films_per_category(LoadedTables(spark, root))
+
+
+def approx_distinct_renters_per_film(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct renters per film."""
+    return popularity.approx_distinct_renters_per_film(LoadedTables(spark, root))
+
+
+def approx_hold_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and p90 loan hours per store."""
+    return popularity.approx_hold_quantiles(LoadedTables(spark, root))
+
+
+def approx_top_films(spark: SparkSession, root: str) -> DataFrame:
+    """Ten most rented films."""
+    return popularity.approx_top_films(LoadedTables(spark, root))
+
+
+def stratified_rental_sample(spark: SparkSession, root: str, fraction: float = 0.01,
+                             seed: int = 42) -> DataFrame:
+    """Reproducible per-store sample of rentals."""
+    return popularity.stratified_rental_sample(LoadedTables(spark, root), fraction, seed)
+
+
+def dedupe_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments with repeated deliveries removed."""
+    return popularity.dedupe_payments(LoadedTables(spark, root))
