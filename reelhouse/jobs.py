@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import audit, catalogue, popularity, rentals, renters, revenue, views
+from reelhouse.plans import audit, catalogue, graphs, popularity, rentals, renters, revenue, views
 from reelhouse.sources.tables import Tables
 from reelhouse.sources.warehouse import LoadedTables
 
@@ -305,3 +305,31 @@ def stratified_rental_sample(spark: SparkSession, root: str, fraction: float = 0
 def dedupe_payments(spark: SparkSession, root: str) -> DataFrame:
     """Payments with repeated deliveries removed."""
     return popularity.dedupe_payments(LoadedTables(spark, root))
+
+
+# --- co-star graph ---------------------------------------------------------
+
+
+def costar_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Actor pairs sharing two or more films."""
+    return graphs.costar_pairs(Tables(spark, root))
+
+
+def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected groups of actors through shared films."""
+    return graphs.actor_costar_components(Tables(spark, root))
+
+
+def actor_separation_degrees(spark: SparkSession, root: str, source: int | None = None) -> DataFrame:
+    """Degrees of separation from one actor."""
+    return graphs.actor_separation_degrees(Tables(spark, root), source)
+
+
+def actor_centrality(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of actors on the co-star graph."""
+    return graphs.actor_centrality(Tables(spark, root))
+
+
+def similar_films_by_cast(spark: SparkSession, root: str) -> DataFrame:
+    """Five most similar films by cast overlap."""
+    return graphs.similar_films_by_cast(Tables(spark, root))
