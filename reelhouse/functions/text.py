@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode-aware white space at either end of a string (tabs and no-break
 # spaces included); Spark's trim only removes the ASCII space.
@@ -58,7 +59,7 @@ def _nfkc_fold(s: pd.Series) -> pd.Series:
 
 # Vectorised (Arrow-batched) helper: Spark has no built-in NFKC normalisation
 # or full case folding, so this one small per-value function runs in Python.
-_normalize_udf = F.pandas_udf(_nfkc_fold, "string")
+_normalize_udf = F.pandas_udf(_nfkc_fold, T.StringType())
 
 
 def normalize_name(c: Column | str) -> Column:

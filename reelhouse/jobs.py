@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import audit, catalogue, graphs, popularity, rentals, renters, revenue, views
+from reelhouse.plans import audit, catalogue, graphs, popularity, rentals, renters, revenue, views, warehouse
+from reelhouse.session import checkpoint_root, work_dir
 from reelhouse.sources.tables import Tables
 from reelhouse.sources.warehouse import LoadedTables
 
@@ -333,3 +334,56 @@ def actor_centrality(spark: SparkSession, root: str) -> DataFrame:
 def similar_films_by_cast(spark: SparkSession, root: str) -> DataFrame:
     """Five most similar films by cast overlap."""
     return graphs.similar_films_by_cast(Tables(spark, root))
+
+
+# --- warehouse -------------------------------------------------------------
+
+DEFAULT_DB = "rental"
+
+
+def create_tables(spark: SparkSession, root: str, db: str = DEFAULT_DB,
+                  location: str | None = None) -> DataFrame:
+    """Create the warehouse database and its typed tables if missing; list their columns.
+
+    The default location is a fixed folder below the checkpoint folder, so
+    running the job again finds the tables it created before.
+    """
+    location = location or f"{checkpoint_root(spark)}/reelhouse/{db}.db"
+    return warehouse.create_tables(spark, db, location)
+
+
+def load_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the twelve exports into a typed, clustered warehouse; rows read and kept per table."""
+    return warehouse.load_warehouse(spark, root, target or work_dir(spark, "warehouse"))
+
+
+def snapshot_database(spark: SparkSession, root: str, snapshot: str | None = None) -> DataFrame:
+    """Save loaded tables with a manifest and reopen them from it."""
+    return warehouse.snapshot_database(Tables(spark, root), snapshot or work_dir(spark, "snapshot"))
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the five reporting views; column count per view."""
+    return warehouse.register_views(LoadedTables(spark, root))
+
+
+def export_views(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each reporting view to its own folder; rows read back per view."""
+    return warehouse.export_views(LoadedTables(spark, root), out or work_dir(spark, "views"))
+
+
+def write_sorted_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Payments stored clustered on payment_id, read back."""
+    t = LoadedTables(spark, root)
+    return warehouse.write_sorted(t["payment"], out or work_dir(spark, "payment_sorted"), ["payment_id"])
+
+
+def write_rentals_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rentals written one folder per month; rows read back per month."""
+    t = LoadedTables(spark, root)
+    return warehouse.write_rentals_by_month(t["rental"], out or work_dir(spark, "rentals_by_month"))
+
+
+def quarantine_bad_rentals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rentals breaking a warehouse rule, one row per broken rule; clean rentals kept apart."""
+    return warehouse.quarantine_rentals(LoadedTables(spark, root), out or work_dir(spark, "quarantine"))
