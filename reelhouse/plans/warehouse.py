@@ -404,3 +404,7 @@ RENTALS_BY_MONTH_SQL = """
 SELECT date_trunc('month', rental_date)::DATE AS month, count(DISTINCT rental_id) AS rentals
 FROM rental GROUP BY 1
 """
+
+SOURCE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS rows_loaded FROM {n}" for n in TABLE_NAMES
+)
