@@ -246,3 +246,9 @@ SELECT s.store_id, d.day,
           AND (r.return_date IS NULL OR r.return_date >= d.day + INTERVAL 1 DAY)) AS copies_out
 FROM s, d
 """
+
+
+HOURLY_RENTALS_SQL = """
+SELECT date_trunc('hour', rental_date) AS window_start, count(DISTINCT rental_id) AS rentals
+FROM rental GROUP BY 1
+"""

@@ -300,3 +300,8 @@ CROSS_STORE_PAYMENTS_SQL = _FACTS + """
 SELECT p.payment_id, s.store_id AS staff_store_id, p.store_id AS copy_store_id
 FROM paid p JOIN staff s ON s.staff_id = p.staff_id WHERE s.store_id <> p.store_id
 """
+
+
+STORE_REVENUE_SQL = _FACTS + """
+SELECT store_id, SUM(amount)::DECIMAL(15,2) AS revenue, count(*) AS payments FROM paid GROUP BY 1
+"""
