@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.plans import audit, catalogue, graphs, popularity, rentals, renters, revenue, views, warehouse
+from reelhouse.plans import (
+    audit,
+    catalogue,
+    graphs,
+    models,
+    popularity,
+    rentals,
+    renters,
+    revenue,
+    views,
+    warehouse,
+)
+from reelhouse.streaming import jobs as streaming
 from reelhouse.session import checkpoint_root, work_dir
 from reelhouse.sources.tables import Tables
 from reelhouse.sources.warehouse import LoadedTables
@@ -387,3 +399,35 @@ def write_rentals_by_month(spark: SparkSession, root: str, out: str | None = Non
 def quarantine_bad_rentals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rentals breaking a warehouse rule, one row per broken rule; clean rentals kept apart."""
     return warehouse.quarantine_rentals(LoadedTables(spark, root), out or work_dir(spark, "quarantine"))
+
+
+# --- models ----------------------------------------------------------------
+
+
+def renter_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Behaviour segments of renters (k-means on frequency, spend, loan length)."""
+    return models.renter_segments(LoadedTables(spark, root), k)
+
+
+def film_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Unrented films recommended to each renter (implicit ALS)."""
+    return models.film_recommendations(LoadedTables(spark, root), n)
+
+
+def late_return_model(spark: SparkSession, root: str,
+                      split_at: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Late-return probabilities for rentals after a time, trained on earlier returns."""
+    return models.late_return_model(LoadedTables(spark, root), split_at)
+
+
+def rental_demand_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
+    """Daily rentals per store forecast for the coming weeks."""
+    return models.rental_demand_forecast(LoadedTables(spark, root), horizon_days)
+
+
+# --- streaming -------------------------------------------------------------
+
+
+def stream_dedupe_payments(spark: SparkSession, source: str, checkpoint: str, out: str) -> DataFrame:
+    """Each payment delivered once to ``out`` from a folder of arriving payment files."""
+    return streaming.stream_dedupe_payments(spark, source, checkpoint, out)
