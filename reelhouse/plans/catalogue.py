@@ -167,3 +167,18 @@ GROUP BY i.store_id, c.name
 def clean_film(t: Tables) -> DataFrame:
     """Distinct raw film rows in loaded form (feature arrays, defaults filled)."""
     return clean_film_rows(t["film"].distinct())
+
+
+CLEAN_FILM_SQL = r"""
+SELECT film_id, title, description, release_year, language_id, original_language_id,
+       COALESCE(rental_duration, 3)::SMALLINT AS rental_duration,
+       COALESCE(rental_rate, 4.99)::DECIMAL(4,2) AS rental_rate, length,
+       COALESCE(replacement_cost, 19.99)::DECIMAL(5,2) AS replacement_cost,
+       COALESCE(rating, 'G') AS rating,
+       CASE WHEN special_features IS NULL OR special_features IN ('', 'NULL') THEN []::VARCHAR[]
+            ELSE list_transform(string_split(special_features, ','),
+                 lambda x: regexp_replace(x, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g')) END
+         AS special_features,
+       last_update
+FROM (SELECT DISTINCT * FROM film)
+"""

@@ -93,3 +93,25 @@ WITH fa AS (SELECT DISTINCT actor_id, film_id FROM film_actor),
      k AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY similarity DESC, other_film_id) AS rank FROM j)
 SELECT film_id, rank::INT AS rank, other_film_id, similarity FROM k WHERE rank <= 5
 """
+
+
+# Reference SQL by transitive closure; practical for small casts only.
+ACTOR_COSTAR_COMPONENTS_SQL = """
+WITH RECURSIVE fa AS (SELECT DISTINCT actor_id, film_id FROM film_actor),
+edges AS (SELECT DISTINCT a.actor_id AS src, b.actor_id AS dst FROM fa a JOIN fa b ON a.film_id = b.film_id),
+reach(src, dst) AS (SELECT src, dst FROM edges
+                    UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+nodes AS (SELECT actor_id FROM actor UNION SELECT actor_id FROM film_actor)
+SELECT n.actor_id, LEAST(n.actor_id, COALESCE(min(r.dst), n.actor_id)) AS component_id
+FROM nodes n LEFT JOIN reach r ON r.src = n.actor_id GROUP BY n.actor_id
+"""
+
+ACTOR_SEPARATION_DEGREES_SQL = """
+WITH RECURSIVE fa AS (SELECT DISTINCT actor_id, film_id FROM film_actor),
+edges AS (SELECT DISTINCT a.actor_id AS src, b.actor_id AS dst FROM fa a JOIN fa b
+          ON a.film_id = b.film_id AND a.actor_id <> b.actor_id),
+bfs(actor_id, degree) AS (SELECT min(actor_id), 0 FROM fa
+                          UNION SELECT e.dst, b.degree + 1 FROM bfs b JOIN edges e ON e.src = b.actor_id
+                          WHERE b.degree < (SELECT count(DISTINCT actor_id) FROM fa))
+SELECT actor_id, min(degree)::INT AS degree FROM bfs GROUP BY actor_id
+"""
