@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,8 +20,9 @@ from reelhouse.functions.time import month_start, ntz_literal, now_seconds
 from reelhouse.operators.cleaning import FILM_DEFAULTS, apply_defaults, clean_film_rows
 from reelhouse.operators.dedupe import latest_per_key
 from reelhouse.plans import views
+from reelhouse.plans.audit import table_row_counts
 from reelhouse.sources import store
-from reelhouse.sources.tables import TABLE_NAMES, TABLES, Tables, table_path
+from reelhouse.sources.tables import TABLE_NAMES, TABLES, FrameTables, Tables, table_path
 from reelhouse.sources.warehouse import LoadedTables
 
 # ---------------------------------------------------------------------------
@@ -74,34 +76,57 @@ def load_table(raw: DataFrame, name: str) -> DataFrame:
     return df.distinct()
 
 
-def clustered(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Range-partition on the key and sort each partition, so files cover disjoint key ranges."""
-    return df.repartitionByRange(*key).sortWithinPartitions(*key)
+# Rows per output file when a table is written clustered on its key.
+ROWS_PER_FILE = 2_000_000
+
+
+def clustered(df: DataFrame, key: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Range-partition on the key and sort each partition, so files cover disjoint key ranges.
+
+    With a known row count the file count is sized from it; a table that
+    fits one file is then sorted in one partition without a sampling pass.
+    """
+    if rows is None:
+        return df.repartitionByRange(*key).sortWithinPartitions(*key)
+    files = max(1, -(-rows // ROWS_PER_FILE))
+    return df.repartitionByRange(files, *key).sortWithinPartitions(*key)
+
+
+def run_concurrently(fn, items, workers: int):
+    """Run independent Spark jobs from a few driver threads (small tables overlap)."""
+    items = list(items)
+    if workers <= 1 or len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
 
 
 def load_warehouse(spark: SparkSession, root: str, warehouse: str,
-                   names: Iterable[str] = TABLE_NAMES, resume: bool = True) -> DataFrame:
+                   names: Iterable[str] = TABLE_NAMES, resume: bool = True,
+                   workers: int = 4) -> DataFrame:
     """Load raw exports into the warehouse, one atomically replaced table at a time.
 
     With ``resume``, a table whose current version was already loaded from
     the same export is kept; everything else is (re)written. Returns, per
-    table, the rows read and the rows loaded.
+    table, the rows read and the rows loaded. Input counts come from one
+    job over all tables; tables are written concurrently by ``workers``
+    driver threads.
     """
     raw = Tables(spark, root)
-    report = []
-    for name in names:
+    names = list(names)
+    read = {r["table_name"]: r["rows"] for r in table_row_counts(raw, names).collect()}
+
+    def one(name: str) -> tuple[str, int, int]:
         source = table_path(root, name)
         target = f"{warehouse.rstrip('/')}/{name}"
-        rows_read = raw[name].count()
         done = store.current(spark, target) if resume else None
         if done is not None and done.meta.get("source") == source:
-            report.append((name, rows_read, done.rows))
-            continue
-        spec = TABLES[name]
-        c = store.write_table(
-            clustered(load_table(raw[name], name), spec.key), target, meta={"source": source}
-        )
-        report.append((name, rows_read, c.rows))
+            return name, read[name], done.rows
+        df = clustered(load_table(raw[name], name), TABLES[name].key, read[name])
+        c = store.write_table(df, target, meta={"source": source})
+        return name, read[name], c.rows
+
+    report = run_concurrently(one, names, workers)
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_loaded bigint")
 
 
@@ -171,22 +196,27 @@ MANIFEST = T.StructType(
 )
 
 
-def snapshot_database(t: Tables, snapshot: str, names: Iterable[str] = TABLE_NAMES) -> DataFrame:
+def snapshot_database(t: Tables, snapshot: str, names: Iterable[str] = TABLE_NAMES,
+                      workers: int = 4) -> DataFrame:
     """Write every loaded table plus a manifest, then reopen from the manifest alone."""
     spark = t.spark
-    entries = []
-    for name in names:
+
+    def one(name: str) -> tuple[str, str, str, int]:
         path = f"{snapshot.rstrip('/')}/tables/{name}"
         df = clustered(load_table(t[name], name), TABLES[name].key)
-        df.write.mode("overwrite").parquet(path)
-        rows = spark.read.schema(df.schema).parquet(path).count()
-        entries.append((name, path, df.schema.json(), rows))
+        obs = Observation(f"snapshot-{name}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return name, path, df.schema.json(), int(obs.get["rows"])
+
+    entries = run_concurrently(one, names, workers)
     spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("overwrite").json(
         f"{snapshot.rstrip('/')}/manifest"
     )
     reopened = reopen_snapshot(spark, snapshot)
-    counts = [(n, saved, reopened[n].count()) for n, _, _, saved in entries]
-    return spark.createDataFrame(counts, "table_name string, saved_rows bigint, reopened_rows bigint")
+    counts = table_row_counts(FrameTables(spark, reopened), [n for n, _, _, _ in entries]).collect()
+    back = {r["table_name"]: r["rows"] for r in counts}
+    rows = [(n, saved, back[n]) for n, _, _, saved in entries]
+    return spark.createDataFrame(rows, "table_name string, saved_rows bigint, reopened_rows bigint")
 
 
 def reopen_snapshot(spark: SparkSession, snapshot: str) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,21 +51,26 @@ def data_folder(path: str, version: str) -> str:
 
 
 def write_data(df: DataFrame, path: str, version: str | None = None,
-               partition_by: list[str] | None = None) -> str:
-    """Write a new, not yet committed data folder; returns its version."""
+               partition_by: list[str] | None = None) -> tuple[str, int]:
+    """Write a new, not yet committed data folder; returns its version and row count.
+
+    The row count is observed while the rows are written, not re-read.
+    """
     version = version or _new_version()
-    w = df.write.mode("errorifexists")
+    obs = Observation(f"rows-{version}")
+    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(data_folder(path, version))
-    return version
+    return version, int(obs.get["rows"])
 
 
 def commit(spark: SparkSession, path: str, version: str, schema: T.StructType,
-           meta: dict | None = None) -> Commit:
+           meta: dict | None = None, rows: int | None = None) -> Commit:
     """Publish a written data folder as the table's current version."""
     folder = data_folder(path, version)
-    rows = spark.read.schema(schema).parquet(folder).count()
+    if rows is None:
+        rows = spark.read.schema(schema).parquet(folder).count()
     record = (version, folder, rows, schema.json(), json.dumps(meta or {}, sort_keys=True))
     spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
         f"{path.rstrip('/')}/_commits"
@@ -76,8 +81,8 @@ def commit(spark: SparkSession, path: str, version: str, schema: T.StructType,
 def write_table(df: DataFrame, path: str, meta: dict | None = None,
                 partition_by: list[str] | None = None) -> Commit:
     """Write ``df`` as the new current version of the table at ``path``."""
-    version = write_data(df, path, partition_by=partition_by)
-    return commit(df.sparkSession, path, version, df.schema, meta)
+    version, rows = write_data(df, path, partition_by=partition_by)
+    return commit(df.sparkSession, path, version, df.schema, meta, rows)
 
 
 def current(spark: SparkSession, path: str) -> Commit | None:
