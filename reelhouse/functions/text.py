@@ -35,6 +35,13 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+def missing_to_empty_array(c: Column | str, present: Column) -> Column:
+    """``present`` unless the text is NULL, '' or exactly 'NULL', which give ``[]``."""
+    c = _col(c)
+    empty = F.array().cast("array<string>")
+    return F.when(c.isNull() | c.isin("", "NULL"), empty).otherwise(present)
+
+
 def set_to_array(c: Column | str) -> Column:
     """Turn SET text such as ``'Trailers, Deleted Scenes'`` into an array of items.
 
@@ -42,9 +49,7 @@ def set_to_array(c: Column | str) -> Column:
     kept. NULL, '' and the text 'NULL' give an empty array, never NULL.
     """
     c = _col(c)
-    items = F.transform(F.split(c, ",", -1), strip_space)
-    empty = F.array().cast("array<string>")
-    return F.when(c.isNull() | c.isin("", "NULL"), empty).otherwise(items)
+    return missing_to_empty_array(c, F.transform(F.split(c, ",", -1), strip_space))
 
 
 def _nfkc_fold(s: pd.Series) -> pd.Series:

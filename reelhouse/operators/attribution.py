@@ -31,6 +31,11 @@ def paid_copies(t: LoadedTables, payment_cols: tuple[str, ...] = ("amount",)) ->
     return p.join(r, "rental_id").join(inv, "inventory_id")
 
 
+def paid_rentals(t: LoadedTables) -> DataFrame:
+    """The payment -> rental -> inventory chain with all payment columns, film and store."""
+    return paid_copies(t, ("renter_id", "staff_id", "amount", "payment_date"))
+
+
 def film_category_names(t: LoadedTables) -> DataFrame:
     """(film_id, category) for each film_category row naming an existing category.
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import set_to_array
 from reelhouse.operators.attribution import film_category_names
 from reelhouse.operators.cleaning import clean_film_rows
+from reelhouse.operators.relational import preview
 from reelhouse.sources.tables import Tables
 from reelhouse.sources.warehouse import LoadedTables
 
 
 def preview_actors(t: Tables, n: int = 5) -> DataFrame:
     """The ``n`` actors with the smallest ids, in id order (a top-k, not a sort)."""
-    return t["actor"].orderBy("actor_id").limit(n)
+    return preview(t["actor"], ["actor_id"], n)
 
 
 PREVIEW_ACTORS_SQL = "SELECT * FROM actor ORDER BY actor_id LIMIT 5"

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import concat_label, flag_label, full_name
 from reelhouse.operators.attribution import film_category_names, paid_copies
+from reelhouse.operators.relational import (
+    group_concat,
+    project_alias,
+    sort_by_keys,
+    sort_by_measure,
+    sum_by,
+    with_geography,
+    with_manager,
+)
 from reelhouse.sources.warehouse import LoadedTables
 
 SALES_TYPE = "decimal(15,2)"
@@ -29,18 +38,20 @@ VIEW_NAMES = (
 
 def customer_list(t: LoadedTables) -> DataFrame:
     """Renter directory; inactive renters are kept and labelled '' in notes."""
-    r = t["renter"]
-    a = t["address"]
-    return r.join(a, "address_id").select(
-        F.col("renter_id").alias("ID"),
-        full_name().alias("name"),
-        F.col("address"),
-        F.col("postal_code").alias("zip code"),
-        F.col("phone"),
-        F.col("city"),
-        F.col("country"),
-        flag_label("active", "active", "").alias("notes"),
-        F.col("store_id").alias("SID"),
+    rows = with_geography(t["renter"], t["address"])
+    return project_alias(
+        rows,
+        {
+            "ID": "renter_id",
+            "name": full_name(),
+            "address": "address",
+            "zip code": "postal_code",
+            "phone": "phone",
+            "city": "city",
+            "country": "country",
+            "notes": flag_label("active", "active", ""),
+            "SID": "store_id",
+        },
     )
 
 
@@ -54,17 +65,19 @@ FROM renter r JOIN address a ON r.address_id = a.address_id
 
 def staff_list(t: LoadedTables) -> DataFrame:
     """Staff directory, active or not."""
-    s = t["staff"]
-    a = t["address"]
-    return s.join(a, "address_id").select(
-        F.col("staff_id").alias("ID"),
-        full_name().alias("name"),
-        F.col("address"),
-        F.col("postal_code").alias("zip code"),
-        F.col("phone"),
-        F.col("city"),
-        F.col("country"),
-        F.col("store_id").alias("SID"),
+    rows = with_geography(t["staff"], t["address"])
+    return project_alias(
+        rows,
+        {
+            "ID": "staff_id",
+            "name": full_name(),
+            "address": "address",
+            "zip code": "postal_code",
+            "phone": "phone",
+            "city": "city",
+            "country": "country",
+            "SID": "store_id",
+        },
     )
 
 
@@ -88,16 +101,12 @@ def sales_by_store(t: LoadedTables) -> DataFrame:
         .agg(F.sum("amount").cast(SALES_TYPE).alias("total_sales"))
     )
     store = t["store"].select("store_id", "address_id", "manager_staff_id")
-    addr = t["address"].select("address_id", "city", "country")
-    mgr = t["staff"].select(
-        F.col("staff_id").alias("manager_staff_id"), full_name().alias("manager")
-    )
-    return (
-        per_store.join(store, "store_id")
-        .join(addr, "address_id")
-        .join(mgr, "manager_staff_id")
-        .orderBy("country", "city")
-        .select(concat_label("city", ",", "country").alias("store"), "manager", "total_sales")
+    labelled = with_manager(with_geography(per_store.join(store, "store_id"), t["address"], cols=("city", "country")),
+                            t["staff"])
+    return sort_by_keys(
+        labelled.withColumn("store", concat_label("city", ",", "country")),
+        ["country", "city"],
+        ["store", "manager", "total_sales"],
     )
 
 
@@ -131,13 +140,12 @@ def sales_by_film_category(t: LoadedTables) -> DataFrame:
         paid_copies(t).groupBy("film_id").agg(F.sum("amount").alias("film_sales"))
     )
     film = t["film"].select("film_id")
-    return (
+    per_category = (
         per_film.join(film, "film_id")
         .join(film_category_names(t), "film_id")
-        .groupBy(F.col("name").alias("category"))
-        .agg(F.sum("film_sales").cast(SALES_TYPE).alias("total_sales"))
-        .orderBy(F.desc("total_sales"), "category")
+        .withColumnRenamed("name", "category")
     )
+    return sort_by_measure(sum_by(per_category, "category", "film_sales", "total_sales"), "total_sales", ["category"])
 
 
 SALES_BY_FILM_CATEGORY_SQL = _LOADED_FACTS + """
@@ -178,7 +186,7 @@ def film_list(t: LoadedTables) -> DataFrame:
         film_category_names(t)
         .join(cast, "film_id")
         .groupBy("film_id", F.col("name").alias("category"))
-        .agg(F.array_join(F.sort_array(F.collect_list("actor_name")), ", ").alias("actors"))
+        .agg(group_concat(F.col("actor_name"), ", ").alias("actors"))
     )
     return cast_lists.join(film, "film_id").select(
         F.col("film_id").alias("FID"),

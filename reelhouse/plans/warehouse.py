@@ -63,6 +63,29 @@ def create_tables(spark: SparkSession, db: str, location: str,
     return spark.createDataFrame(rows, schema)
 
 
+def scan_table(spark: SparkSession, db: str | None, name: str) -> DataFrame:
+    """``SELECT *`` from a catalog table, qualified by ``db`` or in the current database."""
+    return spark.table(f"{db}.{name}" if db else name)
+
+
+def insert_rows(df: DataFrame, table: str) -> None:
+    """Append rows to a catalog table, like a multi-row ``INSERT INTO``.
+
+    A DataFrame holding every column is inserted by position; one holding a
+    subset names its columns, and the table's DEFAULT values fill the rest.
+    """
+    spark = df.sparkSession
+    target = spark.table(table).columns
+    if list(df.columns) == target:
+        df.write.insertInto(table)
+        return
+    view = f"_insert_{abs(hash((table, tuple(df.columns)))):x}"
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
 # ---------------------------------------------------------------------------
 # Load
 
