@@ -58,18 +58,20 @@ SELECT category, rank, film_id, title, rentals FROM k WHERE rank <= 5
 """
 
 
-def approx_distinct_renters_per_film(t: LoadedTables, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct renters per film (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_renters_per_film(t: LoadedTables, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct renters per film from a mergeable HyperLogLog sketch.
 
-    The sketch is a fixed-size partial aggregate, so each task ships one
-    small register array per film instead of its renter ids.
+    ``hll_sketch_agg`` (Apache DataSketches) keeps an exact coupon list for
+    small groups and a fixed 2^``lg_k`` register array for large ones
+    (relative standard error about 1.04 / 2^(lg_k/2), 0.8% at 14), so each
+    task ships at most a few kilobytes per film instead of its renter ids.
     """
     r = t.raw["rental"].select("inventory_id", "renter_id")
     inv = t["inventory"].select("inventory_id", "film_id")
     return (
         r.join(inv, "inventory_id")
         .groupBy("film_id")
-        .agg(F.approx_count_distinct("renter_id", rsd).cast("double").alias("renters"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("renter_id", lg_k)).cast("double").alias("renters"))
     )
 
 
