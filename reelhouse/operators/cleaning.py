@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse.functions.text import set_to_array
 
@@ -30,6 +31,6 @@ def apply_defaults(df: DataFrame, defaults: dict[str, tuple[object, str]]) -> Da
 def clean_film_rows(film: DataFrame) -> DataFrame:
     """Raw film rows in loaded form: feature SET text as an array, defaults filled."""
     out = apply_defaults(film, FILM_DEFAULTS)
-    if "special_features" in film.columns:
+    if "special_features" in film.columns and not isinstance(film.schema["special_features"].dataType, T.ArrayType):
         out = out.withColumn("special_features", set_to_array("special_features"))
     return out.select(*film.columns)
