@@ -42,6 +42,11 @@ def conform_types(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataF
     return typed, rejects
 
 
+def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Equi-join keeping only matched rows; the strategy (broadcast or shuffle) is left to Catalyst and AQE."""
+    return left.join(right, on, "inner")
+
+
 def with_geography(df: DataFrame, address: DataFrame, key: str = "address_id",
                    cols: Sequence[str] = ("address", "postal_code", "phone", "city", "country")) -> DataFrame:
     """Attach address, city and country to rows carrying an address id (inner join).

@@ -16,6 +16,7 @@ from reelhouse.functions.text import concat_label, flag_label, full_name
 from reelhouse.operators.attribution import film_category_names, paid_copies
 from reelhouse.operators.relational import (
     group_concat,
+    inner_join,
     project_alias,
     sort_by_keys,
     sort_by_measure,
@@ -101,7 +102,7 @@ def sales_by_store(t: LoadedTables) -> DataFrame:
         .agg(F.sum("amount").cast(SALES_TYPE).alias("total_sales"))
     )
     store = t["store"].select("store_id", "address_id", "manager_staff_id")
-    labelled = with_manager(with_geography(per_store.join(store, "store_id"), t["address"], cols=("city", "country")),
+    labelled = with_manager(with_geography(inner_join(per_store, store, "store_id"), t["address"], cols=("city", "country")),
                             t["staff"])
     return sort_by_keys(
         labelled.withColumn("store", concat_label("city", ",", "country")),
@@ -141,8 +142,7 @@ def sales_by_film_category(t: LoadedTables) -> DataFrame:
     )
     film = t["film"].select("film_id")
     per_category = (
-        per_film.join(film, "film_id")
-        .join(film_category_names(t), "film_id")
+        inner_join(inner_join(per_film, film, "film_id"), film_category_names(t), "film_id")
         .withColumnRenamed("name", "category")
     )
     return sort_by_measure(sum_by(per_category, "category", "film_sales", "total_sales"), "total_sales", ["category"])
@@ -188,7 +188,7 @@ def film_list(t: LoadedTables) -> DataFrame:
         .groupBy("film_id", F.col("name").alias("category"))
         .agg(group_concat(F.col("actor_name"), ", ").alias("actors"))
     )
-    return cast_lists.join(film, "film_id").select(
+    return inner_join(cast_lists, film, "film_id").select(
         F.col("film_id").alias("FID"),
         "title",
         "description",
