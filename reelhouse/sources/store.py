@@ -85,10 +85,27 @@ def write_table(df: DataFrame, path: str, meta: dict | None = None,
     return commit(df.sparkSession, path, version, df.schema, meta, rows)
 
 
+def _exists(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it.
+
+    Returns None where the JVM is not reachable from Python (Spark Connect);
+    callers then fall back to attempting the read.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    jsc = getattr(spark, "_jsc", None)
+    if jvm is None or jsc is None:
+        return None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(jsc.hadoopConfiguration()).exists(hpath))
+
+
 def current(spark: SparkSession, path: str) -> Commit | None:
     """The newest committed version, or None when the table has no commit."""
+    log_path = f"{path.rstrip('/')}/_commits"
+    if _exists(spark, log_path) is False:
+        return None
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(f"{path.rstrip('/')}/_commits")
+        log = spark.read.schema(COMMIT_SCHEMA).json(log_path)
         row = log.orderBy(F.desc("version")).limit(1).collect()
     except AnalysisException:
         return None
