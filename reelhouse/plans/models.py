@@ -192,11 +192,24 @@ def late_return_model(t: LoadedTables, split_at: str | dt.datetime = "2025-01-01
         ]
     )
     model = pipe.fit(train)
-    scored = model.transform(test)
-    return scored.select(
+    # Score with the feature stages and a built-in expression over the learned
+    # weights (one per feature). The fitted classifier keeps its training
+    # summary, which holds the session and cannot be shipped to executors
+    # once the session has observed metrics, so it is not used to transform.
+    *feature_stages, classifier = model.stages
+    features = test
+    for stage in feature_stages:
+        features = stage.transform(features)
+    weights = classifier.coefficients.toArray().tolist()
+    x = vector_to_array(F.col("_xs"))
+    logit = F.lit(float(classifier.intercept))
+    for i, w in enumerate(weights):
+        logit = logit + F.lit(float(w)) * x[i]
+    probability = 1.0 / (1.0 + F.exp(-logit))
+    return features.select(
         "rental_id",
-        F.element_at(vector_to_array(F.col("probability")), 2).alias("late_probability"),
-        F.col("prediction").cast("boolean").alias("predicted_late"),
+        probability.alias("late_probability"),
+        (probability > F.lit(0.5)).alias("predicted_late"),
         F.col("late").cast("boolean").alias("returned_late"),
     )
 
