@@ -215,8 +215,16 @@ def daily_copies_out(t: LoadedTables) -> DataFrame:
         .groupBy("store_id", "inventory_id", "_run")
         .agg(F.min("s").alias("s"), F.least(F.max("e"), hi).alias("e"))
     )
-    events = runs.select("store_id", F.col("s").alias("day"), F.lit(1).alias("d")).unionByName(
-        runs.select("store_id", F.date_add("e", 1).alias("day"), F.lit(-1).alias("d"))
+    # Each run yields its +1 and -1 event from the same row, so the runs are
+    # computed once rather than once per event side.
+    events = runs.select(
+        "store_id",
+        F.inline(
+            F.array(
+                F.struct(F.col("s").alias("day"), F.lit(1).alias("d")),
+                F.struct(F.date_add("e", 1).alias("day"), F.lit(-1).alias("d")),
+            )
+        ),
     )
     delta = events.groupBy("store_id", "day").agg(F.sum("d").alias("d"))
     days = (
