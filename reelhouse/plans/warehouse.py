@@ -90,13 +90,17 @@ def insert_rows(df: DataFrame, table: str) -> None:
 # Load
 
 
-def load_table(raw: DataFrame, name: str) -> DataFrame:
-    """One raw table in loaded form: blobs dropped, film converted, exact repeats removed."""
+def load_table(raw: DataFrame, name: str, distinct: bool = True) -> DataFrame:
+    """One raw table in loaded form: blobs dropped, film converted, exact repeats removed.
+
+    With ``distinct=False`` the repeats stay, for callers that remove them
+    while clustering (``clustered_distinct``).
+    """
     spec = TABLES[name]
     df = raw.select(*spec.loaded_columns)
     if name == "film":
         df = clean_film_rows(df)
-    return df.distinct()
+    return df.distinct() if distinct else df
 
 
 # Rows per output file when a table is written clustered on its key.
@@ -115,6 +119,26 @@ def clustered(df: DataFrame, key: Sequence[str], rows: int | None = None) -> Dat
     return df.repartitionByRange(files, *key).sortWithinPartitions(*key)
 
 
+def clustered_distinct(df: DataFrame, key: Sequence[str], rows: int | None = None) -> DataFrame:
+    """``clustered(df.distinct(), key)`` in one shuffle, with hot key values split.
+
+    Rows are range-partitioned on the key and then a hash of the whole row.
+    Exact repeats share that hash, so they meet in one partition and the
+    de-duplication needs no exchange of its own. A key value held by many
+    rows spans several partitions instead of filling one task.
+    """
+    cols = df.columns
+    h = "_row_hash"
+    hashed = df.withColumn(h, F.xxhash64(*cols))
+    parts = () if rows is None else (max(1, -(-rows // ROWS_PER_FILE)),)
+    return (
+        hashed.repartitionByRange(*parts, *key, h)
+        .dropDuplicates([*cols, h])
+        .sortWithinPartitions(*key)
+        .select(*cols)
+    )
+
+
 def run_concurrently(fn, items, workers: int):
     """Run independent Spark jobs from a few driver threads (small tables overlap)."""
     items = list(items)
@@ -145,7 +169,7 @@ def load_warehouse(spark: SparkSession, root: str, warehouse: str,
         done = store.current(spark, target) if resume else None
         if done is not None and done.meta.get("source") == source:
             return name, read[name], done.rows
-        df = clustered(load_table(raw[name], name), TABLES[name].key, read[name])
+        df = clustered_distinct(load_table(raw[name], name, distinct=False), TABLES[name].key, read[name])
         c = store.write_table(df, target, meta={"source": source})
         return name, read[name], c.rows
 
@@ -226,7 +250,7 @@ def snapshot_database(t: Tables, snapshot: str, names: Iterable[str] = TABLE_NAM
 
     def one(name: str) -> tuple[str, str, str, int]:
         path = f"{snapshot.rstrip('/')}/tables/{name}"
-        df = clustered(load_table(t[name], name), TABLES[name].key)
+        df = clustered_distinct(load_table(t[name], name, distinct=False), TABLES[name].key)
         obs = Observation(f"snapshot-{name}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return name, path, df.schema.json(), int(obs.get["rows"])

@@ -158,3 +158,24 @@ def test_quarantine_splits_rentals(spark, sf_small):
     clean = store.read_table(spark, f"{out}/rental_clean")
     distinct = Tables(spark, sf_small)["rental"].select("rental_id").distinct().count()
     assert clean.count() + reasons.select("rental_id").distinct().count() == distinct
+
+
+def test_clustered_distinct_removes_repeats_in_one_shuffle_and_splits_a_hot_key(spark):
+    # Made-up rows: key 7 holds most rows (a hot key), with exact repeats and
+    # rows that share the key but differ, plus a null key.
+    rows = [(7, i % 500, "x") for i in range(3000)] + [(1, 0, "a"), (1, 0, "a"), (1, 1, "b"), (None, 0, None)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint, s string")
+    out = warehouse.clustered_distinct(df, ["k"], rows=len(rows))
+    got = out.collect()
+    assert sorted(got, key=str) == sorted(df.distinct().collect(), key=str)
+    final_plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange") == 1
+    forced = warehouse.clustered_distinct(df, ["k"]).repartition(1)
+    assert forced.count() == 503
+    parts = (
+        warehouse.clustered_distinct(df.repartition(4), ["k"], rows=8 * warehouse.ROWS_PER_FILE)
+        .withColumn("_p", F.spark_partition_id())
+        .filter("k = 7")
+        .select("_p").distinct().count()
+    )
+    assert parts > 1
