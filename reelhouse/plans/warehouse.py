@@ -107,16 +107,34 @@ def load_table(raw: DataFrame, name: str, distinct: bool = True) -> DataFrame:
 ROWS_PER_FILE = 2_000_000
 
 
-def clustered(df: DataFrame, key: Sequence[str], rows: int | None = None) -> DataFrame:
-    """Range-partition on the key and sort each partition, so files cover disjoint key ranges.
+ROW_HASH = "_row_hash"
+
+
+def _with_row_hash(df: DataFrame) -> DataFrame:
+    return df.withColumn(ROW_HASH, F.xxhash64(*df.columns))
+
+
+def _file_count(rows: int | None) -> tuple[int, ...]:
+    return () if rows is None else (max(1, -(-rows // ROWS_PER_FILE)),)
+
 
-    With a known row count the file count is sized from it; a table that
-    fits one file is then sorted in one partition without a sampling pass.
+def clustered(df: DataFrame, key: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Range-partition on the key and sort each partition, so files cover ordered key ranges.
+
+    The range bounds are drawn on the key and then a hash of the whole row,
+    so a key value held by many rows spans neighbouring files instead of
+    filling one task; only such a repeated value can straddle two files.
+    With a known row count the file count is
+    sized from it; a table that fits one file is then sorted in one
+    partition without a sampling pass.
     """
-    if rows is None:
-        return df.repartitionByRange(*key).sortWithinPartitions(*key)
-    files = max(1, -(-rows // ROWS_PER_FILE))
-    return df.repartitionByRange(files, *key).sortWithinPartitions(*key)
+    cols = df.columns
+    return (
+        _with_row_hash(df)
+        .repartitionByRange(*_file_count(rows), *key, ROW_HASH)
+        .sortWithinPartitions(*key)
+        .select(*cols)
+    )
 
 
 def clustered_distinct(df: DataFrame, key: Sequence[str], rows: int | None = None) -> DataFrame:
@@ -128,12 +146,10 @@ def clustered_distinct(df: DataFrame, key: Sequence[str], rows: int | None = Non
     rows spans several partitions instead of filling one task.
     """
     cols = df.columns
-    h = "_row_hash"
-    hashed = df.withColumn(h, F.xxhash64(*cols))
-    parts = () if rows is None else (max(1, -(-rows // ROWS_PER_FILE)),)
     return (
-        hashed.repartitionByRange(*parts, *key, h)
-        .dropDuplicates([*cols, h])
+        _with_row_hash(df)
+        .repartitionByRange(*_file_count(rows), *key, ROW_HASH)
+        .dropDuplicates([*cols, ROW_HASH])
         .sortWithinPartitions(*key)
         .select(*cols)
     )
