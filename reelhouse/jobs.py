@@ -109,6 +109,11 @@ def revenue_by_store_month(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_by_store_month(LoadedTables(spark, root))
 
 
+def store_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and month: rentals, distinct renters, late-return share and revenue."""
+    return revenue.store_monthly_kpis(LoadedTables(spark, root))
+
+
 def revenue_by_category_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue per category name."""
     return revenue.revenue_by_category_month(LoadedTables(spark, root))

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.time import day_of, month_start
-from reelhouse.operators.attribution import film_category_names, paid_copies
+from reelhouse.functions.time import day_of, month_start, plus_days
+from reelhouse.operators.attribution import film_category_names, paid_copies, rented_copies
 from reelhouse.operators.topk import top_k
 from reelhouse.sources.warehouse import LoadedTables
 
@@ -305,3 +305,66 @@ FROM paid p JOIN staff s ON s.staff_id = p.staff_id WHERE s.store_id <> p.store_
 STORE_REVENUE_SQL = _FACTS + """
 SELECT store_id, SUM(amount)::DECIMAL(15,2) AS revenue, count(*) AS payments FROM paid GROUP BY 1
 """
+
+
+def store_monthly_kpis(t: LoadedTables) -> DataFrame:
+    """One row per store and month: rentals, distinct renters, late-return share and revenue.
+
+    Rentals, renters and the late share are counted by the month a copy of
+    the store was rented; a rental is late when it came back after its
+    film's loan period (three days when the film has none), and the share
+    is taken over the returned rentals. Revenue is the payments taken in
+    the month for the store's copies. Each side is aggregated per store and
+    month first, so the join only meets one row per group.
+    """
+    film = t.raw["film"].select(
+        "film_id", F.coalesce("rental_duration", F.lit(3)).cast("int").alias("loan_days")
+    )
+    r = rented_copies(t, ("renter_id", "rental_date", "return_date")).join(film, "film_id")
+    late = F.col("return_date") > plus_days("rental_date", F.col("loan_days"))
+    loans = r.groupBy("store_id", month_start("rental_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_distinct("renter_id").alias("renters"),
+        F.count_if(F.col("return_date").isNotNull()).alias("_returned"),
+        F.count_if(late).alias("_late"),
+    )
+    money = (
+        paid_copies(t, ("amount", "payment_date"))
+        .groupBy("store_id", month_start("payment_date").alias("month"))
+        .agg(_money("amount").alias("revenue"))
+    )
+    a, b = loans.alias("a"), money.alias("b")
+    joined = a.join(
+        b,
+        F.col("a.store_id").eqNullSafe(F.col("b.store_id")) & F.col("a.month").eqNullSafe(F.col("b.month")),
+        "full",
+    )
+    return joined.select(
+        F.coalesce("a.store_id", "b.store_id").alias("store_id"),
+        F.coalesce("a.month", "b.month").alias("month"),
+        F.coalesce("a.rentals", F.lit(0)).alias("rentals"),
+        F.coalesce("a.renters", F.lit(0)).alias("renters"),
+        (F.col("a._late") / F.when(F.col("a._returned") > 0, F.col("a._returned"))).alias("late_share"),
+        F.coalesce("b.revenue", F.lit(0).cast(SUM_TYPE)).alias("revenue"),
+    )
+
+
+STORE_MONTHLY_KPIS_SQL = _FACTS + """,
+     loans AS (SELECT i.store_id, date_trunc('month', r.rental_date)::DATE AS month,
+                      count(*) AS rentals, count(DISTINCT r.renter_id) AS renters,
+                      count(r.return_date) AS returned,
+                      count(*) FILTER (WHERE r.return_date >
+                          r.rental_date + to_days(COALESCE(f.rental_duration, 3)::INT)) AS late
+               FROM rental_l r JOIN inventory i ON r.inventory_id = i.inventory_id
+               JOIN film f ON f.film_id = i.film_id
+               GROUP BY 1, 2),
+     money AS (SELECT store_id, date_trunc('month', payment_date)::DATE AS month,
+                      SUM(amount)::DECIMAL(15,2) AS revenue
+               FROM paid GROUP BY 1, 2)
+SELECT COALESCE(l.store_id, m.store_id) AS store_id, COALESCE(l.month, m.month) AS month,
+       COALESCE(l.rentals, 0) AS rentals, COALESCE(l.renters, 0) AS renters,
+       l.late / NULLIF(l.returned, 0) AS late_share,
+       COALESCE(m.revenue, 0)::DECIMAL(15,2) AS revenue
+FROM loans l FULL JOIN money m
+  ON l.store_id IS NOT DISTINCT FROM m.store_id AND l.month IS NOT DISTINCT FROM m.month
+"""

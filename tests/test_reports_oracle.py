@@ -29,6 +29,7 @@ CASES = {
     "store_inventory_by_category": (jobs.store_inventory_by_category, catalogue.STORE_INVENTORY_BY_CATEGORY_SQL),
     "clean_film": (jobs.clean_film, catalogue.CLEAN_FILM_SQL),
     "revenue_by_store_month": (jobs.revenue_by_store_month, revenue.REVENUE_BY_STORE_MONTH_SQL),
+    "store_monthly_kpis": (jobs.store_monthly_kpis, revenue.STORE_MONTHLY_KPIS_SQL),
     "revenue_by_category_month": (jobs.revenue_by_category_month, revenue.REVENUE_BY_CATEGORY_MONTH_SQL),
     "revenue_by_country": (jobs.revenue_by_country, revenue.REVENUE_BY_COUNTRY_SQL),
     "revenue_rollup_geography": (jobs.revenue_rollup_geography, revenue.REVENUE_ROLLUP_GEOGRAPHY_SQL),
