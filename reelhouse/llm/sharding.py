@@ -36,11 +36,9 @@ class GroupEnds:
 
     def look(self, zones: list[tuple[int, int]]) -> None:
         """Learn the last end in each cell of the zones (low, high]; one pass over the groups."""
-        merged: list[tuple[int, int]] = []
-        for low, high in sorted(zones):
-            if merged and low <= merged[-1][1]:
-                low, high = merged[-1][0], max(merged.pop()[1], high)
-            merged.append((low, high))
+        merged = self._unknown(zones)
+        if not merged:
+            return
         width = -(-sum(high - low for low, high in merged) // self.cells)
         cell = F.lit(None).cast("long")
         for i, (low, high) in enumerate(merged):
@@ -56,6 +54,22 @@ class GroupEnds:
         self.order = sorted(set(self.order))
         self.gaps = sorted(g for g in self.gaps if g[1] - g[0] > 1)
 
+    def _unknown(self, zones: list[tuple[int, int]], most: int = 100) -> list[tuple[int, int]]:
+        """The parts of the zones that have gaps, as at most ``most`` stretches: cut where the largest groups lie."""
+        parts = sorted({(max(a, low), min(b - 1, high)) for low, high in zones for a, b in self.gaps if max(a, low) < min(b - 1, high)})
+        merged: list[tuple[int, int]] = []
+        for low, high in parts:
+            if merged and low <= merged[-1][1]:
+                low, high = merged[-1][0], max(merged.pop()[1], high)
+            merged.append((low, high))
+        wide = sorted((b[0] - a[1] for a, b in zip(merged, merged[1:])), reverse=True)[: most - 1]
+        out = merged[:1]
+        for low, high in merged[1:]:
+            if len(wide) == most - 1 and low - out[-1][1] <= wide[-1]:
+                low = out.pop()[0]
+            out.append((low, high))
+        return out
+
     def below(self, x: int, hopeful: bool = False) -> int:
         """The last known end up to x; if hopeful, the last place up to x where an end may be."""
         end = self.order[bisect_right(self.order, x) - 1]
