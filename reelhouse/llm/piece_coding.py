@@ -27,7 +27,7 @@ from reelhouse.llm.vocabulary import Vocabulary, vocabulary
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS, PAIR_BITS = 22, 21
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 class Encoder:
@@ -35,6 +35,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
+        vocabulary.derive()
         self.powers = np.array([pow(int(BASE), k, 1 << 64) for k in range(vocabulary.longest + 1)], np.uint64)
         hashes = np.array([self._hash(p) for p in vocabulary.normal], np.uint64)
         order = np.argsort(hashes)
@@ -70,7 +71,7 @@ class Encoder:
         if len(missing):
             new, at = np.unique(keys[missing], return_inverse=True)
             pairs = zip((new // (self.v.size + 1) - 1).tolist(), (new % (self.v.size + 1)).tolist())
-            out[missing] = np.array([self.v.stable(a, b) for a, b in pairs])[at]
+            out[missing] = np.array([self.v.whole[b] if a < 0 and b < self.v.size else self.v.size in (a, b) or self.v.stays(a, b) for a, b in pairs])[at]
             self.pair_keys[slots[missing]], self.pair_stable[slots[missing]] = keys[missing], out[missing]
         return out
 
@@ -178,7 +179,7 @@ def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "t
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = encoder(words)
-        for b in slices(batches, text):
+        for b in slices(batches, text, 4_000_000):
             columns = [b.column(n) for n in schema.names[:-1]] + [codes.encode(b.column(text).to_pylist())]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 

@@ -30,6 +30,7 @@ KEPT_WORDS = 300_000
 class Counter:
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
+        vocabulary.derive()
         self.automaton = ahocorasick.Automaton()
         for piece, i in vocabulary.normal.items():
             self.automaton.add_word(piece, (len(piece), i))

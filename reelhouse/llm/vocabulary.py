@@ -50,14 +50,15 @@ class Vocabulary:
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
         self.known: dict[int, bool] = {}
-        if self.merges:
-            self._derive()
+        self.rank: list[int] = []
 
     def __reduce__(self):
         return vocabulary, (self.model,)  # a Python worker builds it once
 
-    def _derive(self) -> None:
-        """For every piece the pair it is merged from last (-1: a character), and the rank of each pair that can merge."""
+    def derive(self) -> None:
+        """Prepare ``stable``: for every piece the pair it is merged from last (-1: a character), and the rank of each pair that can merge."""
+        if self.rank or not self.merges:
+            return
         self.rank = np.argsort(np.argsort(-self.scores, kind="stable"), kind="stable").tolist()
         self.left, self.right, self.whole = [-1] * self.size, [-1] * self.size, [False] * self.size
         self.joins: dict[int, int] = {}
@@ -117,10 +118,10 @@ class Vocabulary:
             return self.whole[second]
         key = first * self.size + second
         if (known := self.known.get(key)) is None:
-            known = self.known[key] = self._stays(first, second)
+            known = self.known[key] = self.stays(first, second)
         return known
 
-    def _stays(self, a: int, b: int) -> bool:
+    def stays(self, a: int, b: int) -> bool:
         """Undo the merges at the border, the latest first: a pair across it must never have been the better one."""
         limit = self.size
         while True:
