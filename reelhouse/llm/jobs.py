@@ -28,11 +28,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Token ids of every document, and whether decoding them restores its text."""
-    model = read_model(model_path)
-    encoded = piece_coding.encode(_table(spark, root, "documents").select(F.col("doc_id").cast("long"), "text"), model)
-    decoded = piece_coding.decode(encoded, model)
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), restored.alias("restored"))
+    documents = _table(spark, root, "documents").select(F.col("doc_id").cast("long"), "text")
+    encoded = piece_coding.encode_checked(documents, read_model(model_path))
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "restored")
 
 
 def deduplicate_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from reelhouse.llm.batches import slices
 from reelhouse.llm.vocabulary import Vocabulary, vocabulary
@@ -186,6 +186,24 @@ def encode(documents: DataFrame, model: bytes, text: str = "text", ids: str = "t
     return documents.mapInArrow(each, schema)
 
 
+def encode_checked(documents: DataFrame, model: bytes, text: str = "text", ids: str = "token_ids", restored: str = "restored") -> DataFrame:
+    """``encode``, and decode the ids again in the same pass: ``restored`` tells whether that gives the text back."""
+    words = vocabulary(model)
+    schema = StructType([f for f in _replaced(documents, ids, ArrayType(IntegerType())).fields if f.name != restored] + [StructField(restored, BooleanType())])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = encoder(words)
+        for b in slices(batches, text, 4_000_000):
+            texts = b.column(text).to_pylist()
+            found = codes.encode(texts)
+            flat, ends = found.values.to_numpy(), found.offsets.to_numpy().tolist()
+            same = [words.decode(flat[i:j].tolist()) == (t or "") for t, i, j in zip(texts, ends, ends[1:])]
+            columns = [b.column(n) for n in schema.names[:-2]] + [found, pa.array(same, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return documents.mapInArrow(each, schema)
+
+
 def decode(encoded: DataFrame, model: bytes, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the text that the ids stand for as the last column ``text`` (an input column of that name is replaced)."""
     words = vocabulary(model)

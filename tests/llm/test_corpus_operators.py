@@ -1,7 +1,6 @@
 """Corpus operators against plain single-machine versions, over small texts made up for the tests."""
 
 import hashlib
-import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -13,7 +12,7 @@ import xxhash
 from sentencepiece import sentencepiece_model_pb2
 
 from reelhouse.llm import decontamination, exact_dedup, html_extraction, jobs, language_id, line_dedup, piece_coding, sharding, simhash, substring_dedup, token_counts
-from reelhouse.llm.batches import WORD, row_key
+from reelhouse.llm.batches import WORD
 from reelhouse.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -189,9 +188,11 @@ def test_ids_and_counts_equal_the_library(spark, docs, texts, kind):
     for r in rows:
         assert r.token_ids == library.encode(r.text or "") and r.decoded == library.decode(r.token_ids)
         assert r.decoded == (r.text or "").replace("▁", " ")
+    checked = {r.doc_id: (r.token_ids, r.restored) for r in piece_coding.encode_checked(both, model).collect()}
+    assert checked == {r.doc_id: (r.token_ids, r.decoded == (r.text or "")) for r in rows}
     counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(both, model).collect()}
     assert counts == {r.doc_id: len(r.token_ids) for r in rows}
-    assert piece_coding.encode(empty(spark), model).count() == 0
+    assert piece_coding.encode_checked(empty(spark), model).count() == 0
 
 
 def test_languages_of_held_out_documents(spark, sf_small):
