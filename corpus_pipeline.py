@@ -36,9 +36,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their token ids, and whether decoding them restores the text."""
-    model = jobs.read_model()
-    decoded = piece_coding.decode(piece_coding.encode(docs, model), model)
-    return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    return piece_coding.encode_checked(docs, jobs.read_model())
 
 
 STAGES = [
