@@ -55,6 +55,23 @@ def film_list(spark: SparkSession, root: str) -> DataFrame:
 # --- catalogue -------------------------------------------------------------
 
 
+def actor_info(spark: SparkSession, root: str) -> DataFrame:
+    """Per actor, their films grouped by category."""
+    return catalogue.actor_info(LoadedTables(spark, root))
+
+
+def film_revenue_per_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Which films to restock or retire: revenue per copy held."""
+    return revenue.film_revenue_per_copy(LoadedTables(spark, root))
+
+
+def late_fee_leakage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Missed late fees per store and month; the rentals behind them are written to ``out``."""
+    path = out or work_dir(spark, "missed-late-fees")
+    revenue.missed_late_fees(LoadedTables(spark, root)).write.mode("overwrite").parquet(path)
+    return revenue.late_fee_leakage(spark.read.parquet(path))
+
+
 def preview_actors(spark: SparkSession, root: str) -> DataFrame:
     """The first five actors by id."""
     return catalogue.preview_actors(Tables(spark, root))

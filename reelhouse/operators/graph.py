@@ -53,7 +53,7 @@ def pair_members(
 
 
 def bipartite_components(
-    links: DataFrame, node: str, hub: str, nodes: DataFrame | None = None, max_iter: int = 1000
+    links: DataFrame, node: str, hub: str, nodes: DataFrame | None = None
 ) -> DataFrame:
     """Connected components of nodes linked through shared hubs (films).
 
@@ -62,12 +62,12 @@ def bipartite_components(
     changes. Returns (node, component) with component the least node id.
     ``nodes`` adds nodes without links (their own component).
     """
-    links = links.select(node, hub).distinct()
+    links = _cut(links.select(node, hub).distinct())
     all_nodes = links.select(node)
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(node))
     labels = _cut(all_nodes.distinct().withColumn("label", F.col(node)))
-    for _ in range(max_iter):
+    while True:
         hub_label = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("hl"))
         offer = links.join(hub_label, hub).groupBy(node).agg(F.min("hl").alias("offer"))
         nxt = (
@@ -82,19 +82,19 @@ def bipartite_components(
     return labels.withColumnRenamed("label", "component")
 
 
-def bipartite_bfs(links: DataFrame, node: str, hub: str, source, max_iter: int = 10000) -> DataFrame:
+def bipartite_bfs(links: DataFrame, node: str, hub: str, source) -> DataFrame:
     """Hop distance from ``source`` to every reachable node through shared hubs.
 
     Breadth-first: the frontier's unvisited hubs are expanded once each, and
     their unvisited nodes form the next frontier. Returns (node, degree).
     """
-    links = links.select(node, hub).distinct()
+    links = _cut(links.select(node, hub).distinct())
     spark = links.sparkSession
     frontier = spark.createDataFrame([(source,)], [node]).select(F.col(node).cast("bigint"))
     visited = _cut(frontier.withColumn("degree", F.lit(0)))
     seen_hubs = _cut(spark.createDataFrame([], f"{hub} bigint"))
     depth = 0
-    while depth < max_iter:
+    while True:
         hubs = (
             frontier.join(links, node).select(hub).distinct()
             .join(seen_hubs, hub, "left_anti")
@@ -125,17 +125,16 @@ def pagerank(
 
     Every node has at least one edge, so mass is conserved. Power iteration
     runs ``steps_per_check`` steps per job; the lineage is then cut and the
-    L1 change of the last step compared with ``tol``.
+    L1 change compared with ``tol``. Raises if ``max_iter`` steps do not get there.
     """
     edges = edges.select("src", "dst").distinct()
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     edges_w = _cut(edges.join(deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
-    nodes = deg.select(F.col("src").alias("node"))
+    nodes = _cut(edges_w.select(F.col("src").alias("node")).distinct())
     n = nodes.count()
     base = (1.0 - damping) / n
     ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    done = 0
-    while done < max_iter:
+    for _ in range(0, max_iter, steps_per_check):
         last = ranks
         for _ in range(steps_per_check):
             contrib = (
@@ -146,7 +145,6 @@ def pagerank(
             ranks = nodes.join(contrib, "node", "left").select(
                 "node", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
             )
-            done += 1
         ranks = _cut(ranks)
         # Change over the last block of steps, both sides already materialised.
         delta = (
@@ -154,5 +152,5 @@ def pagerank(
             .agg(F.sum(F.abs(F.col("rank") - F.col("_p")))).first()[0]
         )
         if delta is None or delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"the ranks did not settle within {max_iter} steps")

@@ -183,3 +183,26 @@ SELECT film_id, title, description, release_year, language_id, original_language
        last_update
 FROM (SELECT DISTINCT * FROM film)
 """
+
+
+def actor_info(t: LoadedTables) -> DataFrame:
+    """Per actor one string of their films, grouped by category name: ``Action: A, B; Drama: C``."""
+    films = t["film"].select("film_id", "title")
+    cast = t["film_actor"].select("actor_id", "film_id").distinct().join(films, "film_id")
+    # a film in two categories of one name stands there once
+    named = cast.join(film_category_names(t).distinct(), "film_id")
+    groups = named.groupBy("actor_id", "name").agg(F.sort_array(F.collect_list("title")).alias("titles"))
+    text = F.transform(F.sort_array(F.collect_list(F.struct("name", "titles"))), lambda g: F.concat(g["name"], F.lit(": "), F.array_join(g["titles"], ", ")))
+    info = groups.groupBy("actor_id").agg(F.array_join(text, "; ").alias("film_info"))
+    actors = t["actor"].select("actor_id", "first_name", "last_name").join(info, "actor_id", "left")
+    return actors.withColumn("film_info", F.coalesce("film_info", F.lit("")))
+
+
+ACTOR_INFO_SQL = """
+WITH named AS (
+    SELECT DISTINCT fa.actor_id, c.name, f.film_id, f.title
+    FROM film_actor fa JOIN film f USING (film_id) JOIN film_category fc USING (film_id) JOIN category c USING (category_id)),
+groups AS (SELECT actor_id, name, string_agg(title, ', ' ORDER BY title) AS titles FROM named GROUP BY ALL),
+info AS (SELECT actor_id, string_agg(name || ': ' || titles, '; ' ORDER BY name) AS film_info FROM groups GROUP BY ALL)
+SELECT actor_id, first_name, last_name, coalesce(film_info, '') AS film_info FROM actor LEFT JOIN info USING (actor_id)
+"""

@@ -368,3 +368,76 @@ SELECT COALESCE(l.store_id, m.store_id) AS store_id, COALESCE(l.month, m.month)
 FROM loans l FULL JOIN money m
   ON l.store_id IS NOT DISTINCT FROM m.store_id AND l.month IS NOT DISTINCT FROM m.month
 """
+
+
+def film_revenue_per_copy(t: LoadedTables) -> DataFrame:
+    """Copies, rental revenue and revenue per copy of every film, films without either included."""
+    copies = t["inventory"].groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
+    paid = paid_copies(t).groupBy("film_id").agg(F.sum("amount").alias("revenue"))
+    revenue = F.coalesce("revenue", F.lit(0)).cast("decimal(15,2)")
+    return (
+        t["film"].select("film_id", "title")
+        .join(copies, "film_id", "left")
+        .join(paid, "film_id", "left")
+        .select("film_id", "title", F.coalesce("copies", F.lit(0)).alias("copies"), revenue.alias("revenue"))
+        .withColumn("revenue_per_copy", F.when(F.col("copies") > 0, F.col("revenue").cast("double") / F.col("copies")))
+    )
+
+
+FILM_REVENUE_PER_COPY_SQL = """
+WITH paid AS (
+    SELECT i.film_id, sum(p.amount) AS revenue
+    FROM (SELECT DISTINCT payment_id, rental_id, amount FROM payment) p
+    JOIN (SELECT DISTINCT rental_id, inventory_id FROM rental) r USING (rental_id)
+    JOIN inventory i USING (inventory_id) GROUP BY 1),
+copies AS (SELECT film_id, count(*) AS copies FROM inventory GROUP BY 1)
+SELECT film_id, title, coalesce(copies, 0) AS copies, coalesce(revenue, 0)::DECIMAL(15, 2) AS revenue,
+    revenue_per_copy FROM (
+    SELECT f.film_id, f.title, c.copies, p.revenue,
+        CASE WHEN c.copies > 0 THEN coalesce(p.revenue, 0)::DOUBLE / c.copies END AS revenue_per_copy
+    FROM film f LEFT JOIN copies c USING (film_id) LEFT JOIN paid p USING (film_id))
+"""
+
+
+def missed_late_fees(t: LoadedTables) -> DataFrame:
+    """Rentals returned late for which no more than the film's base rate was paid, with their renter.
+
+    The late rentals are found first, so only their payments are summed.
+    """
+    film = t["film"].select(
+        "film_id",
+        F.coalesce("rental_duration", F.lit(3)).cast("int").alias("days"),
+        F.coalesce("rental_rate", F.lit(4.99).cast("decimal(4,2)")).alias("rate"),
+    )
+    loans = rented_copies(t, ("renter_id", "rental_date", "return_date")).join(film, "film_id")
+    late = loans.withColumn("due", F.expr("rental_date + make_dt_interval(days)")).filter("return_date > due")
+    paid = t["payment"].groupBy("rental_id").agg(F.sum("amount").alias("paid"))
+    return (
+        late.join(paid, "rental_id", "left")
+        .filter(F.coalesce("paid", F.lit(0)) <= F.col("rate"))
+        .select(
+            "rental_id", "renter_id", "store_id", "film_id", "return_date",
+            F.expr("timestampdiff(SECOND, due, return_date) div 86400").alias("days_late"),
+        )
+    )
+
+
+def late_fee_leakage(missed: DataFrame) -> DataFrame:
+    """Missed late fees per store and month of return."""
+    month = F.trunc(F.col("return_date").cast("date"), "month").alias("month")
+    return missed.groupBy("store_id", month).agg(F.count(F.lit(1)).alias("rentals"), F.sum("days_late").alias("days_late"))
+
+
+LATE_FEE_LEAKAGE_SQL = """
+WITH loans AS (
+    SELECT r.*, i.store_id, coalesce(f.rental_rate, 4.99) AS rate,
+        rental_date + to_days(coalesce(f.rental_duration, 3)::INTEGER) AS due
+    FROM (SELECT DISTINCT rental_id, inventory_id, rental_date, return_date FROM rental) r
+    JOIN inventory i USING (inventory_id) JOIN film f USING (film_id)),
+paid AS (SELECT rental_id, sum(amount) AS paid
+    FROM (SELECT DISTINCT payment_id, rental_id, amount FROM payment) GROUP BY 1)
+SELECT store_id, date_trunc('month', return_date)::DATE AS month, count(*) AS rentals,
+    sum(floor(epoch(return_date - due) / 86400))::BIGINT AS days_late
+FROM loans LEFT JOIN paid USING (rental_id)
+WHERE return_date > due AND coalesce(paid, 0) <= rate GROUP BY ALL
+"""

@@ -170,7 +170,7 @@ def load_warehouse(spark: SparkSession, root: str, warehouse: str,
     """Load raw exports into the warehouse, one atomically replaced table at a time.
 
     With ``resume``, a table whose current version was already loaded from
-    the same export is kept; everything else is (re)written. Returns, per
+    the same files (path, names, sizes and times) is kept; everything else is (re)written. Returns, per
     table, the rows read and the rows loaded. Input counts come from one
     job over all tables; tables are written concurrently by ``workers``
     driver threads.
@@ -183,10 +183,11 @@ def load_warehouse(spark: SparkSession, root: str, warehouse: str,
         source = table_path(root, name)
         target = f"{warehouse.rstrip('/')}/{name}"
         done = store.current(spark, target) if resume else None
-        if done is not None and done.meta.get("source") == source:
+        files = store.source_state(spark, source)
+        if done is not None and files and done.meta == {"source": source, "files": files}:
             return name, read[name], done.rows
         df = clustered_distinct(load_table(raw[name], name, distinct=False), TABLES[name].key, read[name])
-        c = store.write_table(df, target, meta={"source": source})
+        c = store.write_table(df, target, meta={"source": source, "files": files})
         return name, read[name], c.rows
 
     report = run_concurrently(one, names, workers)
@@ -227,16 +228,20 @@ def write_sorted(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return store.read_table(df.sparkSession, path)
 
 
+# Tasks that share the rentals of one month.
+MONTH_FILES = 8
+
+
 def write_rentals_by_month(rentals: DataFrame, path: str) -> DataFrame:
     """Write rentals into one folder per rental month; only the months present are replaced.
 
-    Uses dynamic partition overwrite, so a rerun over some months leaves the
+    Each month is written by several tasks. Uses dynamic partition overwrite, so a rerun over some months leaves the
     other months' folders as they were. Returns rows read back per month.
     """
     spark = rentals.sparkSession
     out = rentals.withColumn("month", month_start("rental_date"))
     (
-        out.repartition("month")
+        out.repartition("month", F.pmod(F.xxhash64("rental_id"), F.lit(MONTH_FILES)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -265,10 +270,10 @@ def snapshot_database(t: Tables, snapshot: str, names: Iterable[str] = TABLE_NAM
     spark = t.spark
 
     def one(name: str) -> tuple[str, str, str, int]:
-        path = f"{snapshot.rstrip('/')}/tables/{name}"
+        path = f"tables/{name}"  # relative, so that the snapshot can be moved
         df = clustered_distinct(load_table(t[name], name, distinct=False), TABLES[name].key)
         obs = Observation(f"snapshot-{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{snapshot.rstrip('/')}/{path}")
         return name, path, df.schema.json(), int(obs.get["rows"])
 
     entries = run_concurrently(one, names, workers)
@@ -286,7 +291,7 @@ def reopen_snapshot(spark: SparkSession, snapshot: str) -> dict[str, DataFrame]:
     """Tables of a snapshot, each read with the schema its manifest records."""
     manifest = spark.read.schema(MANIFEST).json(f"{snapshot.rstrip('/')}/manifest").collect()
     return {
-        r["table_name"]: spark.read.schema(T.StructType.fromJson(json.loads(r["schema"]))).parquet(r["path"])
+        r["table_name"]: spark.read.schema(T.StructType.fromJson(json.loads(r["schema"]))).parquet(f"{snapshot.rstrip('/')}/{r['path']}")
         for r in manifest
     }
 
@@ -305,12 +310,12 @@ def register_views(t: LoadedTables) -> DataFrame:
 
 
 def export_views(t: LoadedTables, out: str) -> DataFrame:
-    """Write each reporting view to its own folder (atomically replaced) and read it back."""
+    """Write each reporting view as plain Parquet to its own folder, replacing it, and read it back."""
     rows = []
     for name, build in views.VIEW_BUILDERS.items():
         path = f"{out.rstrip('/')}/{name}"
-        store.write_table(build(t), path)
-        rows.append((name, store.read_table(t.spark, path).count()))
+        build(t).write.mode("overwrite").parquet(path)
+        rows.append((name, t.spark.read.parquet(path).count()))
     return t.spark.createDataFrame(rows, "view_name string, rows_written bigint")
 
 

@@ -99,6 +99,18 @@ def _exists(spark: SparkSession, path: str) -> bool | None:
     return bool(hpath.getFileSystem(jsc.hadoopConfiguration()).exists(hpath))
 
 
+def source_state(spark: SparkSession, path: str) -> str | None:
+    """Names, sizes and times of a Parquet source's files, which change when it is exported again.
+
+    None where the file system cannot be asked; such a source counts as changed.
+    """
+    if not _exists(spark, path):
+        return None
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    return json.dumps(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def current(spark: SparkSession, path: str) -> Commit | None:
     """The newest committed version, or None when the table has no commit."""
     log_path = f"{path.rstrip('/')}/_commits"

@@ -22,6 +22,9 @@ CASES = {
     "preview_actors": (jobs.preview_actors, catalogue.PREVIEW_ACTORS_SQL),
     "count_actors": (jobs.count_actors, catalogue.COUNT_ACTORS_SQL),
     "restricted_inventory": (jobs.restricted_inventory, catalogue.RESTRICTED_INVENTORY_SQL),
+    "actor_info": (jobs.actor_info, catalogue.ACTOR_INFO_SQL),
+    "film_revenue_per_copy": (jobs.film_revenue_per_copy, revenue.FILM_REVENUE_PER_COPY_SQL),
+    "late_fee_leakage": (jobs.late_fee_leakage, revenue.LATE_FEE_LEAKAGE_SQL),
     "category_film_counts": (jobs.category_film_counts, catalogue.CATEGORY_FILM_COUNTS_SQL),
     "uncatalogued_films": (jobs.uncatalogued_films, catalogue.UNCATALOGUED_FILMS_SQL),
     "special_feature_counts": (jobs.special_feature_counts, catalogue.SPECIAL_FEATURE_COUNTS_SQL),

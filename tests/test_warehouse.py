@@ -140,7 +140,7 @@ def test_export_views_keeps_spaced_names(spark, sf_tiny):
     out = work_dir(spark, "export")
     rows = {r["view_name"]: r["rows_written"] for r in jobs.export_views(spark, sf_tiny, out).collect()}
     assert set(rows) == {"customer_list", "staff_list", "sales_by_store", "sales_by_film_category", "film_list"}
-    assert "zip code" in store.read_table(spark, f"{out}/customer_list").columns
+    assert "zip code" in spark.read.parquet(f"{out}/customer_list").columns
 
 
 def test_snapshot_reopens_with_the_same_schemas(spark, sf_tiny):
@@ -179,3 +179,22 @@ def test_clustered_distinct_removes_repeats_in_one_shuffle_and_splits_a_hot_key(
         .select("_p").distinct().count()
     )
     assert parts > 1
+
+
+def test_a_new_export_at_the_same_path_is_loaded(spark, sf_tiny, tmp_path):
+    root, target = str(tmp_path / "export"), str(tmp_path / "warehouse")
+    actors = spark.read.parquet(f"{sf_tiny}/actor.parquet")
+    for n in (2, 2, 4):
+        if n == 4 or not (tmp_path / "export").exists():
+            actors.orderBy("actor_id").limit(n).write.mode("overwrite").parquet(f"{root}/actor.parquet")
+        before = store.current(spark, f"{target}/actor")
+        report = warehouse.load_warehouse(spark, root, target, ["actor"]).collect()
+        assert [tuple(r) for r in report] == [("actor", n, n)]
+        kept = before is not None and store.current(spark, f"{target}/actor").version == before.version
+        assert kept == (n == 2 and before is not None)
+
+
+def test_a_moved_snapshot_opens(spark, sf_tiny, tmp_path):
+    warehouse.snapshot_database(Tables(spark, sf_tiny), str(tmp_path / "a"), ["store"])
+    (tmp_path / "a").rename(tmp_path / "b")
+    assert warehouse.reopen_snapshot(spark, str(tmp_path / "b"))["store"].count() == 50
