@@ -23,7 +23,7 @@ from reelhouse.llm.batches import stored
 
 def cells_for(shards: int) -> int:
     """How many group ends one look may bring to the driver; enough that each look narrows what is left."""
-    return max(4096, 64 * shards * shards)
+    return max(4096, 16 * shards * shards)
 
 
 class GroupEnds:
@@ -40,11 +40,11 @@ class GroupEnds:
         if not merged:
             return
         width = -(-sum(high - low for low, high in merged) // self.cells)
-        cell = F.lit(None).cast("long")
-        for i, (low, high) in enumerate(merged):
-            at = F.lit(i * (self.cells + 1)) + F.expr(f"(end - {low} - 1) div {width}")
-            cell = F.when((F.col("end") > low) & (F.col("end") <= high), at).otherwise(cell)
-        rows = self.ends.select(cell.alias("cell"), "end").where("cell IS NOT NULL").groupBy("cell").agg(F.max("end").alias("end"))
+        lows, highs = (f"array({', '.join(f'{x}L' for x in side)})" for side in zip(*merged))
+        rows = self.ends.select("end", F.expr(f"size(filter({lows}, x -> x < end))").alias("i")).where("i > 0")
+        rows = rows.select("end", "i", F.expr(f"element_at({lows}, i)").alias("low"), F.expr(f"element_at({highs}, i)").alias("high"))
+        cell = F.expr(f"(i - 1) * {self.cells + 1}L + (end - low - 1) div {width}L")
+        rows = rows.where("end <= high").groupBy(cell.alias("cell")).agg(F.max("end").alias("end"))
         for low, high in merged:
             self.gaps = [g for a, b in self.gaps for g in ((a, min(b, low + 1)), (max(a, high), b)) if g[1] - g[0] > 1]
         for at, end in rows.collect():  # a row for each cell
@@ -56,12 +56,12 @@ class GroupEnds:
 
     def _unknown(self, zones: list[tuple[int, int]], most: int = 100) -> list[tuple[int, int]]:
         """The parts of the zones that have gaps, as at most ``most`` stretches: cut where the largest groups lie."""
-        parts = sorted({(max(a, low), min(b - 1, high)) for low, high in zones for a, b in self.gaps if max(a, low) < min(b - 1, high)})
-        merged: list[tuple[int, int]] = []
-        for low, high in parts:
-            if merged and low <= merged[-1][1]:
-                low, high = merged[-1][0], max(merged.pop()[1], high)
-            merged.append((low, high))
+        apart: list[tuple[int, int]] = []
+        for low, high in sorted(zones):
+            if apart and low <= apart[-1][1]:
+                low, high = apart[-1][0], max(apart.pop()[1], high)
+            apart.append((low, high))
+        merged = [(max(a, low), min(b - 1, high)) for low, high in apart for a, b in self.gaps if a < high and low < b - 1]
         wide = sorted((b[0] - a[1] for a, b in zip(merged, merged[1:])), reverse=True)[: most - 1]
         out = merged[:1]
         for low, high in merged[1:]:
@@ -151,7 +151,7 @@ def shard_documents(documents: DataFrame, shards: int = 24, overhead: int = 8, r
     ends = stored(ends, "shard-groups")
     total = ends.agg(F.max("end")).first()[0] or 0
     cuts = minimax_cuts(ends.select("end"), total, shards)[1] if total else [0]
-    placed = ends.withColumn("shard", F.size(F.filter(F.array(*map(F.lit, cuts[:-1])).cast("array<bigint>"), lambda c: c < F.col("end"))))
+    placed = ends.withColumn("shard", F.expr(f"size(filter(cast(array({', '.join(map(str, cuts[:-1]))}) as array<bigint>), c -> c < end))"))
     starts = placed.groupBy("shard").agg(F.min("first_row").alias("shard_row"))  # a row for each shard
     placed = placed.join(F.broadcast(starts), "shard").select("key", "shard", "rows", (F.col("first_row") - F.col("shard_row")).alias("first_slot"))
     # rows of a large group are numbered in cells, so that no task orders all its copies
