@@ -29,8 +29,8 @@ def cells_for(shards: int) -> int:
 class GroupEnds:
     """What is known of the ends of the ordered groups: some ends, and the gaps that may hide others."""
 
-    def __init__(self, ends: DataFrame, total: int, cells: int):
-        self.ends, self.total, self.cells = ends, total, cells
+    def __init__(self, ends: DataFrame, total: int, cells: int, largest: int = 0):
+        self.ends, self.total, self.cells, self.largest = ends, total, cells, largest
         self.order = [0, total]
         self.gaps = [(0, total)]  # ends may lie between the two, exclusively
 
@@ -85,7 +85,7 @@ class GroupEnds:
 
     def smallest(self, shards: int, hopeful: bool) -> int:
         """Binary search for the smallest capacity whose greedy filling takes in everything."""
-        low, high = max(0, -(-self.total // shards)), self.total
+        low, high = max(self.largest, -(-self.total // shards)), self.total
         while low < high:
             middle = (low + high) // 2
             if self.fill(middle, shards, hopeful)[-1] >= self.total:
@@ -95,9 +95,12 @@ class GroupEnds:
         return low
 
 
-def minimax_cuts(ends: DataFrame, total: int, shards: int) -> tuple[int, list[int]]:
-    """The smallest feasible capacity over ordered groups (column ``end``: running size), and the last end of every shard."""
-    seen = GroupEnds(ends, total, cells_for(shards))
+def minimax_cuts(ends: DataFrame, total: int, shards: int, largest: int = 0) -> tuple[int, list[int]]:
+    """The smallest feasible capacity over ordered groups (column ``end``: running size), and the last end of every shard.
+
+    No shard can be smaller than the ``largest`` group; knowing it ends most searches early.
+    """
+    seen = GroupEnds(ends, total, cells_for(shards), largest)
     zones = [(0, total)]
     for _ in range(64):  # every look narrows the zones
         seen.look(zones)
@@ -145,12 +148,13 @@ def shard_documents(documents: DataFrame, shards: int = 24, overhead: int = 8, r
     ends = groups.join(parts, "part").select(
         "key",
         "rows",
+        "bytes",
         (F.col("bytes_before") + F.sum("bytes").over(inside)).alias("end"),
         (F.col("rows_before") + F.sum("rows").over(inside) - F.col("rows")).alias("first_row"),
     )
     ends = stored(ends, "shard-groups")
-    total = ends.agg(F.max("end")).first()[0] or 0
-    cuts = minimax_cuts(ends.select("end"), total, shards)[1] if total else [0]
+    total, largest = ends.agg(F.max("end"), F.max("bytes")).first()
+    cuts = minimax_cuts(ends.select("end"), total, shards, largest)[1] if total else [0]
     placed = ends.withColumn("shard", F.expr(f"size(filter(cast(array({', '.join(map(str, cuts[:-1]))}) as array<bigint>), c -> c < end))"))
     starts = placed.groupBy("shard").agg(F.min("first_row").alias("shard_row"))  # a row for each shard
     placed = placed.join(F.broadcast(starts), "shard").select("key", "shard", "rows", (F.col("first_row") - F.col("shard_row")).alias("first_slot"))
