@@ -11,7 +11,10 @@ coefficients and bounded label lists.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -21,8 +24,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.time import plus_days, seconds_between
+from reelhouse.functions.time import ntz_literal, plus_days, seconds_between
 from reelhouse.operators.attribution import rented_copies
+from reelhouse.operators.topk import top_k_per_group
+from reelhouse.session import checkpoint_root
 from reelhouse.sources.warehouse import LoadedTables
 
 DAY_SECONDS = 86400
@@ -59,13 +64,14 @@ def renter_segments(t: LoadedTables, k: int = 4, seed: int = 42) -> DataFrame:
     Counts and spend are log-scaled and all features standardised, so the
     walk-in account and other heavy renters do not dominate the distances.
     """
+    checkpoint_root(t.spark)
     feats = renter_features(t).withColumns(
         {
             "_f_rentals": F.log1p("rentals"),
             "_f_paid": F.log1p(F.greatest(F.col("total_paid"), F.lit(0.0))),
             "_f_hold": F.col("avg_hold_days"),
         }
-    )
+    ).checkpoint()
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_f_rentals", "_f_paid", "_f_hold"], outputCol="_raw"),
@@ -83,56 +89,86 @@ def renter_segments(t: LoadedTables, k: int = 4, seed: int = 42) -> DataFrame:
 # Recommendations
 
 
-def _dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
-    """(col, out): distinct ids numbered 0..n-1 without a single-partition sort."""
-    ids = df.select(col).distinct()
-    schema = f"{col} bigint, {out} int"
-    return ids.rdd.zipWithIndex().map(lambda p: (p[0][0], int(p[1]))).toDF(schema)
+def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
+    """(col, out): distinct ids numbered 0..n-1 in their order, without sorting them in one task.
 
+    Each partition numbers its own ids; the counts of the partitions before it
+    (one row per partition) are added. The numbers are checkpointed, so every
+    later use sees the same ones.
+    """
+    place = F.monotonically_increasing_id()  # partition number in the upper bits, row number in the lower 33
+    ids = df.select(col).distinct().orderBy(col).select(col, place.alias("_at")).checkpoint()
+    ids = ids.select(col, F.shiftright("_at", 33).alias("_part"), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).select(
+        "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before")
+    )
+    return ids.join(parts, "_part").select(col, (F.col("_before") + F.col("_row")).cast("int").alias(out)).checkpoint()
 
-def film_recommendations(t: LoadedTables, n: int = 10, rank: int = 16, max_iter: int = 10,
-                         reg: float = 0.1, alpha: float = 10.0, seed: int = 42,
-                         buffer: int = 50) -> DataFrame:
-    """Per renter, the ``n`` best-scored films they have not rented (implicit-feedback ALS).
-
-    Each renter's top ``n + buffer`` films are taken from the model and
-    rented ones dropped. Renters who rented more than ``buffer`` films are
-    scored again with a list long enough to hold ``n`` unrented films, so
-    no renter's recommendations are cut short by the buffer.
+
+def best_unseen(users: DataFrame, items: DataFrame, n: int, block: int = 20_000) -> DataFrame:
+    """Per user, the ``n`` items with the highest factor product that they have not seen: (u, i, score).
+
+    ``users`` holds (u, features, seen), ``items`` (i, features) with i numbered
+    from 0. Items are scored in blocks of fixed size, seen ones are left out
+    while scoring, and each block passes on ``n`` items per user at most, so no
+    list is as long as the catalogue.
     """
-    spark = t.spark
+    spark = users.sparkSession
+    schema = "u int, i int, score double"
+    last = items.agg(F.max("i")).first()[0]
+    found = spark.createDataFrame([], schema)
+    for low in range(0, 0 if last is None else last + 1, block):
+        rows = items.filter(F.col("i").between(low, low + block - 1)).toArrow()
+        sent = spark.sparkContext.broadcast((rows["i"].to_numpy(), np.array(rows["features"].to_pylist(), np.float32)))
+
+        def score(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+            ids, factors = sent.value
+            for batch in batches:
+                for start in range(0, len(batch), 256):
+                    part = batch.iloc[start : start + 256]
+                    scores = np.stack(part["features"].to_list()).astype(np.float32) @ factors.T
+                    tops = []
+                    for row, seen in zip(scores, part["seen"]):
+                        row[np.isin(ids, seen)] = -np.inf
+                        top = np.argpartition(-row, n - 1)[:n] if n < len(row) else np.arange(len(row))
+                        tops.append(top[row[top] > -np.inf])
+                    user = np.repeat(np.arange(len(part)), list(map(len, tops)))
+                    top = np.concatenate(tops)
+                    yield pd.DataFrame({"u": part["u"].to_numpy()[user], "i": ids[top], "score": scores[user, top].astype(np.float64)})
+
+        found = found.union(users.mapInPandas(score, schema))
+    return top_k_per_group(found, ["u"], [F.desc("score"), F.asc("i")], n)
+
+
+def film_recommendations(t: LoadedTables, n: int = 10, rank: int = 16, max_iter: int = 10,
+                         reg: float = 0.1, alpha: float = 10.0, seed: int = 42) -> DataFrame:
+    """Per renter, the ``n`` best-scored films they have not rented (implicit-feedback ALS)."""
+    checkpoint_root(t.spark)
     pairs = (
         rented_copies(t, ("renter_id",))
         .join(t["film"].select("film_id"), "film_id")
         .groupBy("renter_id", "film_id")
         .agg(F.count(F.lit(1)).cast("float").alias("times"))
+    ).filter("renter_id IS NOT NULL").checkpoint()
+    users = dense_ids(pairs, "renter_id", "u")
+    items = dense_ids(pairs, "film_id", "i")
+    data = pairs.join(users, "renter_id").join(items, "film_id").select("u", "i", "times").checkpoint()
+    out_schema = "renter_id bigint, rank int, film_id bigint, score double"
+    if data.isEmpty():
+        return t.spark.createDataFrame([], out_schema)
+    als = ALS(userCol="u", itemCol="i", ratingCol="times", implicitPrefs=True, rank=rank,
+              maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop")
+    model = als.fit(data)
+    seen = data.groupBy("u").agg(F.collect_list("i").alias("seen"))  # a film once per renter
+    top = best_unseen(
+        model.userFactors.withColumnRenamed("id", "u").join(seen, "u"),
+        model.itemFactors.withColumnRenamed("id", "i"),
+        n,
     )
-    users = _dense_ids(pairs, "renter_id", "u")
-    items = _dense_ids(pairs, "film_id", "i")
-    data = pairs.join(users, "renter_id").join(items, "film_id").select("u", "i", "times").persist()
-    try:
-        als = ALS(userCol="u", itemCol="i", ratingCol="times", implicitPrefs=True, rank=rank,
-                  maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop")
-        model = als.fit(data)
-        seen = data.groupBy("u").agg(F.count(F.lit(1)).alias("seen"))
-        heavy = seen.filter(F.col("seen") > buffer)
-        recs = model.recommendForAllUsers(n + buffer)
-        most = heavy.agg(F.max("seen")).first()[0]
-        if most is not None:
-            extra = model.recommendForUserSubset(heavy.select("u"), n + int(most))
-            recs = recs.join(heavy.select("u"), "u", "left_anti").unionByName(extra)
-        flat = recs.select("u", F.explode("recommendations").alias("r")).select(
-            "u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")
-        )
-        fresh = flat.join(data.select("u", "i"), ["u", "i"], "left_anti")
-        w = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("i"))
-        top = fresh.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-        out = top.join(users, "u").join(items, "i").select(
-            "renter_id", F.col("rank").cast("int"), "film_id", F.col("score").cast("double")
-        )
-        return out.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else out.cache()
-    finally:
-        data.unpersist()
+    return top.join(users, "u").join(items, "i").select(
+        "renter_id", F.col("rank").cast("int"), "film_id", "score"
+    ).checkpoint()
 
 
 # ---------------------------------------------------------------------------
@@ -140,7 +176,7 @@ def film_recommendations(t: LoadedTables, n: int = 10, rank: int = 16, max_iter:
 
 
 def rental_time_features(t: LoadedTables) -> DataFrame:
-    """Returned rentals with what is known when the copy leaves the shelf, and the outcome."""
+    """Every rental with what is known when the copy leaves the shelf, its due date and its return."""
     film = t["film"].select(
         "film_id",
         F.col("rental_duration").cast("int").alias("loan_days"),
@@ -151,14 +187,14 @@ def rental_time_features(t: LoadedTables) -> DataFrame:
     active = t["renter"].select("renter_id", F.col("active").cast("double").alias("renter_active"))
     r = (
         rented_copies(t, ("renter_id", "rental_date", "return_date"))
-        .filter("return_date IS NOT NULL")
         .join(film, "film_id")
         .join(active, "renter_id", "left")
     )
-    due = plus_days("rental_date", F.col("loan_days"))
     return r.select(
         "rental_id",
         "rental_date",
+        "return_date",
+        plus_days("rental_date", F.col("loan_days")).alias("due"),
         "loan_days",
         "rate",
         "length",
@@ -166,19 +202,26 @@ def rental_time_features(t: LoadedTables) -> DataFrame:
         F.coalesce("renter_active", F.lit(1.0)).alias("renter_active"),
         F.hour("rental_date").cast("double").alias("hour"),
         (F.weekday("rental_date") + 1).cast("double").alias("weekday"),
-        (F.col("return_date") > due).cast("double").alias("late"),
     )
 
 
-def late_return_model(t: LoadedTables, split_at: str | dt.datetime = "2025-01-01 00:00:00") -> DataFrame:
-    """Train a logistic model on returns before ``split_at``; score those after it.
+def late_return_model(t: LoadedTables, split_at: str | dt.datetime = "2025-01-01 00:00:00",
+                      as_of: str | dt.datetime = "2026-01-01 00:00:00") -> DataFrame:
+    """Train a logistic model on what was known at ``split_at``; score the rentals made from then on.
 
-    Returns the held-out rentals with the predicted probability of a late
-    return, the predicted class and the actual outcome.
+    A rental's outcome is settled once its due date has passed: it is late if
+    it had not come back by then, whether or not it has come back since. The
+    model is trained on the rentals settled at ``split_at``. Returns the later
+    rentals that are back or overdue as of ``as_of``, with the predicted
+    probability of a late return, the predicted class and the actual outcome.
     """
-    data = rental_time_features(t)
-    cut = F.lit(str(split_at)).cast("timestamp_ntz")
-    train, test = data.filter(F.col("rental_date") < cut), data.filter(F.col("rental_date") >= cut)
+    checkpoint_root(t.spark)
+    late = F.col("return_date").isNull() | (F.col("return_date") > F.col("due"))
+    data = rental_time_features(t).withColumn("late", late.cast("double")).checkpoint()
+    cut = ntz_literal(split_at)
+    train = data.filter(F.col("due") <= cut)
+    settled = F.col("return_date").isNotNull() | (F.col("due") <= ntz_literal(as_of))
+    test = data.filter((F.col("rental_date") >= cut) & settled)
     pipe = Pipeline(
         stages=[
             StringIndexer(inputCol="rating", outputCol="_rating_i", handleInvalid="keep"),
@@ -219,35 +262,40 @@ def late_return_model(t: LoadedTables, split_at: str | dt.datetime = "2025-01-01
 
 
 def daily_store_rentals(t: LoadedTables) -> DataFrame:
-    """Rentals per store of the copy and calendar day, zero-filled over each store's span."""
+    """Rentals per store of the copy and calendar day, zero-filled from the store's first rental to the last day of all stores."""
+    checkpoint_root(t.spark)
     r = rented_copies(t, ("rental_date",)).select("store_id", F.to_date("rental_date").alias("day"))
-    counts = r.groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("rentals"))
-    spans = counts.groupBy("store_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    grid = spans.select("store_id", F.explode(F.sequence("lo", "hi")).alias("day"))
+    counts = r.filter("day IS NOT NULL").groupBy("store_id", "day").agg(F.count(F.lit(1)).alias("rentals")).checkpoint()
+    last = counts.agg(F.max("day")).first()[0]
+    grid = counts.groupBy("store_id").agg(F.min("day").alias("lo")).select(
+        "store_id", F.explode(F.sequence("lo", F.lit(last).cast("date"))).alias("day")
+    )
     return grid.join(counts, ["store_id", "day"], "left").select(
         "store_id", "day", F.coalesce("rentals", F.lit(0)).alias("rentals")
     )
 
 
-def rental_demand_forecast(t: LoadedTables, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Daily rentals per store for the ``horizon_days`` after its last day of history.
+def rental_demand_forecast(t: LoadedTables, horizon_days: int = 28, half_life_weeks: float = 8.0) -> DataFrame:
+    """Daily rentals per store for the ``horizon_days`` after the last day of history, the same days for all stores.
 
-    Seasonal average: for each store and weekday, the mean daily rentals on
-    that weekday over the last ``history_weeks`` weeks, applied to each
-    future day with that weekday.
+    Seasonal average: for each store and weekday, the mean daily rentals over
+    the whole history, where a day's weight halves every ``half_life_weeks``
+    weeks. Days without rentals count as zero, so a store that went quiet is
+    forecast to stay quiet.
     """
     daily = daily_store_rentals(t)
-    last = daily.groupBy("store_id").agg(F.max("day").alias("last_day"))
-    recent = daily.join(last, "store_id").filter(
-        F.col("day") > F.date_sub("last_day", 7 * history_weeks)
-    )
-    profile = recent.groupBy("store_id", F.dayofweek("day").alias("dow")).agg(
-        F.avg("rentals").alias("forecast_rentals")
+    last = F.max("day").over(Window.partitionBy("store_id"))  # equal for all stores
+    weight = F.pow(F.lit(0.5), F.date_diff("last_day", "day") / F.lit(7.0 * half_life_weeks))
+    profile = (
+        daily.withColumn("last_day", last)
+        .withColumn("w", weight)
+        .groupBy("store_id", "last_day", F.dayofweek("day").alias("dow"))
+        .agg((F.sum(F.col("w") * F.col("rentals")) / F.sum("w")).alias("forecast_rentals"))
     )
-    future = last.select(
+    future = profile.select("store_id", "last_day").distinct().select(
         "store_id",
         F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days))).alias("day"),
     ).withColumn("dow", F.dayofweek("day"))
-    return future.join(profile, ["store_id", "dow"], "left").select(
+    return future.join(profile.drop("last_day"), ["store_id", "dow"], "left").select(
         "store_id", "day", F.coalesce("forecast_rentals", F.lit(0.0)).alias("forecast_rentals")
     )

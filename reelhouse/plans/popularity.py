@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.time import seconds_between
 from reelhouse.operators.attribution import film_category_names, rented_copies
+from reelhouse.operators.dedupe import drop_copies
 from reelhouse.operators.topk import top_k, top_k_per_group
 from reelhouse.sources.warehouse import LoadedTables
 
@@ -110,22 +111,17 @@ def approx_top_films(t: LoadedTables, n: int = 10) -> DataFrame:
 
 
 def stratified_rental_sample(t: LoadedTables, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of rentals within each store of the rented copy.
+    """A reproducible Bernoulli sample of rentals, which keeps ``fraction`` of every store's.
 
-    Each rental is kept when a 64-bit hash of (rental_id, stratum, seed)
-    falls below ``fraction`` of the hash range: independent per rental,
-    identical for the same seed whatever the partitioning, and computed
-    without any shuffle beyond the copy lookup.
+    Each rental is kept when a 64-bit hash of its id and the seed falls below
+    ``fraction`` of the hash range. That is independent per rental, so every
+    stratum is sampled at the same rate without looking up the copy's store,
+    and copies of a row are kept or left together: the scan filters first and
+    only the sample is de-duplicated.
     """
-    r = t["rental"]
-    inv = t["inventory"].select("inventory_id", F.col("store_id").alias("_stratum"))
     scale = 1 << 52
-    u = F.pmod(F.xxhash64("rental_id", "_stratum", F.lit(seed)), F.lit(scale)).cast("double") / scale
-    return (
-        r.join(inv, "inventory_id", "left")
-        .filter(u < F.lit(fraction))
-        .select(*r.columns)
-    )
+    u = F.pmod(F.xxhash64("rental_id", F.lit(seed)), F.lit(scale)).cast("double") / scale
+    return drop_copies(t.raw["rental"].filter(u < F.lit(fraction)), ["rental_id"])
 
 
 def dedupe_payments(t: LoadedTables) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.time import ntz_literal, plus_days, seconds_between
 from reelhouse.operators.attribution import film_category_names, rented_copies
+from reelhouse.operators.dedupe import drop_copies
 from reelhouse.sources.warehouse import LoadedTables
 
 DAY_SECONDS = 86400
@@ -47,13 +48,17 @@ FROM x WHERE e > due_date
 
 
 def unpaid_rentals(t: LoadedTables) -> DataFrame:
-    """Returned rentals that no payment row refers to."""
+    """Returned rentals that no payment row refers to.
+
+    Repeated deliveries are dropped last, from the few rows left.
+    """
     paid = t.raw["payment"].select("rental_id").filter("rental_id IS NOT NULL")
-    return (
-        t["rental"].filter("return_date IS NOT NULL")
-        .join(paid, "rental_id", "left_anti")
+    unpaid = (
+        t.raw["rental"].filter("return_date IS NOT NULL")
         .select("rental_id", "renter_id", "rental_date", "return_date")
+        .join(paid, "rental_id", "left_anti")
     )
+    return drop_copies(unpaid, ["rental_id"])
 
 
 UNPAID_RENTALS_SQL = """
@@ -64,8 +69,11 @@ WHERE return_date IS NOT NULL
 
 
 def payments_without_rental(t: LoadedTables) -> DataFrame:
-    """Payments with no rental link ('no_rental') or a link to no rental ('unknown_rental')."""
-    p = t["payment"].select("payment_id", "renter_id", "amount", "payment_date", "rental_id")
+    """Payments with no rental link ('no_rental') or a link to no rental ('unknown_rental').
+
+    Repeated deliveries are dropped last, from the few rows left.
+    """
+    p = t.raw["payment"].select("payment_id", "renter_id", "amount", "payment_date", "rental_id")
     fees = p.filter("rental_id IS NULL").withColumn("reason", F.lit("no_rental"))
     unknown = (
         p.filter("rental_id IS NOT NULL")
@@ -73,7 +81,7 @@ def payments_without_rental(t: LoadedTables) -> DataFrame:
         .withColumn("reason", F.lit("unknown_rental"))
     )
     cols = ["payment_id", "renter_id", "amount", "payment_date", "reason"]
-    return fees.select(*cols).unionByName(unknown.select(*cols))
+    return drop_copies(fees.select(*cols).unionByName(unknown.select(*cols)), ["payment_id"])
 
 
 PAYMENTS_WITHOUT_RENTAL_SQL = """
@@ -87,9 +95,12 @@ WHERE rental_id IS NULL OR NOT EXISTS (SELECT 1 FROM rental r WHERE r.rental_id
 def rental_hold_by_category(t: LoadedTables) -> DataFrame:
     """Mean loan length in days per category name, over returned rentals."""
     hold = seconds_between("rental_date", "return_date") / DAY_SECONDS
+    returned = t.raw["rental"].select("rental_id", "inventory_id", "rental_date", "return_date").filter(
+        "return_date IS NOT NULL AND return_date >= rental_date"
+    )
     r = (
-        rented_copies(t, ("rental_date", "return_date"))
-        .filter("return_date IS NOT NULL AND return_date >= rental_date")
+        drop_copies(returned, ["rental_id"])
+        .join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
         .join(t["film"].select("film_id"), "film_id")
         .select("rental_id", "film_id", hold.alias("hold"))
     )
