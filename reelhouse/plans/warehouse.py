@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.time import month_start, ntz_literal, now_seconds
 from reelhouse.operators.cleaning import FILM_DEFAULTS, apply_defaults, clean_film_rows
-from reelhouse.operators.dedupe import latest_per_key
+from reelhouse.operators.merge import RANGE_WIDTH, merge_changes
 from reelhouse.plans import views
 from reelhouse.plans.audit import table_row_counts
 from reelhouse.sources import store
@@ -352,33 +352,26 @@ def insert_film_batch(batch: DataFrame, target: str, at: str | dt.datetime | Non
     return batch.sparkSession.read.schema(schema).parquet(target)
 
 
-def refresh_table(export: DataFrame, path: str, key: Sequence[str], version_col: str) -> DataFrame:
+def refresh_table(export: DataFrame, path: str, key: str, version_col: str, width: int = RANGE_WIDTH) -> DataFrame:
     """Refresh a stored table from a newer export, incrementally.
 
     Reads the table's high-water mark from its commit, takes export rows with
-    ``version_col`` at or after it, keeps the newest version per key among
-    stored and new rows, and commits the result together with the advanced
-    mark. Until that commit the old table and mark stay current, so a
-    stopped refresh is repeated safely.
+    ``version_col`` at or after it, and merges them: the newest version per key
+    stays. Only key ranges with such rows are rewritten. The advanced mark is
+    committed together with the data, so a stopped refresh is repeated safely.
     """
     spark = export.sparkSession
     c = store.current(spark, path)
     if c is None:
         raise FileNotFoundError(f"no committed table at {path}")
     mark = c.meta.get("mark")
-    stored = spark.read.schema(c.schema).parquet(c.path)
-    changed = export.select(*stored.columns)
-    if mark is not None:
-        changed = changed.filter(F.col(version_col) >= ntz_literal(mark))
-    merged = latest_per_key(stored.unionByName(changed), key, version_col)
-    new_mark = merged.agg(F.max(version_col)).first()[0]
-    meta = {"mark": new_mark.strftime("%Y-%m-%d %H:%M:%S.%f") if new_mark else mark}
-    store.write_table(clustered(merged, key), path, meta=meta)
+    changed = export if mark is None else export.filter(F.col(version_col) >= ntz_literal(mark))
+    merge_changes(changed, path, key, version_col, mark="mark", width=width)
     return store.read_table(spark, path)
 
 
-def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], version_col: str,
-                 batch_id: str) -> DataFrame:
+def merge_by_key(batch: DataFrame, path: str, key: str, version_col: str, batch_id: str,
+                 width: int = RANGE_WIDTH) -> DataFrame:
     """Upsert a batch into a stored table: new keys inserted, newer versions replace.
 
     The batch id is recorded with the commit; a batch already applied is
@@ -390,11 +383,8 @@ def merge_by_key(batch: DataFrame, path: str, key: Sequence[str], version_col: s
     if c is None:
         raise FileNotFoundError(f"no committed table at {path}")
     applied = list(c.meta.get("batches", []))
-    if batch_id in applied:
-        return store.read_table(spark, path)
-    stored = spark.read.schema(c.schema).parquet(c.path)
-    merged = latest_per_key(stored.unionByName(batch.select(*stored.columns)), key, version_col)
-    store.write_table(clustered(merged, key), path, meta={**c.meta, "batches": applied + [batch_id]})
+    if batch_id not in applied:
+        merge_changes(batch, path, key, version_col, meta={"batches": [*applied, batch_id]}, width=width)
     return store.read_table(spark, path)
 
 

@@ -5,9 +5,14 @@ A table folder holds one ``data-<version>`` folder per write and a
 data folder, then appends its commit record; readers take the newest
 committed version. A run that stops before its commit leaves only an
 unreferenced data folder, so readers never see a partial table, and the
-run can simply be repeated. Commit records also carry small job state (a
-high-water mark, the batches already applied) that must move together with
-the data.
+run can simply be repeated. Commit records are numbered, and a number can be
+taken only once, so a job can refuse to publish what it built on an outdated
+version. They also carry small job state (a high-water mark, the batches
+already applied) that must move together with the data.
+
+Old versions stay until they are expired by whoever runs the warehouse; a
+data folder that the newest record does not name is safe to remove once no
+reader uses it.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +35,17 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("schema", T.StringType()),
         T.StructField("meta", T.StringType()),
+        T.StructField("number", T.LongType()),
     ]
 )
 
+# Partition column of tables stored in key ranges.
+RANGE = "_range"
+
+
+class CommitConflict(RuntimeError):
+    """The table has changed since the job read it."""
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -40,6 +54,12 @@ class Commit:
     rows: int
     schema: T.StructType
     meta: dict
+    number: int = 0
+
+    @property
+    def ranges(self) -> dict[str, str] | None:
+        """The version that holds each key range, or None for a table stored in one piece."""
+        return self.meta.get("ranges")
 
 
 def _new_version() -> str:
@@ -66,16 +86,41 @@ def write_data(df: DataFrame, path: str, version: str | None = None,
 
 
 def commit(spark: SparkSession, path: str, version: str, schema: T.StructType,
-           meta: dict | None = None, rows: int | None = None) -> Commit:
-    """Publish a written data folder as the table's current version."""
+           meta: dict | None = None, rows: int | None = None, after: int | None = None) -> Commit:
+    """Publish a written data folder as the table's current version.
+
+    With ``after``, it is published only if commit number ``after`` (0: none) is
+    still the newest one; otherwise ``CommitConflict`` is raised.
+    """
     folder = data_folder(path, version)
     if rows is None:
         rows = spark.read.schema(schema).parquet(folder).count()
-    record = (version, folder, rows, schema.json(), json.dumps(meta or {}, sort_keys=True))
-    spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{path.rstrip('/')}/_commits"
-    )
-    return Commit(version, folder, rows, schema, meta or {})
+    while True:
+        base = after
+        if base is None:
+            last = current(spark, path)
+            base = last.number if last else 0
+        record = {"version": version, "path": folder, "rows": rows, "schema": schema.json(),
+                  "meta": json.dumps(meta or {}, sort_keys=True), "number": base + 1}
+        if _create(spark, f"{path.rstrip('/')}/_commits/{base + 1:012d}.json", json.dumps(record)):
+            return Commit(version, folder, rows, schema, meta or {}, base + 1)
+        if after is not None:
+            raise CommitConflict(f"{path} has changed since commit {after}")
+
+
+def _create(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file unless it exists; of several writers one succeeds."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        out = fs.create(hpath, False)
+    except Py4JJavaError:
+        if fs.exists(hpath):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
 
 
 def write_table(df: DataFrame, path: str, meta: dict | None = None,
@@ -118,14 +163,24 @@ def current(spark: SparkSession, path: str) -> Commit | None:
         return None
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(log_path)
-        row = log.orderBy(F.desc("version")).limit(1).collect()
+        row = log.orderBy(F.desc("number")).limit(1).collect()
     except AnalysisException:
         return None
     if not row:
         return None
     r = row[0]
     return Commit(r["version"], r["path"], r["rows"], T.StructType.fromJson(json.loads(r["schema"])),
-                  json.loads(r["meta"] or "{}"))
+                  json.loads(r["meta"] or "{}"), r["number"])
+
+
+def read_commit(spark: SparkSession, c: Commit, ranges: list[int] | None = None) -> DataFrame:
+    """The rows of a committed version, or only those of some key ranges."""
+    folders = [c.path]
+    if c.ranges is not None:
+        root = c.path.rsplit("/", 1)[0]
+        wanted = c.ranges if ranges is None else {str(r) for r in ranges} & c.ranges.keys()
+        folders = [f"{data_folder(root, c.ranges[r])}/{RANGE}={r}" for r in sorted(wanted)]
+    return spark.read.schema(c.schema).parquet(*folders) if folders else spark.createDataFrame([], c.schema)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -133,4 +188,4 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     c = current(spark, path)
     if c is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.schema(c.schema).parquet(c.path)
+    return read_commit(spark, c)
