@@ -4,18 +4,23 @@ All jobs read with the table's declared schema, keep progress and state in
 a checkpoint folder and stop when the files present are processed
 (``availableNow``), so they can run on a schedule and resume where they
 left off. Outputs are written exactly once: by the file sink's own commit
-log, or by ``foreachBatch`` writes that record the batch id with the data
-and skip a batch that was already applied when it is replayed.
+log, or by ``foreachBatch`` writes that record the stream and batch id with
+the data and skip a batch that was already applied when it is replayed. A new
+checkpoint is a new stream: its batches are numbered from 0 again and none of
+them is skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.time import month_start, plus_days
 from reelhouse.operators.dedupe import drop_copies, latest_per_key
+from reelhouse.operators.merge import RANGE_WIDTH, merge_changes
+from reelhouse.session import work_dir
 from reelhouse.sources import store
 from reelhouse.sources.tables import TABLES, table_path
 
@@ -35,9 +40,13 @@ def _run(writer) -> None:
         raise q.exception()
 
 
-def _already_applied(spark: SparkSession, path: str, batch_id: int) -> bool:
-    c = store.current(spark, path)
-    return c is not None and int(c.meta.get("batch", -1)) >= batch_id
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint for as long as that exists."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _already_applied(c: store.Commit | None, stream: str, batch_id: int) -> bool:
+    return c is not None and c.meta.get("stream") == stream and c.meta["batch"] >= batch_id
 
 
 # ---------------------------------------------------------------------------
@@ -59,16 +68,19 @@ def stream_revenue_by_store(spark: SparkSession, source: str, root: str, checkpo
                             files_per_trigger: int | None = None) -> DataFrame:
     """Keep per-store revenue current from a payment stream; rental and inventory are static.
 
-    Payments are de-duplicated in state, joined to the static rental-copy
-    lookup, and summed per store; each micro-batch publishes the complete
-    totals as a new version of ``out`` unless that batch was already
-    published.
+    Payments are de-duplicated in state, joined to the store of each rental,
+    and summed per store; that lookup is written once per run, not worked out
+    again for every micro-batch. Each micro-batch publishes the complete totals
+    as a new version of ``out`` unless that batch was already published.
     """
     rental = drop_copies(
         spark.read.schema(TABLES["rental"].raw_schema).parquet(table_path(root, "rental")), ["rental_id"]
     ).select("rental_id", "inventory_id")
     inv = spark.read.schema(TABLES["inventory"].raw_schema).parquet(table_path(root, "inventory"))
     copies = rental.join(inv.select("inventory_id", "store_id"), "inventory_id").select("rental_id", "store_id")
+    lookup = work_dir(spark, "rental-stores")
+    copies.write.parquet(lookup)
+    copies = spark.read.schema(copies.schema).parquet(lookup)
     pay = (
         stream_source(spark, source, "payment", files_per_trigger)
         .dropDuplicates(["payment_id"])
@@ -80,8 +92,10 @@ def stream_revenue_by_store(spark: SparkSession, source: str, root: str, checkpo
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not _already_applied(batch.sparkSession, out, batch_id):
-            store.write_table(batch, out, meta={"batch": batch_id})
+        s = batch.sparkSession
+        stream = _stream_id(s, checkpoint)
+        if not _already_applied(store.current(s, out), stream, batch_id):
+            store.write_table(batch, out, meta={"stream": stream, "batch": batch_id})
 
     _run(totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
     result = store.read_table(spark, out)
@@ -89,25 +103,21 @@ def stream_revenue_by_store(spark: SparkSession, source: str, root: str, checkpo
 
 
 def stream_rental_upsert(spark: SparkSession, source: str, checkpoint: str, target: str,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None, width: int = RANGE_WIDTH) -> DataFrame:
     """Maintain a current rental table: per rental_id, the version with the latest last_update.
 
-    Each micro-batch is reduced to its newest version per key, merged with
-    the stored table (newest wins) and committed with its batch id; a
-    replayed batch is skipped, and would change nothing anyway.
+    Each micro-batch is merged into the ranges of rental_id that it touches
+    (newest wins) and committed with its batch id; a replayed batch is skipped,
+    and would change nothing anyway.
     """
     cols = [c for c, _ in TABLES["rental"].columns]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        if _already_applied(s, target, batch_id):
-            return
-        newest = latest_per_key(batch.select(*cols), ["rental_id"], "last_update")
-        c = store.current(s, target)
-        if c is not None:
-            stored = s.read.schema(c.schema).parquet(c.path)
-            newest = latest_per_key(stored.unionByName(newest), ["rental_id"], "last_update")
-        store.write_table(newest.repartitionByRange("rental_id"), target, meta={"batch": batch_id})
+        stream = _stream_id(s, checkpoint)
+        if not _already_applied(store.current(s, target), stream, batch_id):
+            meta = {"stream": stream, "batch": batch_id}
+            merge_changes(batch.select(*cols), target, "rental_id", "last_update", meta=meta, width=width)
 
     _run(
         stream_source(spark, source, "rental", files_per_trigger)
@@ -120,99 +130,99 @@ def stream_rental_upsert(spark: SparkSession, source: str, checkpoint: str, targ
 # ---------------------------------------------------------------------------
 # Hourly rentals with a lateness allowance
 
-HOUR = "1 hour"
+ARRIVED = "rental_id bigint, window_start timestamp_ntz, late string, month date, stream string, batch bigint"
+COUNTS = "window_start timestamp_ntz, rentals bigint, revision bigint"
 
 
 def stream_hourly_rentals(spark: SparkSession, source: str, checkpoint: str, out: str,
                           lateness_days: int = 7, files_per_trigger: int | None = None) -> DataFrame:
-    """Rentals per hour of rental time, with rows later than the allowance set aside.
+    """Rentals per hour of rental time, with rows later than the allowance set aside and merged.
 
     The watermark of a micro-batch is the latest rental_date seen in earlier
-    batches minus ``lateness_days``. Per batch: rows behind it go to the
-    late-rows table; the others are kept (one row per rental_id and hour)
-    partitioned by month; hours that end at or before the advanced watermark
-    are closed and their counts published. When the stream is drained the
-    still-open hours are published, and late rows are merged in, each
-    rental_id counted once per hour.
+    batches minus ``lateness_days``. Arrived rows are kept by month below
+    ``out``/arrived, those behind the watermark apart in its ``late=true``
+    folder. Hours that end at or before the advanced watermark are closed and
+    their counts published. When the stream is drained, the hours that late
+    rows belong to are counted again, and so are those still open; all others
+    stay as published. Each rental_id counts once per hour.
     """
     base = out.rstrip("/")
-    progress, ontime, late, published = (f"{base}/_progress", f"{base}/on_time", f"{base}/late_rows", f"{base}/published")
+    progress, arrived = f"{base}/progress", f"{base}/arrived"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         c = store.current(s, progress)
-        if c is not None and int(c.meta.get("batch", -1)) >= batch_id:
+        stream = _stream_id(s, checkpoint)
+        if _already_applied(c, stream, batch_id):
             return
-        max_event = c.meta.get("max_event") if c is not None else None
-        rows = batch.select("rental_id", "rental_date").dropDuplicates(["rental_id"])
-        rows = rows.withColumn("window_start", F.date_trunc("hour", "rental_date").cast("timestamp_ntz"))
-        if max_event is not None:
-            wm = plus_days(F.lit(max_event).cast("timestamp_ntz"), -lateness_days)
-            is_late = F.col("rental_date") < wm
-        else:
-            is_late = F.lit(False)
-        rows = rows.withColumn("_late", is_late).persist()
-        try:
-            batch_max = rows.agg(F.max("rental_date")).first()[0]
-            rows.filter("_late").drop("_late").write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
-            rows.filter(~F.col("_late")).drop("_late").withColumn("month", month_start("window_start")).write.mode(
-                "overwrite"
-            ).partitionBy("month").parquet(f"{ontime}/batch={batch_id}")
-        finally:
-            rows.unpersist()
-        new_max = max([x for x in (max_event, batch_max and batch_max.strftime("%Y-%m-%d %H:%M:%S")) if x] or [None])
-        if new_max is not None and new_max != max_event:
-            lo = plus_days(F.lit(max_event).cast("timestamp_ntz"), -lateness_days) if max_event else None
-            hi = plus_days(F.lit(new_max).cast("timestamp_ntz"), -lateness_days)
-            _publish_closed(s, ontime, f"{published}/batch={batch_id}", lo, hi)
-        store.write_table(
-            s.createDataFrame([(batch_id,)], "batch bigint"), progress,
-            meta={"batch": batch_id, "max_event": new_max},
+        before = c.meta["latest"] if c else None
+        late = F.lit(False) if before is None else F.col("rental_date") < _watermark(before, lateness_days)
+        rows = batch.select("rental_id", "rental_date").filter("rental_date IS NOT NULL").dropDuplicates(["rental_id"])
+        seen = Observation(f"latest-{stream}-{batch_id}")
+        (
+            rows.observe(seen, F.max("rental_date").cast("string").alias("latest"))
+            .select(
+                "rental_id",
+                F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("window_start"),
+                F.coalesce(late, F.lit(False)).cast("string").alias("late"),
+                month_start("rental_date").alias("month"),
+                F.lit(stream).alias("stream"),
+                F.lit(batch_id).cast("bigint").alias("batch"),
+            )
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("late", "month", "stream", "batch").parquet(arrived)
         )
+        latest = max(filter(None, [before, seen.get["latest"]]), default=None)
+        if latest is not None and latest != before:
+            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+            closed = end <= _watermark(latest, lateness_days)
+            if before is not None:
+                closed = closed & (end > _watermark(before, lateness_days)) & (
+                    F.col("month") >= month_start(_watermark(before, lateness_days) - F.expr("INTERVAL 1 HOUR"))
+                )
+            _publish(s.read.schema(ARRIVED).parquet(arrived).filter(closed), base, c.number if c else 0)
+        meta = {**(c.meta if c else {}), "stream": stream, "batch": batch_id, "latest": latest}
+        store.write_table(s.createDataFrame([(batch_id,)], "batch bigint"), progress, meta=meta)
 
     _run(
         stream_source(spark, source, "rental", files_per_trigger)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
     )
-    return merge_late_rows(spark, out)
-
-
-def _publish_closed(spark: SparkSession, ontime: str, dest: str, lo, hi) -> None:
-    """Publish counts of hours ending in (lo, hi]: every on-time row of them is in."""
-    rows = _read_optional(spark, ontime)
-    if rows is None:
-        return
-    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-    closed = end <= hi if lo is None else (end > lo) & (end <= hi)
-    days = F.col("month") <= month_start(hi)
-    if lo is not None:
-        days = days & (F.col("month") >= month_start(F.date_sub(F.to_date(lo), 1)))
-    (
-        rows.filter(days & closed)
-        .groupBy("window_start")
-        .agg(F.countDistinct("rental_id").alias("rentals"))
-        .write.mode("overwrite")
-        .parquet(dest)
-    )
+    return merge_late_rows(spark, out, lateness_days)
+
 
+def _watermark(latest: str, lateness_days: int) -> Column:
+    return plus_days(F.lit(latest).cast("timestamp_ntz"), -lateness_days)
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
+def _publish(rows: DataFrame, base: str, revision: int) -> None:
+    """Append the counts of the hours in ``rows``; of an hour's counts, the latest revision is valid."""
+    counts = rows.groupBy("window_start").agg(F.countDistinct("rental_id").alias("rentals"))
+    counts.withColumn("revision", F.lit(revision).cast("bigint")).write.mode("append").parquet(f"{base}/published")
 
-def merge_late_rows(spark: SparkSession, out: str) -> DataFrame:
-    """Final hourly counts: published hours, hours still open, and late rows merged in."""
+
+def merge_late_rows(spark: SparkSession, out: str, lateness_days: int = 7) -> DataFrame:
+    """Correct the published hours that late rows belong to, add those still open, and return the published table."""
     base = out.rstrip("/")
-    parts = [
-        df.select("rental_id", "window_start")
-        for df in (_read_optional(spark, f"{base}/on_time"), _read_optional(spark, f"{base}/late_rows"))
-        if df is not None
-    ]
-    if not parts:
+    c = store.current(spark, f"{base}/progress")
+    if c is None or c.meta["latest"] is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, rentals bigint")
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return rows.groupBy("window_start").agg(F.countDistinct("rental_id").alias("rentals"))
+    done = {"stream": c.meta["stream"], "batch": c.meta["batch"]}
+    merged = c.meta.get("merged")
+    if merged != done:
+        rows = spark.read.schema(ARRIVED).parquet(f"{base}/arrived")
+        new = F.lit(True)
+        if merged:
+            new = (F.col("stream") != merged["stream"]) | (F.col("batch") > merged["batch"])
+        mark = _watermark(c.meta["latest"], lateness_days)
+        still_open = (F.col("month") >= month_start(mark - F.expr("INTERVAL 1 HOUR"))) & (
+            F.col("window_start") + F.expr("INTERVAL 1 HOUR") > mark
+        )
+        late = rows.filter((F.col("late") == "true") & new)
+        hours = late.unionByName(rows.filter(still_open)).select("month", "window_start").distinct()
+        _publish(rows.join(hours, ["month", "window_start"], "left_semi"), base, c.number)
+        state = spark.createDataFrame([(c.meta["batch"],)], "batch bigint")
+        store.write_table(state, f"{base}/progress", meta={**c.meta, "merged": done})
+    published = spark.read.schema(COUNTS).parquet(f"{base}/published")
+    return latest_per_key(published, ["window_start"], "revision").select("window_start", "rentals")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from reelhouse.plans import revenue
 from reelhouse.session import work_dir
-from reelhouse.sources.tables import Tables
+from reelhouse.sources.tables import TABLES, Tables
 from reelhouse.sources.warehouse import LoadedTables
 from reelhouse.streaming import jobs
 
@@ -71,3 +73,31 @@ def test_stream_hourly_counts_with_late_rows_merged(spark, sf_small):
     t = LoadedTables(spark, sf_small)
     expected = t["rental"].groupBy(F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("w")).count()
     assert rows_match(out.collect(), expected.collect())
+
+
+def test_a_new_checkpoint_on_an_old_target_skips_nothing(spark):
+    root = work_dir(spark, "test-restart")
+    t0 = dt.datetime(2024, 3, 1, 10)
+
+    def arrive(folder: str, ids: range, start: dt.datetime) -> None:
+        rows = [(i, start, 1, 1, None, 1, start) for i in ids]
+        spark.createDataFrame(rows, TABLES["rental"].raw_schema).coalesce(1).write.mode("append").parquet(f"{root}/{folder}")
+
+    def hours(folder: str, checkpoint: str) -> dict:
+        out = jobs.stream_hourly_rentals(spark, f"{root}/{folder}", f"{root}/{checkpoint}-h", f"{root}/hours")
+        return {r["window_start"]: r["rentals"] for r in out.collect()}
+
+    def ids(folder: str, checkpoint: str) -> int:
+        return jobs.stream_rental_upsert(spark, f"{root}/{folder}", f"{root}/{checkpoint}-u", f"{root}/rental", width=4).count()
+
+    arrive("a", range(10), t0)
+    assert ids("a", "first") == 10 and hours("a", "first") == {t0: 10}
+    # 30 days on, the first hour is closed; more of its rows come late, by another stream.
+    later = t0 + dt.timedelta(days=30)
+    arrive("a", range(10, 13), later)
+    assert ids("a", "first") == 13 and hours("a", "first") == {t0: 10, later: 3}
+    arrive("b", range(8, 20), t0)
+    assert ids("b", "second") == 20 and hours("b", "second") == {t0: 20, later: 3}
+    late = spark.read.parquet(f"{root}/hours/arrived/late=true")
+    assert late.count() == 12
+    assert hours("b", "second") == {t0: 20, later: 3}
