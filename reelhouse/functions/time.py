@@ -41,17 +41,6 @@ def ntz_literal(value: str | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-def load_timestamp(at: str | dt.datetime | None = None) -> Column:
-    """The load time, truncated to whole seconds, as ``timestamp_ntz``.
-
-    ``at`` pins it (tests); otherwise the query's current local time is used,
-    which Spark evaluates once per query, so every row gets the same value.
-    """
-    if at is not None:
-        return ntz_literal(at)
-    return F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz")
-
-
 def now_seconds() -> dt.datetime:
     """Wall-clock now on the driver, truncated to the second (for stamping a batch)."""
     return dt.datetime.now().replace(microsecond=0)

@@ -383,7 +383,7 @@ def create_tables(spark: SparkSession, root: str, db: str = DEFAULT_DB,
     running the job again finds the tables it created before.
     """
     location = location or f"{checkpoint_root(spark)}/reelhouse/{db}.db"
-    return warehouse.create_tables(spark, db, location)
+    return warehouse.create_tables(spark, db, location, root=root)
 
 
 def load_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

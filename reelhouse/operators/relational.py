@@ -1,5 +1,5 @@
 """Relational building blocks the reports are written with: projections,
-typed conformance, lookup joins, bridge joins, grouped lists and sorts.
+lookup joins, sums, grouped lists and sorts.
 
 Each is a thin, declarative DataFrame expression so Catalyst still sees the
 whole plan: filters and column pruning pass through them into the scans.
@@ -24,24 +24,6 @@ def project_alias(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFra
     return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(out) for out, src in mapping.items()])
 
 
-def conform_types(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Cast text columns to a declared schema; rows with a failing cast go to rejects.
-
-    ``try_cast`` yields NULL for overflow, bad dates and bad numbers; a
-    non-NULL input that casts to NULL marks the row. Returns (typed rows in
-    declared order, rejected rows with ``failed_columns``).
-    """
-    casts = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
-    fails = F.filter(
-        F.array(*[F.when(F.col(n).isNotNull() & c.isNull(), F.lit(n)) for n, c in casts.items()]),
-        lambda x: x.isNotNull(),
-    )
-    checked = df.select(*df.columns, F.array_join(fails, ",").alias("_failed"))
-    typed = checked.filter(F.col("_failed") == "").select(*[c.alias(n) for n, c in casts.items()])
-    rejects = checked.filter(F.col("_failed") != "").withColumnRenamed("_failed", "failed_columns")
-    return typed, rejects
-
-
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Equi-join keeping only matched rows; the strategy (broadcast or shuffle) is left to Catalyst and AQE."""
     return left.join(right, on, "inner")
@@ -63,35 +45,26 @@ def with_manager(stores: DataFrame, staff: DataFrame) -> DataFrame:
     return stores.join(mgr, "manager_staff_id")
 
 
-def bridge_join(df: DataFrame, bridge: DataFrame, dim: DataFrame, keys: tuple[str, str]) -> DataFrame:
-    """Many-to-many join through a bridge table: ``df -keys[0]- bridge -keys[1]- dim``.
+def left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], fill_defaults: bool = False) -> DataFrame:
+    """Left outer join; with ``fill_defaults`` rows without a match get type defaults (0, '') in the right columns.
 
-    Rows multiply as the bridge does; nothing is de-duplicated.
+    NULLs that a matched row holds stay NULL.
     """
-    left_key, right_key = keys
-    return df.join(bridge.select(left_key, right_key), left_key).join(dim, right_key)
-
-
-def left_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], fill_defaults: bool = False) -> DataFrame:
-    """Left outer join; with ``fill_defaults`` unmatched right columns get type defaults (0, '')."""
-    out = left.join(right, on, "left")
     if not fill_defaults:
-        return out
+        return left.join(right, on, "left")
     keys = {on} if isinstance(on, str) else set(on)
+    out = left.join(right.withColumn("_matched", F.lit(True)), on, "left")
     fills = {}
     for f in right.schema.fields:
-        if f.name in keys:
-            continue
-        if isinstance(f.dataType, T.StringType):
-            fills[f.name] = F.coalesce(F.col(f.name), F.lit(""))
-        elif isinstance(f.dataType, T.NumericType):
-            fills[f.name] = F.coalesce(F.col(f.name), F.lit(0).cast(f.dataType))
-    return out.withColumns(fills)
+        default = "" if isinstance(f.dataType, T.StringType) else 0 if isinstance(f.dataType, T.NumericType) else None
+        if f.name not in keys and default is not None:
+            fills[f.name] = F.when(F.col("_matched").isNull(), F.lit(default).cast(f.dataType)).otherwise(F.col(f.name))
+    return out.withColumns(fills).drop("_matched")
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    """Global row count as one row ``count``."""
-    return df.agg(F.count(F.lit(1)).alias("count"))
+def count_rows(df: DataFrame, alias: str = "count") -> DataFrame:
+    """Global row count as one row."""
+    return df.agg(F.count(F.lit(1)).alias(alias))
 
 
 def sum_by(df: DataFrame, key: str | Sequence[str], amount: str, alias: str = "total",
@@ -101,11 +74,6 @@ def sum_by(df: DataFrame, key: str | Sequence[str], amount: str, alias: str = "t
     return df.groupBy(*keys).agg(F.sum(amount).cast(dtype).alias(alias))
 
 
-def group_by_keys(df: DataFrame, keys: Sequence[str | Column], shown: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Group on keys that may be left out of the output; keep only ``shown``."""
-    return df.groupBy(*keys).agg(*aggs).select(*shown)
-
-
 def group_array(expr: Column) -> Column:
     """All values of an expression per group, repeats kept, in ascending order."""
     return F.sort_array(F.collect_list(expr))

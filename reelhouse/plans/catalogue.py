@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import set_to_array
 from reelhouse.operators.attribution import film_category_names
 from reelhouse.operators.cleaning import clean_film_rows
-from reelhouse.operators.relational import preview
+from reelhouse.operators.relational import count_rows, preview
 from reelhouse.sources.tables import Tables
 from reelhouse.sources.warehouse import LoadedTables
 
@@ -23,7 +23,7 @@ PREVIEW_ACTORS_SQL = "SELECT * FROM actor ORDER BY actor_id LIMIT 5"
 
 def count_actors(t: Tables) -> DataFrame:
     """Number of actor rows, the post-load check."""
-    return t["actor"].agg(F.count(F.lit(1)).alias("actor_rows"))
+    return count_rows(t["actor"], "actor_rows")
 
 
 COUNT_ACTORS_SQL = "SELECT count(*) AS actor_rows FROM actor"

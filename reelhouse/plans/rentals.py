@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelhouse.functions.time import ntz_literal, plus_days, seconds_between
 from reelhouse.operators.attribution import film_category_names, rented_copies
 from reelhouse.operators.dedupe import drop_copies
+from reelhouse.operators.relational import left_join
+from reelhouse.session import checkpoint_root
 from reelhouse.sources.warehouse import LoadedTables
 
 DAY_SECONDS = 86400
@@ -126,16 +128,8 @@ def inventory_utilisation(t: LoadedTables) -> DataFrame:
     """Copies, rentals and rentals per copy for every store row."""
     copies = t["inventory"].groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
     rentals = rented_copies(t).groupBy("store_id").agg(F.count(F.lit(1)).alias("rentals"))
-    out = (
-        t["store"].select("store_id")
-        .join(copies, "store_id", "left")
-        .join(rentals, "store_id", "left")
-        .select(
-            "store_id",
-            F.coalesce("copies", F.lit(0)).alias("copies"),
-            F.coalesce("rentals", F.lit(0)).alias("rentals"),
-        )
-    )
+    out = left_join(t["store"].select("store_id"), copies, "store_id", fill_defaults=True)
+    out = left_join(out, rentals, "store_id", fill_defaults=True)
     per_copy = F.when(F.col("copies") == 0, F.lit(None)).otherwise(
         F.col("rentals").cast("double") / F.col("copies").cast("double")
     )
@@ -203,12 +197,13 @@ def daily_copies_out(t: LoadedTables) -> DataFrame:
     sum per store gives distinct copies. No loan is expanded day by day; the
     only per-day rows are one per store and calendar day.
     """
+    checkpoint_root(t.spark)
     r = rented_copies(t, ("rental_date", "return_date")).select(
         "store_id",
         "inventory_id",
         F.to_date("rental_date").alias("s"),
         F.date_sub(F.to_date("return_date"), 1).alias("e"),
-    )
+    ).checkpoint()  # used for the date range, the stores and the loans
     bounds = r.agg(F.min("s").alias("lo"), F.max("s").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return t.spark.createDataFrame([], "store_id bigint, day date, copies_out bigint")

@@ -29,13 +29,23 @@ from reelhouse.sources.warehouse import LoadedTables
 # Schema
 
 
-def create_tables(spark: SparkSession, db: str, location: str,
-                  names: Iterable[str] = TABLE_NAMES) -> DataFrame:
+def export_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
+    """The warehouse schema of an exported table: its own columns and types, less binary ones, with films' features as an array."""
+    declared = TABLES[name].loaded_schema
+    found = spark.read.parquet(table_path(root, name)).schema
+    return T.StructType([declared[f.name] if name == "film" and f.name == "special_features" else f
+                         for f in found.fields if f.name in declared.names])
+
+
+def create_tables(spark: SparkSession, db: str, location: str, names: Iterable[str] = TABLE_NAMES,
+                  root: str | None = None) -> DataFrame:
     """Create the database and its typed tables if missing; list every column.
 
-    Tables are Parquet data-source tables below ``location``; defaulted film
-    and staff/renter columns carry their DEFAULT clauses. Existing tables
-    (and their rows) are left untouched.
+    Columns and types are those of the exports below ``root``, or the declared
+    ones without it. Tables are Parquet data-source tables below ``location``;
+    defaulted film and staff/renter columns carry their DEFAULT clauses, and a
+    ``last_update`` that an insert leaves out is the time of the insert.
+    Existing tables (and their rows) are left untouched.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
     defaults = {
@@ -48,10 +58,9 @@ def create_tables(spark: SparkSession, db: str, location: str,
     }
     rows = []
     for name in names:
-        spec = TABLES[name]
         cols = []
-        for f in spec.loaded_schema.fields:
-            d = defaults.get((name, f.name))
+        for f in (export_schema(spark, root, name) if root else TABLES[name].loaded_schema).fields:
+            d = "localtimestamp()" if f.name == "last_update" else defaults.get((name, f.name))
             cols.append(f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {d}" if d else ""))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {db}.{name} ({', '.join(cols)}) USING parquet "

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from reelhouse.plans import views
+from pyspark.sql import functions as F
+
+from reelhouse.operators.relational import left_join
+from reelhouse.plans import renters, views
 from reelhouse.sources.tables import TABLES, FrameTables
 from reelhouse.sources.warehouse import LoadedTables
 
@@ -103,3 +106,21 @@ def test_film_list_drops_uncast_films_and_repeats_shared_names(spark):
         1, "Drama", None, None, Decimal("4.99"), "G")
     # Two actors share a name, and the film is in two categories named Drama.
     assert r["actors"] == ", ".join(["Al Bo"] * 4 + ["Cy Di"] * 2)
+
+
+def test_duplicate_renters_match_on_normalised_names_and_address(spark):
+    # Made-up accounts: (renter_id, address_id, first name, last name).
+    people = [(1, 7, "Ana", "De  Souza"), (5, 7, " ana ", "de souza"), (3, 7, "ANA", "De Souza"), (4, 8, "Ana", "De Souza"),
+              (6, 7, "An\u00e1", "De Souza"), (8, 9, "Jose\u0301", "Li"), (9, 9, "Jos\u00e9", "LI"), (10, 9, "Jose", "Li")]
+    renter = spark.createDataFrame(people, "renter_id bigint, address_id bigint, first_name string, last_name string")
+    for f in TABLES["renter"].raw_schema.fields:
+        if f.name not in renter.columns:
+            renter = renter.withColumn(f.name, F.lit(None).cast(f.dataType))
+    t = LoadedTables(spark, "", raw=FrameTables(spark, {"renter": renter}))
+    assert sorted(map(tuple, renters.duplicate_renters(t).collect())) == [(1, 1), (3, 1), (5, 1), (8, 8), (9, 8)]
+
+
+def test_left_join_fills_only_rows_without_a_match(spark):
+    left = spark.createDataFrame([(1,), (2,)], "k int")
+    right = spark.createDataFrame([(1, None, None)], "k int, n bigint, s string")
+    assert sorted(map(tuple, left_join(left, right, "k", fill_defaults=True).collect())) == [(1, None, None), (2, 0, "")]

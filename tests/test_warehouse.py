@@ -40,6 +40,7 @@ def test_insert_rows_by_name_fills_declared_defaults(spark, sf_tiny):
     r = warehouse.scan_table(spark, "ddl_insert", "film").first()
     assert (r["rental_duration"], r["rental_rate"], r["replacement_cost"], r["rating"]) == (
         3, Decimal("4.99"), Decimal("19.99"), "G")
+    assert abs((dt.datetime.now() - r["last_update"]).total_seconds()) < 300
 
 
 def test_loading_loaded_tables_changes_nothing(spark, sf_small):
