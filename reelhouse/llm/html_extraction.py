@@ -6,13 +6,16 @@ labels inside it) and some content (its text). Both are measured by their entrop
 over the pages: a menu that is the same everywhere has none, an article that is new on
 every page has the most. Branches with low importance are templates and are removed.
 
-What a page says about itself comes first. Elements made for navigation, forms,
-adverts, notices or comments are removed, and where a page marks its article, all
-else around it is, and nothing inside it is removed for being common. The tree
-decides about pages that mark no article.
+Every page takes part in the tree of its host and loses its templates by it. What a
+page says about itself is checked afterwards: elements made for navigation, forms,
+adverts, notices or comments go, also when they differ on every page, and where a page
+marks its article, all else around it goes. The tree then decides which of several
+marked articles are templates, such as cards that lead to other pages. One always stays,
+and nothing inside it is removed for being common, since articles may be copies.
 
 Defined results: a null or empty page has an empty text; unclosed and stray tags are
-repaired as browsers do; a host with fewer than ``min_pages`` pages shows no template;
+repaired as browsers do, and elements nested deeper than ``DEEPEST`` count as text of
+the one around them; a host with fewer than ``min_pages`` pages shows no template;
 a null address counts as a host of its own; an empty table gives an empty result.
 """
 
@@ -37,6 +40,7 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 SILENT = set("script style template noscript iframe object svg math head title select textarea canvas audio video".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
+ARTICLE = {"article", "main"}
 ASIDE = set("nav header footer aside form button dialog menu".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*"
@@ -47,6 +51,7 @@ ASIDE_NAMES = re.compile(
 ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 SCOPES = set("html body article main section div table ul ol dl nav aside header footer form blockquote".split())
 PARAGRAPH_ENDS = SCOPES | set("p h1 h2 h3 h4 h5 h6 hr pre fieldset figure address details".split())
+DEEPEST = 256
 
 
 class Node:
@@ -63,7 +68,7 @@ class Node:
 def parse(page: str) -> Node:
     """The element tree of a page, less elements without text of their own."""
     root = Node("page")
-    open_, at, silent = [root], 0, ""
+    open_, at, silent = [(root.tag, root)], 0, ""
     for m in MARKUP.finditer(page):
         close, tag = m[1], (m[2] or "").lower()
         if silent:  # up to the end tag everything is raw text
@@ -71,34 +76,36 @@ def parse(page: str) -> Node:
                 silent, at = "", m.end()
             continue
         if m.start() > at:
-            open_[-1].children.append(page[at : m.start()])
+            open_[-1][1].children.append(page[at : m.start()])
         at = m.end()
         if not tag:
             continue
         if close:
             for i in range(len(open_) - 1, 0, -1):
-                if open_[i].tag == tag:
+                if open_[i][0] == tag:
                     del open_[i:]
                     break
-                if open_[i].tag in SCOPES and tag not in SCOPES:
+                if open_[i][0] in SCOPES and tag not in SCOPES:
                     break
             continue
         if tag in SILENT and not (tag == "head"):
             silent = "" if m[3].endswith("/") else tag
             continue
-        ends = ENDS.get(tag) or ({"p"} if tag in PARAGRAPH_ENDS else set())
-        for i in range(len(open_) - 1, 0, -1):
-            if open_[i].tag in ends:
-                del open_[i:]
-                break
-            if open_[i].tag in SCOPES:
-                break
+        if ends := ENDS.get(tag) or ({"p"} if tag in PARAGRAPH_ENDS else None):
+            for i in range(len(open_) - 1, 0, -1):
+                if open_[i][0] in ends:
+                    del open_[i:]
+                    break
+                if open_[i][0] in SCOPES:
+                    break
         node = Node(tag, m[3])
-        open_[-1].children.append(node)
+        around = open_[-1][1]
+        around.children.append(node)
         if tag not in VOID and not m[3].endswith("/"):
-            open_.append(node)
+            # too deep: the empty node still ends a block, and its text goes to the element around it
+            open_.append((tag, node if len(open_) < DEEPEST or node.aside and not around.aside else around))
     if at < len(page) and not silent:
-        open_[-1].children.append(page[at:])
+        open_[-1][1].children.append(page[at:])
     return root
 
 
@@ -123,13 +130,15 @@ def _text(blocks: list[list[str]]) -> str:
     return "\n".join(t for t in texts if t)
 
 
-def _articles(node: Node) -> Iterator[Node]:
+def _articles(node: Node, noise: frozenset[str], path: str = "", common: bool = False) -> Iterator[tuple[Node, bool]]:
+    """The marked articles of a page, and whether each lies in a template branch."""
     for child in node.children:
         if isinstance(child, Node) and not child.aside:
-            if child.tag in ("article", "main"):
-                yield child
+            below = path if child.tag in INLINE else f"{path}/{child.label}"
+            if child.tag in ARTICLE:
+                yield child, common or below in noise
             else:
-                yield from _articles(child)
+                yield from _articles(child, noise, below, common or below in noise)
 
 
 def main_text(page: str | None, noise: frozenset[str] = frozenset()) -> str:
@@ -138,30 +147,41 @@ def main_text(page: str | None, noise: frozenset[str] = frozenset()) -> str:
         return ""
     root = parse(page)
     blocks: list[list[str]] = [[]]
-    for article in _articles(root):
+    marked = list(_articles(root, noise))
+    for article in [a for a, common in marked if not common] or [a for a, _ in marked]:
         _blocks(article, "", frozenset(), blocks)
         blocks.append([])
-    return _text(blocks) if len(blocks) > 1 else _text_of(root, noise)
+    if not marked:
+        _blocks(root, "", noise, blocks)
+    return _text(blocks)
 
 
-def _text_of(node: Node, noise: frozenset[str] = frozenset()) -> str:
-    blocks: list[list[str]] = [[]]
-    _blocks(node, "", noise, blocks)
-    return _text(blocks)
+def _digest(parts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("/".join(parts)) - (1 << 63)
 
 
-def branches(page: str | None) -> Iterator[tuple[str, int, int]]:
-    """(path, presentation, content) of every branch of a page outside its articles, the last two as hashes."""
+def branches(page: str | None) -> list[tuple[str, int, int]]:
+    """(path, presentation, content) of every branch of a page down to its articles, the last two as hashes."""
+    found: list[tuple[str, int, int]] = []
 
-    def walk(node: Node, path: str) -> Iterator[tuple[str, int, int]]:
+    def measure(node: Node, path: str, inside: bool) -> tuple[int, int]:
+        shown, content = [], []
         for child in node.children:
-            if isinstance(child, Node) and child.tag not in INLINE and not child.aside and child.tag not in ("head", "article", "main"):
-                below = f"{path}/{child.label}"
-                shown = "/".join(c.label for c in child.children if isinstance(c, Node))
-                yield below, *(xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (shown, _text_of(child)))
-                yield from walk(child, below)
-
-    return walk(parse(page), "") if page else iter(())
+            if isinstance(child, str):
+                content += child.split()
+            elif child.tag != "head":
+                inline = child.tag in INLINE and not child.aside
+                below = path if inline else f"{path}/{child.label}"
+                look, text = measure(child, below, inside or child.tag in ARTICLE)
+                shown.append(child.label)
+                content.append(str(text))
+                if not (inside or inline):
+                    found.append((below, look, text))
+        return _digest(shown), _digest(content)
+
+    if page:
+        measure(parse(page), "", False)
+    return found
 
 
 def _host() -> F.Column:
@@ -177,16 +197,14 @@ def templates(pages: DataFrame, min_pages: int = 5, least: float = 0.3) -> DataF
             types, names = [pa.string(), pa.string(), pa.int64(), pa.int64()], ["host", "path", "presentation", "content"]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
 
-    # pages that mark their article need no tree, and give none of its branches
-    unmarked = pages.where(~F.coalesce("html", F.lit("")).rlike(r"(?i)<(article|main)[\s>]"))
-    seen = unmarked.select(_host().alias("host"), "html").mapInArrow(each, "host string, path string, presentation long, content long")
+    seen = pages.select(_host().alias("host"), "html").mapInArrow(each, "host string, path string, presentation long, content long")
     seen = stored(seen.groupBy("host", "path", "presentation", "content").agg(F.count("*").alias("n")), "branches")
     importance = None
     for kind in ("presentation", "content"):
         shown = seen.groupBy("host", "path", kind).agg(F.sum("n").alias("n")).groupBy("host", "path")
         # entropy over the branch's appearances: log N - sum(n log n) / N, as a share of the most it can be
         part = shown.agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
-        part = part.select("host", "path", F.col("pages").alias(f"{kind}_pages"), (1 - F.col("s") / (F.col("pages") * F.log("pages"))).alias(kind))
+        part = part.select("host", "path", F.col("pages").alias(f"{kind}_pages"), F.when(F.col("pages") > 1, 1 - F.col("s") / (F.col("pages") * F.log("pages"))).otherwise(1.0).alias(kind))
         importance = part if importance is None else importance.join(part, ["host", "path"])
     noise = importance.where((F.col("content_pages") >= min_pages) & (F.greatest("presentation", "content") < least))
     return stored(noise.groupBy("host").agg(F.collect_set("path").alias("noise")), "templates")

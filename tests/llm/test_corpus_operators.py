@@ -231,6 +231,22 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_cards_marked_as_articles_are_templates(spark):
+    card = "<div><article class=card><p>Read our guide</p></article></div>"
+    pages = [(i, "http://h.example/x", f"<body><article><p>Story {i}</p></article>{card}") for i in range(8)]
+    pages += [(20 + i, "http://copies.example/x", "<body><article><p>One story</p></article>") for i in range(8)]
+    found = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {**{i: f"Story {i}" for i in range(8)}, **{20 + i: "One story" for i in range(8)}}
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "nav", "ul><li", "article"])
+def test_deeply_nested_pages_keep_their_words(tag):
+    inside = "".join(f"<{tag}>w{i} " for i in range(3000))
+    want = [] if tag == "nav" else [f"w{i}" for i in range(3000)]
+    assert html_extraction.main_text(f"<article>first{inside}</article>").split() == ["first" + ("w0" if tag == "b" else ""), *want[tag == "b":]]
+    assert html_extraction.branches(f"<body>{inside}")
+
+
 def test_shards_hold_whole_groups(spark, docs, texts):
     rows = sharding.shard_documents(docs, shards=7, rows_per_cell=3).toPandas()
     text = {i * 3: t or "" for i, t in enumerate(texts)}
