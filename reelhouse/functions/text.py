@@ -67,6 +67,16 @@ def _nfkc_fold(s: pd.Series) -> pd.Series:
 _normalize_udf = F.pandas_udf(_nfkc_fold, T.StringType())
 
 
+_fold_width_udf = F.pandas_udf(
+    lambda s: s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v).lower()), T.StringType()
+)
+
+
+def fold_width(c: Column | str) -> Column:
+    """NFKC, then lower case; accents and spacing kept."""
+    return _fold_width_udf(_col(c))
+
+
 def normalize_name(c: Column | str) -> Column:
     """NFKC, full case folding, trimmed, inner white space collapsed; accents kept."""
     return _normalize_udf(_col(c))

@@ -7,11 +7,14 @@ take tables (or DataFrames) and can be composed freely.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.plans import (
     audit,
     catalogue,
+    derived,
     graphs,
     models,
     popularity,
@@ -66,9 +69,9 @@ def film_revenue_per_copy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_fee_leakage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Missed late fees per store and month; the rentals behind them are written to ``out``."""
+    """Missed late fees per store and month; the rentals behind them are written to ``out``, a new folder."""
     path = out or work_dir(spark, "missed-late-fees")
-    revenue.missed_late_fees(LoadedTables(spark, root)).write.mode("overwrite").parquet(path)
+    revenue.missed_late_fees(LoadedTables(spark, root)).write.parquet(path)
     return revenue.late_fee_leakage(spark.read.parquet(path))
 
 
@@ -423,6 +426,39 @@ def quarantine_bad_rentals(spark: SparkSession, root: str, out: str | None = Non
     return warehouse.quarantine_rentals(LoadedTables(spark, root), out or work_dir(spark, "quarantine"))
 
 
+# --- derived tables ----------------------------------------------------------
+
+
+def build_rental_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every rental with its film, categories, store, place and money in one row, written for dashboards."""
+    return derived.build_rental_facts(LoadedTables(spark, root), out or work_dir(spark, "rental-facts"))
+
+
+def renter_balances(spark: SparkSession, root: str, as_of: str = "2025-06-30 12:00:00", day_fee: str = "1.00") -> DataFrame:
+    """What each renter owes at a given time."""
+    return derived.renter_balances(LoadedTables(spark, root), as_of, Decimal(day_fee))
+
+
+def split_geography(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Country and city tables restored from the addresses, with slim addresses beside them."""
+    return derived.split_geography(LoadedTables(spark, root), out or work_dir(spark, "geography"))
+
+
+def film_search_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Index of the words in film titles and descriptions; search it with ``derived.find_films``."""
+    return derived.film_search_index(LoadedTables(spark, root), out or work_dir(spark, "film-search"))
+
+
+def merge_duplicate_renters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One account per person, holding the rentals and payments of all their accounts."""
+    return derived.merge_duplicate_renters(LoadedTables(spark, root), out or work_dir(spark, "merged-renters"))
+
+
+def enforce_relationships(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The part of the warehouse in which all references hold, with the other rows set aside; counts per table."""
+    return derived.enforce_relationships(Tables(spark, root), out or work_dir(spark, "consistent"))
+
+
 # --- models ----------------------------------------------------------------
 
 

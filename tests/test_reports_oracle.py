@@ -9,7 +9,7 @@ import os
 import pytest
 
 from reelhouse import jobs
-from reelhouse.plans import audit, catalogue, graphs, popularity, rentals, renters, revenue, views, warehouse
+from reelhouse.plans import audit, catalogue, derived, graphs, popularity, rentals, renters, revenue, views, warehouse
 
 from .conftest import duck_for, rows_match
 
@@ -77,6 +77,10 @@ CASES = {
     "register_views": (jobs.register_views, warehouse.REGISTERED_VIEW_COLUMNS_SQL),
     "export_views": (jobs.export_views, warehouse.EXPORTED_VIEW_ROWS_SQL),
     "write_sorted_payments": (jobs.write_sorted_payments, warehouse.LATEST_PAYMENTS_SQL),
+    "build_rental_facts": (jobs.build_rental_facts, derived.RENTAL_FACTS_SQL),
+    "renter_balances": (jobs.renter_balances, derived.RENTER_BALANCES_SQL),
+    "split_geography": (lambda *a: jobs.split_geography(*a).drop("last_update"), derived.SPLIT_GEOGRAPHY_SQL),
+    "enforce_relationships": (jobs.enforce_relationships, derived.ENFORCED_ROWS_SQL),
     "write_rentals_by_month": (jobs.write_rentals_by_month, warehouse.RENTALS_BY_MONTH_SQL),
 }
 
