@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 from concurrent.futures import ThreadPoolExecutor
 from typing import Iterable, Sequence
 
@@ -241,22 +242,28 @@ def write_sorted(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
 MONTH_FILES = 8
 
 
+def newest_months(written: DataFrame) -> DataFrame:
+    """Of each month's rows, those of the newest load."""
+    newest = written.groupBy("month").agg(F.max("load").alias("load"))
+    return written.join(newest, ["month", "load"]).drop("load")
+
+
 def write_rentals_by_month(rentals: DataFrame, path: str) -> DataFrame:
-    """Write rentals into one folder per rental month; only the months present are replaced.
+    """Write rentals into one folder per rental month; a rerun replaces only the months it writes.
 
-    Each month is written by several tasks. Uses dynamic partition overwrite, so a rerun over some months leaves the
-    other months' folders as they were. Returns rows read back per month.
+    Each month is written by several tasks. A run adds its own ``load`` folder to every
+    month it writes, and the newest one is valid (see ``newest_months``). Nothing is
+    removed, so readers of the earlier load are not disturbed. Returns rows read back per month.
     """
     spark = rentals.sparkSession
-    out = rentals.withColumn("month", month_start("rental_date"))
+    out = rentals.withColumns({"month": month_start("rental_date"), "load": F.lit(time.time_ns())})
     (
         out.repartition("month", F.pmod(F.xxhash64("rental_id"), F.lit(MONTH_FILES)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .write.mode("append")
+        .partitionBy("month", "load")
         .parquet(path)
     )
-    back = spark.read.parquet(path)
+    back = newest_months(spark.read.parquet(path))
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rentals"))
 
 
@@ -275,18 +282,18 @@ MANIFEST = T.StructType(
 
 def snapshot_database(t: Tables, snapshot: str, names: Iterable[str] = TABLE_NAMES,
                       workers: int = 4) -> DataFrame:
-    """Write every loaded table plus a manifest, then reopen from the manifest alone."""
+    """Write every loaded table plus a manifest to a new folder, then reopen from the manifest alone."""
     spark = t.spark
 
     def one(name: str) -> tuple[str, str, str, int]:
         path = f"tables/{name}"  # relative, so that the snapshot can be moved
         df = clustered_distinct(load_table(t[name], name, distinct=False), TABLES[name].key)
         obs = Observation(f"snapshot-{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{snapshot.rstrip('/')}/{path}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{snapshot.rstrip('/')}/{path}")
         return name, path, df.schema.json(), int(obs.get["rows"])
 
     entries = run_concurrently(one, names, workers)
-    spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame(entries, MANIFEST).coalesce(1).write.json(
         f"{snapshot.rstrip('/')}/manifest"
     )
     reopened = reopen_snapshot(spark, snapshot)
@@ -319,11 +326,14 @@ def register_views(t: LoadedTables) -> DataFrame:
 
 
 def export_views(t: LoadedTables, out: str) -> DataFrame:
-    """Write each reporting view as plain Parquet to its own folder, replacing it, and read it back."""
+    """Write each reporting view as plain Parquet to its own folder below ``out``, and read it back.
+
+    Folders that exist are not touched: the job fails, so name a new ``out`` for each export.
+    """
     rows = []
     for name, build in views.VIEW_BUILDERS.items():
         path = f"{out.rstrip('/')}/{name}"
-        build(t).write.mode("overwrite").parquet(path)
+        build(t).write.parquet(path)
         rows.append((name, t.spark.read.parquet(path).count()))
     return t.spark.createDataFrame(rows, "view_name string, rows_written bigint")
 

@@ -169,7 +169,7 @@ def stream_hourly_rentals(spark: SparkSession, source: str, checkpoint: str, out
                 F.lit(stream).alias("stream"),
                 F.lit(batch_id).cast("bigint").alias("batch"),
             )
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")  # a batch that runs again repeats its rows, and each rental_id counts once
             .partitionBy("late", "month", "stream", "batch").parquet(arrived)
         )
         latest = max(filter(None, [before, seen.get["latest"]]), default=None)
