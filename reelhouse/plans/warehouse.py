@@ -22,6 +22,7 @@ from reelhouse.operators.cleaning import FILM_DEFAULTS, apply_defaults, clean_fi
 from reelhouse.operators.merge import RANGE_WIDTH, merge_changes
 from reelhouse.plans import views
 from reelhouse.plans.audit import table_row_counts
+from reelhouse.session import checkpoint_root
 from reelhouse.sources import store
 from reelhouse.sources.tables import TABLE_NAMES, TABLES, FrameTables, Tables, table_path
 from reelhouse.sources.warehouse import LoadedTables
@@ -443,16 +444,14 @@ def quarantine_rentals(t: LoadedTables, out: str) -> DataFrame:
     Both are written; returns (rental_id, reason) read back from quarantine.
     """
     spark = t.spark
-    checked = rental_rule_breaks(t).persist()
-    try:
-        bad = checked.filter(F.size("reasons") > 0).select(
-            *[c for c in checked.columns if c != "reasons"], F.explode("reasons").alias("reason")
-        )
-        good = checked.filter(F.size("reasons") == 0).drop("reasons")
-        store.write_table(bad, f"{out.rstrip('/')}/rental_quarantine")
-        store.write_table(good, f"{out.rstrip('/')}/rental_clean")
-    finally:
-        checked.unpersist()
+    checkpoint_root(spark)
+    checked = rental_rule_breaks(t).checkpoint()
+    bad = checked.filter(F.size("reasons") > 0).select(
+        *[c for c in checked.columns if c != "reasons"], F.explode("reasons").alias("reason")
+    )
+    good = checked.filter(F.size("reasons") == 0).drop("reasons")
+    store.write_table(bad, f"{out.rstrip('/')}/rental_quarantine")
+    store.write_table(good, f"{out.rstrip('/')}/rental_clean")
     return store.read_table(spark, f"{out.rstrip('/')}/rental_quarantine").select("rental_id", "reason")
 
 
