@@ -4,7 +4,11 @@ All pages of a host are merged into one tree: a node is a branch of the page (th
 labels on the way to it), and the pages show it with some presentation (the
 labels inside it) and some content (its text). Both are measured by their entropy
 over the pages: a menu that is the same everywhere has none, an article that is new on
-every page has the most. Branches with low importance are templates and are removed.
+every page has the most. In branches with low importance, the contents that many pages
+share are templates and are removed; what only a few pages say there stays.
+
+An article that many pages copy is no template. Pages with the same longer texts count as
+one page, and a branch that holds nearly all text of its page stays in any case.
 
 Every page takes part in the tree of its host and loses its templates by it. What a
 page says about itself is checked afterwards: elements made for navigation, forms,
@@ -15,7 +19,7 @@ and nothing inside it is removed for being common, since articles may be copies.
 
 Defined results: a null or empty page has an empty text; unclosed and stray tags are
 repaired as browsers do, and elements nested deeper than ``DEEPEST`` count as text of
-the one around them; a host with fewer than ``min_pages`` pages shows no template;
+the one around them; a host with fewer than ``min_pages`` different pages shows no template;
 a null address counts as a host of its own; an empty table gives an empty result.
 """
 
@@ -23,6 +27,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -52,10 +57,12 @@ ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td",
 SCOPES = set("html body article main section div table ul ol dl nav aside header footer form blockquote".split())
 PARAGRAPH_ENDS = SCOPES | set("p h1 h2 h3 h4 h5 h6 hr pre fieldset figure address details".split())
 DEEPEST = 256
+#: Texts that are this many times shorter than the main text of a page do not make it another page.
+MINOR = 5
 
 
 class Node:
-    __slots__ = ("tag", "label", "aside", "children")
+    __slots__ = ("tag", "label", "aside", "children", "content", "words")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = " ".join(next(filter(None, m), "") for m in NAMED.findall(attributes)) if "=" in attributes else ""
@@ -63,6 +70,8 @@ class Node:
         self.label = tag + "." + re.sub(r"\d+", "0", names) if names else tag
         self.aside = tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
         self.children: list[Node | str] = []
+        self.content: int | None = None  # names the branch together with its text
+        self.words = 0  # outside links and asides
 
 
 def parse(page: str) -> Node:
@@ -109,19 +118,18 @@ def parse(page: str) -> Node:
     return root
 
 
-def _blocks(node: Node, path: str, noise: frozenset[str], blocks: list[list[str]]) -> None:
+def _blocks(node: Node, blocks: list[list[str]]) -> None:
     """Append the text below ``node`` to ``blocks``; an element that is not inline starts and ends a block."""
     for child in node.children:
         if isinstance(child, str):
             blocks[-1].append(child)
         elif child.tag in INLINE and not child.aside:
             blocks[-1].append(" " if child.tag == "br" else "")
-            _blocks(child, path, noise, blocks)
+            _blocks(child, blocks)
         else:
-            below = f"{path}/{child.label}"
             blocks.append([])
-            if not child.aside and child.tag not in ("head", "hr") and below not in noise:
-                _blocks(child, below, noise, blocks)
+            if not child.aside and child.tag not in ("head", "hr"):
+                _blocks(child, blocks)
                 blocks.append([])
 
 
@@ -130,29 +138,52 @@ def _text(blocks: list[list[str]]) -> str:
     return "\n".join(t for t in texts if t)
 
 
-def _articles(node: Node, noise: frozenset[str], path: str = "", common: bool = False) -> Iterator[tuple[Node, bool]]:
-    """The marked articles of a page, and whether each lies in a template branch."""
+def _articles(node: Node, noise: frozenset[int], common: bool = False) -> Iterator[tuple[Node, bool]]:
+    """The marked articles of a page, and whether each lies in a template."""
     for child in node.children:
         if isinstance(child, Node) and not child.aside:
-            below = path if child.tag in INLINE else f"{path}/{child.label}"
             if child.tag in ARTICLE:
-                yield child, common or below in noise
+                yield child, common or child.content in noise
+            else:
+                yield from _articles(child, noise, common or child.content in noise)
+
+
+def _templates(node: Node, noise: frozenset[int]) -> Iterator[Node]:
+    """The outermost templates below ``node``."""
+    for child in node.children:
+        if isinstance(child, Node) and not child.aside:
+            if child.content in noise:
+                yield child
             else:
-                yield from _articles(child, noise, below, common or below in noise)
+                yield from _templates(child, noise)
+
+
+def _set_aside(node: Node, noise: frozenset[int]) -> None:
+    """Mark the templates below ``node`` as asides, but not those that hold nearly all of its text."""
+    found, sizes = list(_templates(node, noise)), Counter()
+    for template in found:
+        sizes[template.label] += template.words
+    label, most = max(sizes.items(), key=lambda x: x[1], default=("", 0))
+    main = label if most >= (MINOR - 1) * max(1, node.words - sizes.total()) else None
+    for template in found:
+        template.aside = template.label != main
 
 
-def main_text(page: str | None, noise: frozenset[str] = frozenset()) -> str:
-    """The article of a page as blocks joined by line breaks; ``noise`` names the template branches of its host."""
+def main_text(page: str | None, noise: frozenset[int] = frozenset()) -> str:
+    """The article of a page as blocks joined by line breaks; ``noise`` names the templates of its host."""
     if not page:
         return ""
     root = parse(page)
+    if noise:
+        _measure(root)
     blocks: list[list[str]] = [[]]
     marked = list(_articles(root, noise))
     for article in [a for a, common in marked if not common] or [a for a, _ in marked]:
-        _blocks(article, "", frozenset(), blocks)
+        _blocks(article, blocks)
         blocks.append([])
     if not marked:
-        _blocks(root, "", noise, blocks)
+        _set_aside(root, noise)
+        _blocks(root, blocks)
     return _text(blocks)
 
 
@@ -160,28 +191,44 @@ def _digest(parts: list[str]) -> int:
     return xxhash.xxh3_64_intdigest("/".join(parts)) - (1 << 63)
 
 
-def branches(page: str | None) -> list[tuple[str, int, int]]:
-    """(path, presentation, content) of every branch of a page down to its articles, the last two as hashes."""
-    found: list[tuple[str, int, int]] = []
+def _measure(root: Node) -> tuple[int, list[tuple[int, int, int]]]:
+    """Set ``content`` and ``words`` below ``root``; returns what ``branches`` does."""
+    found: list[tuple[int, int, int]] = []
+    texts: list[list[str]] = [[]]
 
-    def measure(node: Node, path: str, inside: bool) -> tuple[int, int]:
+    def measure(node: Node, path: str, inside: bool, text: list[str] | None) -> tuple[int, int]:
         shown, content = [], []
         for child in node.children:
             if isinstance(child, str):
-                content += child.split()
+                words = child.split()
+                content += words
+                if text is not None:
+                    text += words
+                    node.words += len(words)
             elif child.tag != "head":
                 inline = child.tag in INLINE and not child.aside
                 below = path if inline else f"{path}/{child.label}"
-                look, text = measure(child, below, inside or child.tag in ARTICLE)
+                own = None if text is None or child.aside or child.tag == "a" else text if inline else []
+                look, said = measure(child, below, inside or child.tag in ARTICLE, own)
+                node.words += child.words
                 shown.append(child.label)
-                content.append(str(text))
-                if not (inside or inline):
-                    found.append((below, look, text))
+                content.append(str(said))
+                if not inline:
+                    child.content = _digest([below, str(said)])
+                    if own:
+                        texts.append(own)
+                    if not inside:
+                        found.append((_digest([below]), look, child.content))
         return _digest(shown), _digest(content)
 
-    if page:
-        measure(parse(page), "", False)
-    return found
+    _, everything = measure(root, "", False, texts[0])
+    longest = max(map(len, texts))
+    return _digest([" ".join(t) for t in texts if len(t) * MINOR >= longest]) if longest else everything, found
+
+
+def branches(page: str | None) -> tuple[int, list[tuple[int, int, int]]]:
+    """The longer texts of a page, and (path, presentation, content) of every branch down to its articles, all as hashes."""
+    return _measure(parse(page)) if page else (0, [])
 
 
 def _host() -> F.Column:
@@ -189,25 +236,30 @@ def _host() -> F.Column:
 
 
 def templates(pages: DataFrame, min_pages: int = 5, least: float = 0.3) -> DataFrame:
-    """(host, noise): the branches of each host's style tree whose importance is below ``least``."""
+    """(host, noise): the common contents of those branches of each host's style tree whose importance is below ``least``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "html"):
-            rows = [(h, *branch) for h, page in zip(b.column("host").to_pylist(), b.column("html").to_pylist()) for branch in set(branches(page))]
-            types, names = [pa.string(), pa.string(), pa.int64(), pa.int64()], ["host", "path", "presentation", "content"]
+            rows = []
+            for host, page in zip(b.column("host").to_pylist(), b.column("html").to_pylist()):
+                story, found = branches(page)
+                rows += [(host, story, *branch) for branch in set(found)]
+            types, names = [pa.string(), *[pa.int64()] * 4], ["host", "story", "path", "presentation", "content"]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
 
-    seen = pages.select(_host().alias("host"), "html").mapInArrow(each, "host string, path string, presentation long, content long")
-    seen = stored(seen.groupBy("host", "path", "presentation", "content").agg(F.count("*").alias("n")), "branches")
+    seen = pages.select(_host().alias("host"), "html").mapInArrow(each, "host string, story long, path long, presentation long, content long")
+    seen = stored(seen.groupBy("host", "path", "presentation", "content").agg(F.count_distinct("story").alias("n")), "branches")
     importance = None
     for kind in ("presentation", "content"):
-        shown = seen.groupBy("host", "path", kind).agg(F.sum("n").alias("n")).groupBy("host", "path")
+        shown = seen.groupBy("host", "path", kind).agg(F.sum("n").alias("n"))
         # entropy over the branch's appearances: log N - sum(n log n) / N, as a share of the most it can be
-        part = shown.agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
+        part = shown.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
         part = part.select("host", "path", F.col("pages").alias(f"{kind}_pages"), F.when(F.col("pages") > 1, 1 - F.col("s") / (F.col("pages") * F.log("pages"))).otherwise(1.0).alias(kind))
         importance = part if importance is None else importance.join(part, ["host", "path"])
-    noise = importance.where((F.col("content_pages") >= min_pages) & (F.greatest("presentation", "content") < least))
-    return stored(noise.groupBy("host").agg(F.collect_set("path").alias("noise")), "templates")
+    low = importance.where((F.col("content_pages") >= min_pages) & (F.greatest("presentation", "content") < least))
+    # a single content's part in that entropy tells whether it is common
+    noise = shown.join(low.select("host", "path", "content_pages"), ["host", "path"]).where(1 - F.log("n") / F.log("content_pages") < least)
+    return stored(noise.groupBy("host").agg(F.collect_set("content").alias("noise")), "templates")
 
 
 def extract_text(pages: DataFrame, min_pages: int = 5, least: float = 0.3) -> DataFrame:

@@ -239,6 +239,16 @@ def test_cards_marked_as_articles_are_templates(spark):
     assert {r.page_id: r.text for r in found} == {**{i: f"Story {i}" for i in range(8)}, **{20 + i: "One story" for i in range(8)}}
 
 
+@pytest.mark.parametrize("foot", ["Call us", "Page {i}", "Seen by reader{i}x last week"])
+def test_articles_that_many_pages_copy_are_kept(spark, foot):
+    top, copied = "<body><div class=top>Our shop</div>", " ".join(f"word{k}" for k in range(30))
+    stories = [copied if i < 80 else " ".join(f"own{i}x{k}" for k in range(30)) for i in range(100)]
+    pages = [(i, "http://h.example/x", f"{top}<div class=text><p>{s}</p></div><div class=low>{foot.format(i=i)}</div>") for i, s in enumerate(stories)]
+    found = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    low = lambda i: "" if foot == "Call us" else "\n" + foot.format(i=i)
+    assert {r.page_id: r.text for r in found} == {i: s + low(i) for i, s in enumerate(stories)}
+
+
 @pytest.mark.parametrize("tag", ["b", "div", "nav", "ul><li", "article"])
 def test_deeply_nested_pages_keep_their_words(tag):
     inside = "".join(f"<{tag}>w{i} " for i in range(3000))
