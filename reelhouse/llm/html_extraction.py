@@ -14,8 +14,9 @@ Every page takes part in the tree of its host and loses its templates by it. Wha
 page says about itself is checked afterwards: elements made for navigation, forms,
 adverts, notices or comments go, also when they differ on every page, and where a page
 marks its article, all else around it goes. The tree then decides which of several
-marked articles are templates, such as cards that lead to other pages. One always stays,
-and nothing inside it is removed for being common, since articles may be copies.
+marked articles are templates, such as cards that lead to other pages, and which branches
+inside an article are, such as a promotion that every page repeats. One article always
+stays, and if all are common, nothing inside them is removed, since articles may be copies.
 
 Defined results: a null or empty page has an empty text; unclosed and stray tags are
 repaired as browsers do, and elements nested deeper than ``DEEPEST`` count as text of
@@ -177,13 +178,13 @@ def main_text(page: str | None, noise: frozenset[int] = frozenset()) -> str:
     if noise:
         _measure(root)
     blocks: list[list[str]] = [[]]
-    marked = list(_articles(root, noise))
-    for article in [a for a, common in marked if not common] or [a for a, _ in marked]:
+    marked = list(_articles(root, noise)) or [(root, False)]
+    own = [a for a, common in marked if not common]
+    for article in own:
+        _set_aside(article, noise)
+    for article in own or [a for a, _ in marked]:
         _blocks(article, blocks)
         blocks.append([])
-    if not marked:
-        _set_aside(root, noise)
-        _blocks(root, blocks)
     return _text(blocks)
 
 
@@ -196,7 +197,7 @@ def _measure(root: Node) -> tuple[int, list[tuple[int, int, int]]]:
     found: list[tuple[int, int, int]] = []
     texts: list[list[str]] = [[]]
 
-    def measure(node: Node, path: str, inside: bool, text: list[str] | None) -> tuple[int, int]:
+    def measure(node: Node, path: str, text: list[str] | None) -> tuple[int, int]:
         shown, content = [], []
         for child in node.children:
             if isinstance(child, str):
@@ -209,7 +210,7 @@ def _measure(root: Node) -> tuple[int, list[tuple[int, int, int]]]:
                 inline = child.tag in INLINE and not child.aside
                 below = path if inline else f"{path}/{child.label}"
                 own = None if text is None or child.aside or child.tag == "a" else text if inline else []
-                look, said = measure(child, below, inside or child.tag in ARTICLE, own)
+                look, said = measure(child, below, own)
                 node.words += child.words
                 shown.append(child.label)
                 content.append(str(said))
@@ -217,17 +218,16 @@ def _measure(root: Node) -> tuple[int, list[tuple[int, int, int]]]:
                     child.content = _digest([below, str(said)])
                     if own:
                         texts.append(own)
-                    if not inside:
-                        found.append((_digest([below]), look, child.content))
+                    found.append((_digest([below]), look, child.content))
         return _digest(shown), _digest(content)
 
-    _, everything = measure(root, "", False, texts[0])
+    _, everything = measure(root, "", texts[0])
     longest = max(map(len, texts))
     return _digest([" ".join(t) for t in texts if len(t) * MINOR >= longest]) if longest else everything, found
 
 
 def branches(page: str | None) -> tuple[int, list[tuple[int, int, int]]]:
-    """The longer texts of a page, and (path, presentation, content) of every branch down to its articles, all as hashes."""
+    """The longer texts of a page, and (path, presentation, content) of every branch, all as hashes."""
     return _measure(parse(page)) if page else (0, [])
 
 

@@ -249,6 +249,15 @@ def test_articles_that_many_pages_copy_are_kept(spark, foot):
     assert {r.page_id: r.text for r in found} == {i: s + low(i) for i, s in enumerate(stories)}
 
 
+@pytest.mark.parametrize("tag", ["main", "article"])
+def test_repeated_branches_inside_articles_go(spark, tag):
+    more = "<div class=more><p>Try our course today</p></div><ul class=list><li><a href=/a>Cats</a><li><a href=/b>Dogs</a></ul>"
+    stories = ["A tale that others copy" if i < 15 else f"Story {i} told here" for i in range(30)]
+    pages = [(i, "http://h.example/x", f"<body><{tag}><h1>Title of {s}</h1><p>{s}</p>{more}</{tag}>") for i, s in enumerate(stories)]
+    found = html_extraction.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title of {s}\n{s}" for i, s in enumerate(stories)}
+
+
 @pytest.mark.parametrize("tag", ["b", "div", "nav", "ul><li", "article"])
 def test_deeply_nested_pages_keep_their_words(tag):
     inside = "".join(f"<{tag}>w{i} " for i in range(3000))
