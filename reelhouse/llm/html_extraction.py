@@ -46,6 +46,7 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 SILENT = set("script style template noscript iframe object svg math head title select textarea canvas audio video".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
+HEAD = set("base basefont bgsound link meta noscript script style template title".split())
 ARTICLE = {"article", "main"}
 ASIDE = set("nav header footer aside form button dialog menu".split())
 ASIDE_NAMES = re.compile(
@@ -86,7 +87,10 @@ def parse(page: str) -> Node:
                 silent, at = "", m.end()
             continue
         if m.start() > at:
-            open_[-1][1].children.append(page[at : m.start()])
+            between = page[at : m.start()]
+            if open_[-1][0] == "head" and not between.isspace():
+                open_.pop()
+            open_[-1][1].children.append(between)
         at = m.end()
         if not tag:
             continue
@@ -98,6 +102,8 @@ def parse(page: str) -> Node:
                 if open_[i][0] in SCOPES and tag not in SCOPES:
                     break
             continue
+        if open_[-1][0] == "head" and tag not in HEAD:  # its end tag may be left out
+            open_.pop()
         if tag in SILENT and not (tag == "head"):
             silent = "" if m[3].endswith("/") else tag
             continue
@@ -115,6 +121,8 @@ def parse(page: str) -> Node:
             # too deep: the empty node still ends a block, and its text goes to the element around it
             open_.append((tag, node if len(open_) < DEEPEST or node.aside and not around.aside else around))
     if at < len(page) and not silent:
+        if open_[-1][0] == "head":
+            open_.pop()
         open_[-1][1].children.append(page[at:])
     return root
 

@@ -231,6 +231,12 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+@pytest.mark.parametrize("start", ["<body>", "<body><p>", "<p>", "<div>", "", "</head><body>"])
+def test_the_end_of_the_head_may_be_left_out(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title>\n<link rel=icon href=i>{start}One story"
+    assert html_extraction.main_text(page) == html_extraction.main_text(page + "<p>") == "One story"
+
+
 def test_cards_marked_as_articles_are_templates(spark):
     card = "<div><article class=card><p>Read our guide</p></article></div>"
     pages = [(i, "http://h.example/x", f"<body><article><p>Story {i}</p></article>{card}") for i in range(8)]
