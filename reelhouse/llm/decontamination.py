@@ -10,13 +10,15 @@ The benchmark is read in blocks of bounded size, each sent to all tasks once; th
 documents are never shuffled.
 
 Defined results: null and empty texts contain nothing; items shorter than
-``min_chars`` after cleaning are left out, since they occur by chance; repeated
-items are reported under each of their ids; an empty benchmark leaves all
+``min_chars`` after cleaning resemble other texts by chance, so they are found only
+without errors and between word borders; items without letters and digits are left out,
+as they say nothing; repeated items are reported under each of their ids; an empty benchmark leaves all
 documents clean.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,6 +29,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import slices
 
+#: Letters and digits, less those of scripts that put no spaces between words.
+SPACED = re.compile(r"[^\W_\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 MATCH_SCHEMA = "doc_id long, item_id long, start long, end long, distance int"
 
 
@@ -54,19 +58,27 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across the ends of this part of ``text``."""
+    return not any(0 < at < len(text) and SPACED.match(text, at - 1) and SPACED.match(text, at) for at in (start, end))
+
+
 class Benchmark:
     """A block of benchmark items, ready to search for."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.items, self.rate = items, rate
+    def __init__(self, items: list[tuple[int, str]], rate: float, min_chars: int):
+        self.items, self.rate, self.min_chars = items, rate, min_chars
 
     def __reduce__(self):
-        return Benchmark, (self.items, self.rate)
+        return Benchmark, (self.items, self.rate, self.min_chars)
+
+    def errors(self, item: str) -> int:
+        return int(len(item) * self.rate) if len(item) >= self.min_chars else 0
 
     def automaton(self) -> ahocorasick.Automaton:
         places = defaultdict(list)
         for i, (_, item) in enumerate(self.items):
-            pieces = int(len(item) * self.rate) + 1
+            pieces = self.errors(item) + 1
             cuts = [len(item) * j // pieces for j in range(pieces + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 places[item[a:b]].append((i, b))
@@ -83,10 +95,12 @@ class Benchmark:
         for last, places in automaton.iter(text):
             for i, b in places:
                 item_id, item = self.items[i]
-                start, errors = last + 1 - b, int(len(item) * self.rate)
+                start, errors = last + 1 - b, self.errors(item)
                 low, high = max(0, start - errors), start + len(item) + errors
                 if i in found or (i in compared and compared[i][0] <= low and high <= compared[i][1]):
                     continue
+                if len(item) < self.min_chars and not stands_alone(text, start, last + 1):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     distance, end = 0, start + len(item)
                 else:
@@ -104,15 +118,15 @@ def benchmark_blocks(benchmark: DataFrame, rate: float = 0.05, min_chars: int =
     held, size = [], 0
     for item_id, text in rows.toLocalIterator():
         item = clean(text)
-        if len(item) < min_chars:
+        if not any(map(str.isalnum, item)):
             continue
         if held and size + len(item) > block_chars:
-            yield Benchmark(held, rate)
+            yield Benchmark(held, rate, min_chars)
             held, size = [], 0
         held.append((item_id, item))
         size += len(item)
     if held:
-        yield Benchmark(held, rate)
+        yield Benchmark(held, rate, min_chars)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = 0.05, min_chars: int = 40) -> DataFrame:

@@ -167,6 +167,14 @@ def test_benchmark_items_are_found_with_errors(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_at_word_borders(spark):
+    items = spark.createDataFrame([(1, "Who wrote  Emma?"), (2, "art 7"), (3, "?!"), (4, " "), (5, "谁写了红楼梦")], "item_id long, text string")
+    texts = ["Quiz: who wrote emma?Austen", "who wrote Emma", "part 7, art 70, art 7.", "part 7 ?! art 71", "请问谁写了红楼梦呢", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r) for r in decontamination.contaminated(docs, items).collect()} == {(0, 1, 6, 21, 0), (2, 2, 16, 21, 0), (4, 5, 2, 8, 0)}
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()} == {1, 3, 5}
+
+
 def _unigram(model):
     """The same pieces as a unigram model with a few made-up scores, so that many segmentations tie."""
     proto = sentencepiece_model_pb2.ModelProto.FromString(model)
