@@ -3,7 +3,7 @@
 The evidence is combined with Bayes' rule:
 
 - the text, by a naive Bayes model of letter trigrams, fitted on a bounded
-  sample of labelled documents;
+  sample of the labelled documents of each language;
 - the language that the page's markup declares, and the one that its address
   names (a path part or the end of the host name). How far each can be believed
   is counted over all records: how often a declared language goes with which text;
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.batches import row_key, slices, stored
 
 GRAMS = 1 << 16
+LETTER = r"[A-Za-z\x{C0}-\x{10FFFF}]"
 TEMPER = 0.2  # neighbouring trigrams share letters, so they count for less than independent ones
 
 
@@ -63,10 +64,11 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame, sample_rows: int = 5000) -> TextModel:
-    """Fit on about ``sample_rows`` rows of (doc_id, text, lang), drawn by a hash of the id."""
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Fit on about ``sample_rows`` rows of (doc_id, text, lang) for each language, or all it has, drawn by a hash of the row."""
+    labelled = labelled.where("lang IS NOT NULL").where(F.col("text").rlike(LETTER)).select("doc_id", "text", "lang")
+    shares = labelled.groupBy("lang").agg((F.lit(float(sample_rows)) / F.count("*")).alias("share"))
+    drawn = F.pmod(row_key("doc_id", "text"), F.lit(1 << 40)) < F.col("share") * float(1 << 40)
+    sample = labelled.join(F.broadcast(shares), "lang").where(drawn).select("doc_id", "text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 2_000_000):

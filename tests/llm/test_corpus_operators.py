@@ -211,6 +211,13 @@ def test_languages_of_held_out_documents(spark, sf_small):
     assert (found.language == found.lang).mean() > 0.9 and found.accepted.all()
 
 
+def test_rare_languages_are_known_from_few_documents(spark):
+    rows = [(i, f"the river and the house {i}", "en") for i in range(3000)] + [(5000 + i, "der Fluss und das Haus", "de") for i in range(3)] + [(6000, "12", "xx")]
+    model = language_id.fit_text_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=10)
+    assert model.languages == ["de", "en"]
+    assert model.scores(["das Haus und der Fluss"])[0].argmax() == 0
+
+
 def test_language_evidence_decides_short_pages(spark):
     text = {"en": "the river and the town", "de": "der Fluss und die Stadt"}
     train = spark.createDataFrame([(i, text[k], k) for i, k in enumerate(["en", "de"] * 20)], "doc_id long, text string, lang string")
