@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import WORD, slices, stored
+from reelhouse.llm.batches import WORD, row_key, slices, stored
 from reelhouse.llm.components import components
 
 BITS = 64
@@ -104,7 +104,20 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``documents`` less all but the smallest doc_id of each group; rows without an id stay."""
+    """``documents`` less all but the smallest doc_id of each group; rows without an id stay.
+
+    Where several rows share that doc_id, one of those with similar texts stays.
+    """
     groups = near_duplicates(documents, shingle, radius)
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__doc_id")).distinct()
-    return documents.join(gone, F.col("doc_id") == F.col("__doc_id"), "left_anti")
+    left = documents.join(gone, F.col("doc_id") == F.col("__doc_id"), "left_anti")
+    ids = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("__doc_id"))
+    shared = stored(ids.count().where("count > 1").select("__doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return left
+    same = F.col("doc_id") == F.col("__doc_id")
+    rows = left.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # for these few rows, an id of its own for each text
+    rows = rows.withColumn("__id", F.col("doc_id")).withColumn("doc_id", row_key("doc_id", "text"))
+    rows = drop_near_duplicates(rows, shingle, radius).withColumn("doc_id", F.col("__id"))
+    return left.join(shared, same, "left_anti").unionByName(rows.select(*documents.columns))

@@ -116,6 +116,13 @@ def test_near_duplicates_are_all_linked(spark, docs, texts):
     assert simhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_one_row_of_a_repeated_id_stays(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (1, "One two  three"), (2, "one two three"), (3, "else"), (4, "a b"), (4, "c d"), (None, "x"), (None, "x")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert left.schema["doc_id"].dataType.typeName() == "integer"
+    assert sorted((r.doc_id or 0, r.text.lower().split()[0]) for r in left.collect()) == [(0, "x"), (0, "x"), (1, "one"), (3, "else"), (4, "a"), (4, "c")]
+
+
 def test_links_within_the_radius_need_no_shared_neighbours(spark):
     r = random.Random(3)
     prints = [r.getrandbits(64) for _ in range(20)]
