@@ -5,7 +5,7 @@ digests, and shards are contiguous runs of them. The smallest capacity with
 which all groups fit is found by binary search; each candidate is checked by
 filling shards greedily. The driver never holds all group sizes: it sees the
 last group end in each of a fixed number of cells, and looks again, with finer
-cells, only where a cut can still fall, until the capacity is exact.
+cells, where the next cut of the capacity in question can fall, until it is exact.
 
 Defined results: a null text has no bytes (size is the overhead alone) and is
 equal to an empty one; a group larger than an even share gets a shard that is as
@@ -26,6 +26,18 @@ def cells_for(shards: int) -> int:
     return max(4096, 16 * shards * shards)
 
 
+def _outside(gap: tuple[int, int], zones: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What is left of a gap beside the zones (low, high], which are in order."""
+    left, (a, b) = [], gap
+    for low, high in zones[max(0, bisect_left(zones, (a, 0)) - 1) :]:
+        if low >= b:
+            break
+        if high > a:
+            left.append((a, min(b, low + 1)))
+            a = max(a, high)
+    return [g for g in (*left, (a, b)) if g[1] - g[0] > 1]
+
+
 class GroupEnds:
     """What is known of the ends of the ordered groups: some ends, and the gaps that may hide others."""
 
@@ -39,18 +51,18 @@ class GroupEnds:
         merged = self._unknown(zones)
         if not merged:
             return
-        width = -(-sum(high - low for low, high in merged) // self.cells)
-        lows, highs = (f"array({', '.join(f'{x}L' for x in side)})" for side in zip(*merged))
+        # each zone gets as many cells: the earlier a cut, the narrower the zone it lies in
+        widths = [-(-(high - low) * len(merged) // self.cells) for low, high in merged]
+        lows, highs, wide = (f"array({', '.join(f'{x}L' for x in side)})" for side in (*zip(*merged), widths))
         rows = self.ends.select("end", F.expr(f"size(filter({lows}, x -> x < end))").alias("i")).where("i > 0")
-        rows = rows.select("end", "i", F.expr(f"element_at({lows}, i)").alias("low"), F.expr(f"element_at({highs}, i)").alias("high"))
-        cell = F.expr(f"(i - 1) * {self.cells + 1}L + (end - low - 1) div {width}L")
+        rows = rows.select("end", "i", *[F.expr(f"element_at({side}, i)").alias(c) for c, side in (("low", lows), ("high", highs), ("width", wide))])
+        cell = F.expr(f"(i - 1) * {self.cells + 1}L + (end - low - 1) div width")
         rows = rows.where("end <= high").groupBy(cell.alias("cell")).agg(F.max("end").alias("end"))
-        for low, high in merged:
-            self.gaps = [g for a, b in self.gaps for g in ((a, min(b, low + 1)), (max(a, high), b)) if g[1] - g[0] > 1]
+        self.gaps = [g for gap in self.gaps for g in _outside(gap, merged)]
         for at, end in rows.collect():  # a row for each cell
             i, n = divmod(at, self.cells + 1)
             self.order.append(end)
-            self.gaps.append((merged[i][0] + n * width, end))
+            self.gaps.append((merged[i][0] + n * widths[i], end))
         self.order = sorted(set(self.order))
         self.gaps = sorted(g for g in self.gaps if g[1] - g[0] > 1)
 
@@ -83,6 +95,19 @@ class GroupEnds:
             cuts.append(self.below(cuts[-1] + capacity, hopeful))
         return cuts[1:]
 
+    def uncertain(self, capacity: int, shards: int) -> list[tuple[int, int]]:
+        """Where unknown ends decide on the cuts of a capacity. The first such zone is a single gap, so a look always learns something."""
+        zones: list[tuple[int, int]] = []
+        low = high = 0
+        for _ in range(shards):
+            reach = low + capacity
+            low, high = self.below(reach), self.below(high + capacity, True)
+            if low < high:
+                zones.append((low, high) if zones else (max(low, self.gaps[bisect_left(self.gaps, (reach, -1)) - 1][0]), high))
+            if high - low > capacity // 64:
+                break  # a large group may fit or not; all later cuts depend on it
+        return zones
+
     def smallest(self, shards: int, hopeful: bool) -> int:
         """Binary search for the smallest capacity whose greedy filling takes in everything."""
         low, high = max(self.largest, -(-self.total // shards)), self.total
@@ -101,16 +126,10 @@ def minimax_cuts(ends: DataFrame, total: int, shards: int, largest: int = 0) ->
     No shard can be smaller than the ``largest`` group; knowing it ends most searches early.
     """
     seen = GroupEnds(ends, total, cells_for(shards), largest)
-    zones = [(0, total)]
-    for _ in range(64):  # every look narrows the zones
-        seen.look(zones)
-        low, high = seen.smallest(shards, True), seen.smallest(shards, False)
-        if low == high:
-            break
-        near = zip(seen.fill(low, shards), seen.fill(high, shards, True))
-        zones = [(a, b) for a, b in near if b > a]
-    else:
-        raise RuntimeError("the shard capacity did not settle")
+    seen.look([(0, total)])
+    while (low := seen.smallest(shards, True)) < (high := seen.smallest(shards, False)):
+        # the lowest capacity in question may well be the answer; others between the two narrow the search at the same time
+        seen.look([zone for i in range(4) for zone in seen.uncertain(low + (high - low) * i // 4, shards)])
     # of all cuts within that capacity take those nearest to even shares
     least = [total]  # from the right: the first end after which the rest still fits
     for _ in range(shards - 1):

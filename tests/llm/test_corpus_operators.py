@@ -324,3 +324,27 @@ def test_capacity_is_the_smallest_feasible(spark, seed):
         low, high = (low, middle) if fits(middle) else (middle + 1, high)
     capacity, cuts = sharding.minimax_cuts(spark.createDataFrame([(e,) for e in ends], "end long"), ends[-1], 5)
     assert capacity == low and cuts[-1] == ends[-1] and max(np.diff([0, *cuts])) <= low
+
+
+def test_capacity_settles_soon_beside_one_large_group(spark, monkeypatch):
+    looks = []
+    look = sharding.GroupEnds.look
+    monkeypatch.setattr(sharding.GroupEnds, "look", lambda self, zones: looks.append(1) or look(self, zones))
+    r = random.Random(1)
+    sizes = [int(r.lognormvariate(7, 2)) + 8 for _ in range(50_000)]
+    sizes[20_000] = sum(sizes) // 20
+    ends = np.cumsum([0, *sizes])
+
+    def fits(capacity):
+        last = 0
+        for _ in range(24):
+            last = ends[np.searchsorted(ends, last + capacity, "right") - 1]
+        return last == ends[-1]
+
+    low, high = max(sizes), sum(sizes)
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+    frame = spark.createDataFrame([(e,) for e in ends[1:].tolist()], "end long").repartition(8)
+    assert sharding.minimax_cuts(frame, int(ends[-1]), 24, max(sizes))[0] == low
+    assert len(looks) <= 20
