@@ -12,8 +12,9 @@ one page, and a branch that holds nearly all text of its page stays in any case.
 
 Every page takes part in the tree of its host and loses its templates by it. What a
 page says about itself is checked afterwards: elements made for navigation, forms,
-adverts, notices or comments go, also when they differ on every page, and where a page
-marks its article, all else around it goes. The tree then decides which of several
+adverts, notices or comments go, also when they differ on every page, unless they hold the
+page's only marked article or nearly all its text, and where a page marks its article,
+all else around it goes. The tree then decides which of several
 marked articles are templates, such as cards that lead to other pages, and which branches
 inside an article are, such as a promotion that every page repeats. One article always
 stays, and if all are common, nothing inside them is removed, since articles may be copies.
@@ -38,13 +39,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import slices, stored
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S
-)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-#: Elements without content, without text of the page, inside a line of text, and made for something else than the article.
+TAG = re.compile(r"<(?:!--|(/?)([a-zA-Z][^\s/>]*+)|[!?/])")
+#: The rest of a tag. A quote counts after "=" only, and only if it is closed.
+REST = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+>")
+ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*+(?:=\s*+(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+NAMES = {"class", "id", "role"}
+#: Elements without content, with raw text up to their end tag, without text of the page, inside a line of text, and made for something else than the article.
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-SILENT = set("script style template noscript iframe object svg math head title select textarea canvas audio video".split())
+RAW = set("script style title textarea noscript iframe noembed noframes xmp".split())
+HIDDEN = set("template object svg math select canvas audio video".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
 HEAD = set("base basefont bgsound link meta noscript script style template title".split())
 ARTICLE = {"article", "main"}
@@ -54,6 +57,7 @@ ASIDE_NAMES = re.compile(
     r"|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])",
     re.I,
 )
+COMMENTS = re.compile(r"(?:^|[\s_.-])(?:comments?|disqus)(?:$|[\s_-])", re.I)
 #: Which open elements a start tag ends.
 ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 SCOPES = set("html body article main section div table ul ol dl nav aside header footer form blockquote".split())
@@ -67,7 +71,7 @@ class Node:
     __slots__ = ("tag", "label", "aside", "children", "content", "words")
 
     def __init__(self, tag: str, attributes: str = ""):
-        names = " ".join(next(filter(None, m), "") for m in NAMED.findall(attributes)) if "=" in attributes else ""
+        names = " ".join(a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() in NAMES) if "=" in attributes else ""
         self.tag = tag
         self.label = tag + "." + re.sub(r"\d+", "0", names) if names else tag
         self.aside = tag in ASIDE or bool(names and ASIDE_NAMES.search(names))
@@ -76,22 +80,47 @@ class Node:
         self.words = 0  # outside links and asides
 
 
+def _markup(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Every piece of markup as (start, end, "/" of an end tag, tag, attributes), in time linear in the page's length.
+
+    Raw text belongs to the start tag before it.
+    """
+    at, whole, endless = 0, True, set()
+    while m := TAG.search(page, at):
+        close, tag, attributes = m[1] or "", (m[2] or "").lower(), ""
+        if m[0] == "<!--":
+            end = page.find("-->", m.start() + 2)
+            at = len(page) if end < 0 else end + 3
+        else:
+            rest = REST.match(page, m.end()) if tag and whole else None
+            whole = whole and bool(rest or not tag)  # without a ">" outside quotes they no longer count
+            end = rest.end() - 1 if rest else page.find(">", m.end())
+            if end < 0:
+                return
+            attributes, at = page[m.end() : end], end + 1
+            if tag in RAW and not close and not attributes.endswith("/") and tag not in endless:
+                end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(page, at)
+                if end:
+                    at = page.find(">", end.end()) + 1 or len(page)
+                elif tag in ("script", "style"):
+                    at = len(page)
+                else:
+                    endless.add(tag)
+        yield m.start(), at, close, tag, attributes
+
+
 def parse(page: str) -> Node:
     """The element tree of a page, less elements without text of their own."""
     root = Node("page")
-    open_, at, silent = [(root.tag, root)], 0, ""
-    for m in MARKUP.finditer(page):
-        close, tag = m[1], (m[2] or "").lower()
-        if silent:  # up to the end tag everything is raw text
-            if close and tag == silent:
-                silent, at = "", m.end()
-            continue
-        if m.start() > at:
-            between = page[at : m.start()]
+    open_, at = [(root.tag, root)], 0
+    articles: list[list[Node]] = []  # each marked article after the elements around it
+    for start, end, close, tag, attributes in _markup(page):
+        if start > at:
+            between = page[at:start]
             if open_[-1][0] == "head" and not between.isspace():
                 open_.pop()
             open_[-1][1].children.append(between)
-        at = m.end()
+        at = end
         if not tag:
             continue
         if close:
@@ -104,8 +133,7 @@ def parse(page: str) -> Node:
             continue
         if open_[-1][0] == "head" and tag not in HEAD:  # its end tag may be left out
             open_.pop()
-        if tag in SILENT and not (tag == "head"):
-            silent = "" if m[3].endswith("/") else tag
+        if tag in RAW:
             continue
         if ends := ENDS.get(tag) or ({"p"} if tag in PARAGRAPH_ENDS else None):
             for i in range(len(open_) - 1, 0, -1):
@@ -114,19 +142,46 @@ def parse(page: str) -> Node:
                     break
                 if open_[i][0] in SCOPES:
                     break
-        node = Node(tag, m[3])
+        node = Node(tag, attributes)
         around = open_[-1][1]
-        around.children.append(node)
-        if tag not in VOID and not m[3].endswith("/"):
+        if tag not in HIDDEN:
+            around.children.append(node)
+        if tag in ARTICLE:
+            articles.append([*(n for _, n in open_), node])
+        if tag not in VOID and not attributes.endswith("/"):
             # too deep: the empty node still ends a block, and its text goes to the element around it
-            open_.append((tag, node if len(open_) < DEEPEST or node.aside and not around.aside else around))
-    if at < len(page) and not silent:
+            open_.append((tag, node if len(open_) < DEEPEST or tag in HIDDEN or node.aside and not around.aside else around))
+    if at < len(page):
         if open_[-1][0] == "head":
             open_.pop()
         open_[-1][1].children.append(page[at:])
+    _take_back(root, articles)
     return root
 
 
+def _take_back(root: Node, articles: list[list[Node]]) -> None:
+    """Names and tags are hints: what holds a page's only article, or nearly all its text, is no aside."""
+    if any(not any(n.aside for n in way) for way in articles):
+        return
+    _count(root)
+    if articles:
+        way = max(articles, key=lambda way: (not any(COMMENTS.search(n.label) for n in way), way[-1].words))
+    else:
+        way, inner = [], root
+        while inner:
+            way.append(inner)
+            inner = next((c for c in inner.children if isinstance(c, Node) and c.words * MINOR > root.words * (MINOR - 1)), None)
+        way = [n for n in way if not COMMENTS.search(n.label)]
+    for node in way:
+        node.aside = False
+
+
+def _count(node: Node) -> int:
+    """Set ``words`` to the number of words outside links."""
+    node.words = 0 if node.tag == "a" else sum(len(c.split()) if isinstance(c, str) else _count(c) for c in node.children)
+    return node.words
+
+
 def _blocks(node: Node, blocks: list[list[str]]) -> None:
     """Append the text below ``node`` to ``blocks``; an element that is not inline starts and ends a block."""
     for child in node.children:
@@ -206,7 +261,7 @@ def _measure(root: Node) -> tuple[int, list[tuple[int, int, int]]]:
     texts: list[list[str]] = [[]]
 
     def measure(node: Node, path: str, text: list[str] | None) -> tuple[int, int]:
-        shown, content = [], []
+        shown, content, node.words = [], [], 0
         for child in node.children:
             if isinstance(child, str):
                 words = child.split()

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -253,6 +254,49 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<script>for(i=0;i<n;i++){a()}</script><article>TEXT</article>",
+        "<article>TEXT<script>if(a<b){c('</p>')}</SCRIPT ></article><style>p>a{}</style>",
+        '<body class="single right-sidebar"><article>TEXT</article><div class=sidebar>Us</div>',
+        '<div class="content with-sidebar"><article class=share-on>TEXT</article><div class=comments><article class=comment>So many many more words of a reader than in the text</article></div></div>',
+        '<article data-id="banner" title="a > b" alt=\'class="menu"\'>TEXT</article><nav>Menu</nav>',
+        "<form><div class='has-sidebar'>TEXT<p>" + "and more " * 20 + "</div><nav><a href=/>Home</a></nav></form>",
+        "<article>TEXT<svg><title>Logo</title><text>Logo</text></svg><select><option>One</select></article>",
+    ],
+)
+def test_texts_survive_scripts_and_misleading_names(page):
+    found = html_extraction.main_text(page.replace("TEXT", "<p>Before</p><p>After</p>"))
+    assert found == "Before\nAfter" + ("\n" + "and more " * 20).rstrip() * ("and more" in page)
+
+
+@pytest.mark.parametrize("piece", ['<a href="x ', "<a href='x\">", '<a b="c"<', '="', "<", "</", "<title>", "<script>", "<!--", "<a ="])
+def test_broken_markup_takes_linear_time(piece):
+    began = time.process_time()
+    html_extraction.main_text("<article>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 5
+
+
+def test_pages_give_back_the_articles_they_were_made_from(spark):
+    """Articles made up for the test, in sites that each have their own template."""
+    r = random.Random(9)
+    word = lambda: r.choice(["sun", "Rain &", "<", "wind\u00a0north", "10 > 9", "über", "sea"]) + str(r.randrange(99))
+    escape = lambda t: t.replace("&", "&amp;").replace("<", "&lt;") if r.random() < 0.5 else t.replace("&", "&#38;").replace("<", "&#x3c;").replace(">", "&gt;")
+    want, pages = {}, []
+    for site in range(3):
+        tag = ["article", "main", "div class=story"][site]
+        for i in range(12):
+            blocks = [" ".join(word() for _ in range(r.randrange(3, 40))) for _ in range(r.randrange(1, 5))]
+            inside = "".join(f"<{t}>{escape(b).replace(' ', r.choice([' ', chr(10), ' <b></b> ']))}</{t}>" for b in blocks for t in [r.choice(["p", "h2", "li", "blockquote"])])
+            page = f"<html><head><title>T{i}</title></head><body><header>Site {site}</header><nav><a href=/>Home</a></nav><{tag}>{inside}</{tag.split()[0]}><div class=comments>Nice {i}</div><footer>(c) {i}</footer>"
+            pages.append((100 * site + i, f"http://s{site}.example/{i}", page))
+            want[100 * site + i] = "\n".join(" ".join(b.split()) for b in blocks)
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").selectExpr("*", "1 AS host", "2 AS noise", "3 AS text")
+    assert {row.page_id: row.text for row in html_extraction.extract_text(frame).collect()} == want
+    assert html_extraction.extract_text(frame.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("start", ["<body>", "<body><p>", "<p>", "<div>", "", "</head><body>"])
 def test_the_end_of_the_head_may_be_left_out(start):
     page = f"<html><head><meta charset=utf-8><title>T</title>\n<link rel=icon href=i>{start}One story"
