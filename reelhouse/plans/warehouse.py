@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from typing import Iterable, Sequence
 
@@ -24,7 +25,7 @@ from reelhouse.plans import views
 from reelhouse.plans.audit import table_row_counts
 from reelhouse.session import checkpoint_root
 from reelhouse.sources import store
-from reelhouse.sources.tables import TABLE_NAMES, TABLES, FrameTables, Tables, table_path
+from reelhouse.sources.tables import COLUMN_DEFAULTS, TABLE_NAMES, TABLES, FrameTables, Tables, table_path
 from reelhouse.sources.warehouse import LoadedTables
 
 # ---------------------------------------------------------------------------
@@ -39,6 +40,10 @@ def export_schema(spark: SparkSession, root: str, name: str) -> T.StructType:
                          for f in found.fields if f.name in declared.names])
 
 
+# The time of an insert, in whole seconds like every other time in the warehouse.
+NOW = "CAST(date_trunc('SECOND', current_timestamp()) AS TIMESTAMP_NTZ)"
+
+
 def create_tables(spark: SparkSession, db: str, location: str, names: Iterable[str] = TABLE_NAMES,
                   root: str | None = None) -> DataFrame:
     """Create the database and its typed tables if missing; list every column.
@@ -50,19 +55,11 @@ def create_tables(spark: SparkSession, db: str, location: str, names: Iterable[s
     Existing tables (and their rows) are left untouched.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")
-    defaults = {
-        ("film", "rental_duration"): "3",
-        ("film", "rental_rate"): "4.99",
-        ("film", "replacement_cost"): "19.99",
-        ("film", "rating"): "'G'",
-        ("staff", "active"): "1",
-        ("renter", "active"): "1",
-    }
     rows = []
     for name in names:
         cols = []
         for f in (export_schema(spark, root, name) if root else TABLES[name].loaded_schema).fields:
-            d = "localtimestamp()" if f.name == "last_update" else defaults.get((name, f.name))
+            d = NOW if f.name == "last_update" else COLUMN_DEFAULTS.get((name, f.name))
             cols.append(f"`{f.name}` {f.dataType.simpleString()}" + (f" DEFAULT {d}" if d else ""))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {db}.{name} ({', '.join(cols)}) USING parquet "
@@ -90,7 +87,7 @@ def insert_rows(df: DataFrame, table: str) -> None:
     if list(df.columns) == target:
         df.write.insertInto(table)
         return
-    view = f"_insert_{abs(hash((table, tuple(df.columns)))):x}"
+    view = f"_insert_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c in df.columns)
     spark.sql(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {view}")
@@ -209,13 +206,15 @@ class WarehouseTables(LoadedTables):
     """Reports over a loaded warehouse folder instead of raw exports."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        super().__init__(spark, warehouse, raw=_StoredTables(spark, warehouse))
+        super().__init__(spark, warehouse, raw=StoredTables(spark, warehouse))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw[name]
 
 
-class _StoredTables(Tables):
+class StoredTables(Tables):
+    """The tables of a loaded warehouse folder, as stored."""
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = store.read_table(self.spark, f"{self.root.rstrip('/')}/{name}")

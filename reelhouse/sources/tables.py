@@ -200,6 +200,23 @@ TABLES: dict[str, TableSpec] = {
     ]
 }
 
+# What a column holds when an insert leaves it out, as SQL; last_update takes the time of the insert.
+COLUMN_DEFAULTS = {
+    ("film", "rental_duration"): "3",
+    ("film", "rental_rate"): "4.99",
+    ("film", "replacement_cost"): "19.99",
+    ("film", "rating"): "'G'",
+    ("staff", "active"): "1",
+    ("renter", "active"): "1",
+}
+
+# Columns that tell who a person is or where they live.
+PERSONAL = {
+    "staff": ("first_name", "last_name", "email", "username", "password"),
+    "renter": ("first_name", "last_name", "email"),
+    "address": ("address", "address2", "postal_code", "phone"),
+}
+
 TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
 
