@@ -18,9 +18,11 @@ from reelhouse.plans import (
     graphs,
     models,
     popularity,
+    privacy,
     rentals,
     renters,
     revenue,
+    transfer,
     views,
     warehouse,
 )
@@ -229,6 +231,11 @@ def copies_in_stock(spark: SparkSession, root: str,
     return rentals.copies_in_stock(LoadedTables(spark, root), as_of)
 
 
+def sold_out_time(spark: SparkSession, root: str, start: str = "2025-01-01 00:00:00", end: str = "2026-01-01 00:00:00") -> DataFrame:
+    """How often and how long each store had no copy of a film left on the shelf."""
+    return rentals.sold_out_time(LoadedTables(spark, root), start, end)
+
+
 def daily_copies_out(spark: SparkSession, root: str) -> DataFrame:
     """Copies out at the end of each day per store."""
     return rentals.daily_copies_out(LoadedTables(spark, root))
@@ -459,6 +466,21 @@ def enforce_relationships(spark: SparkSession, root: str, out: str | None = None
     return derived.enforce_relationships(Tables(spark, root), out or work_dir(spark, "consistent"))
 
 
+def erase_lapsed_renters(spark: SparkSession, root: str, out: str | None = None, as_of: str = "2026-01-01 00:00:00", keep_days: int = 365) -> DataFrame:
+    """Renter and address tables without the personal data of renters who left long ago."""
+    return privacy.erase_lapsed_renters(LoadedTables(spark, root), out or work_dir(spark, "erased"), as_of, keep_days)
+
+
+def renumber_ids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The warehouse with short ids, and which new id each old one became."""
+    return transfer.renumber_ids(LoadedTables(spark, root), out or work_dir(spark, "renumbered"))
+
+
+def split_by_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A self-contained database for every store; rows per store and table."""
+    return transfer.split_by_store(LoadedTables(spark, root), out or work_dir(spark, "stores"))
+
+
 # --- models ----------------------------------------------------------------
 
 

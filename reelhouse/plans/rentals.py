@@ -266,3 +266,45 @@ HOURLY_RENTALS_SQL = """
 SELECT date_trunc('hour', rental_date) AS window_start, count(DISTINCT rental_id) AS rentals
 FROM rental GROUP BY 1
 """
+
+
+def sold_out_time(t: LoadedTables, start: str | dt.datetime = "2025-01-01 00:00:00", end: str | dt.datetime = "2026-01-01 00:00:00") -> DataFrame:
+    """How often, and for how many seconds of a period, all copies that a store holds of a film were out.
+
+    Overlapping loans of a copy count once, films never sold out stay with zeros, and times
+    that touch are one. Loans without a return last to the end of the period.
+    """
+    first, last = ntz_literal(start), ntz_literal(end)
+    held = t["inventory"].groupBy("film_id", "store_id").agg(F.count(F.lit(1)).alias("copies"))
+    loans = t["rental"].filter((F.col("rental_date") < last) & (F.col("return_date").isNull() | (F.col("return_date") > F.greatest("rental_date", first))))
+    loans = loans.select("inventory_id", F.greatest("rental_date", first).alias("s"), F.least(F.coalesce("return_date", last), last).alias("e"))
+    # a copy's loans that overlap or touch are one run: it ends where no earlier loan reaches the next start
+    of_copy = Window.partitionBy("inventory_id").orderBy("s", "e")
+    reached = F.max("e").over(of_copy.rowsBetween(Window.unboundedPreceding, -1))
+    runs = loans.withColumn("new", F.coalesce((F.col("s") > reached).cast("int"), F.lit(1)))
+    runs = runs.withColumn("run", F.sum("new").over(of_copy.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("inventory_id", "run").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    runs = runs.join(t["inventory"].select("inventory_id", "film_id", "store_id"), "inventory_id")
+    moves = runs.select("film_id", "store_id", F.inline(F.array(F.struct(F.col("s").alias("at"), F.lit(1).alias("d")), F.struct(F.col("e").alias("at"), F.lit(-1).alias("d")))))
+    moves = moves.groupBy("film_id", "store_id", "at").agg(F.sum("d").alias("d")).filter("d != 0")
+    of_film = Window.partitionBy("film_id", "store_id").orderBy("at")
+    out = moves.select("film_id", "store_id", F.sum("d").over(of_film).alias("out"), seconds_between("at", F.lead("at").over(of_film)).alias("seconds"))
+    gone = out.join(held, ["film_id", "store_id"]).filter("out = copies").groupBy("film_id", "store_id").agg(F.count(F.lit(1)).alias("n"), F.sum("seconds").alias("seconds"))
+    return held.join(gone, ["film_id", "store_id"], "left").select(
+        "film_id", "store_id", "copies", F.coalesce("n", F.lit(0)).alias("times_sold_out"), F.coalesce("seconds", F.lit(0)).cast("bigint").alias("seconds_sold_out")
+    )
+
+
+SOLD_OUT_TIME_SQL = """
+WITH c AS (SELECT film_id, store_id, count(*) AS copies FROM inventory GROUP BY ALL),
+     l AS (SELECT DISTINCT inventory_id, film_id, store_id, greatest(rental_date, TIMESTAMP '2025-01-01') AS s,
+                  least(coalesce(return_date, TIMESTAMP '2026-01-01'), TIMESTAMP '2026-01-01') AS e
+           FROM rental JOIN inventory USING (inventory_id) WHERE return_date IS NULL OR return_date > rental_date),
+     b AS (SELECT film_id, store_id, s AS tick FROM l WHERE s < e UNION SELECT film_id, store_id, e FROM l WHERE s < e),
+     p AS (SELECT film_id, store_id, tick, lead(tick) OVER (PARTITION BY film_id, store_id ORDER BY tick) AS later FROM b),
+     o AS (SELECT p.*, count(DISTINCT inventory_id) AS n FROM p JOIN l USING (film_id, store_id) WHERE s <= tick AND e > tick GROUP BY ALL),
+     g AS (SELECT o.*, lag(later) OVER (PARTITION BY film_id, store_id ORDER BY tick) AS earlier FROM o JOIN c USING (film_id, store_id) WHERE n = copies)
+SELECT film_id, store_id, copies, count(tick) FILTER (earlier IS NULL OR earlier < tick) AS times_sold_out,
+       coalesce(sum(date_diff('second', tick, later)), 0)::BIGINT AS seconds_sold_out
+FROM c LEFT JOIN g USING (film_id, store_id) GROUP BY ALL
+"""
