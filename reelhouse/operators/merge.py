@@ -1,62 +1,21 @@
-"""Merging changed rows into a stored table without rewriting all of it.
-
-The table is cut into ranges of its integer key, each in a folder of its own. A
-merge reads and rewrites only the ranges that hold changed keys; the commit
-record points to the new folders for these and to the old ones for all others.
-"""
+"""Merging changed rows into a stored table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from reelhouse.operators.dedupe import latest_per_key
-from reelhouse.session import checkpoint_root
 from reelhouse.sources import store
 
-# Key values per range. Keys are numbered as rows are added, so this is close to the rows per file.
-RANGE_WIDTH = 2_000_000
-
-
-def _range_of(key: str, width: int) -> Column:
-    return F.coalesce(F.floor(F.col(key) / F.lit(width)).cast("long"), F.lit(0)).alias(store.RANGE)
-
 
-def merge_changes(changes: DataFrame, path: str, key: str, version_col: str, meta: dict | None = None,
-                  mark: str | None = None, width: int = RANGE_WIDTH) -> store.Commit:
-    """Insert rows with new keys and replace stored rows by later versions; creates the table if missing.
+def merge_latest(changes: DataFrame, path: str, key: str, version_col: str) -> DataFrame:
+    """Keep the latest version of each key among the rows stored at ``path`` and the changes; creates the table if missing.
 
-    ``meta`` is added to the state kept with the table. With ``mark``, the
-    latest ``version_col`` merged so far is kept there under that name. Fails
-    with ``store.CommitConflict`` if another job has changed the table since
-    this merge read it; the merge can then be run again.
+    Applying the same changes again gives the same table.
     """
     spark = changes.sparkSession
-    checkpoint_root(spark)
-    base = store.current(spark, path)
-    state = dict(base.meta) if base else {}
-    width = state.get("width", width)
-    if base is not None:
-        changes = changes.select(*base.schema.names)
-    changes = latest_per_key(changes, [key], version_col).checkpoint()
-    # a row per range that the changes touch
-    touched = changes.groupBy(_range_of(key, width)).agg(F.max(version_col).alias("latest")).collect()
-    merged, rows = changes, 0
-    ranges = dict(base.ranges or {}) if base else {}
-    if base is not None:
-        # a table written in one piece is cut into ranges by its first merge
-        old = store.read_commit(spark, base, None if base.ranges is None else [r[0] for r in touched])
-        merged, rows = latest_per_key(old.unionByName(changes), [key], version_col), base.rows - old.count()
-    names = merged.columns
-    laid_out = merged.select(*names, _range_of(key, width)).repartition(store.RANGE).sortWithinPartitions(store.RANGE, key)
-    version, written = store.write_data(laid_out, path, partition_by=[store.RANGE])
-    if base is not None and base.ranges is None:
-        new = [r[0] for r in merged.select(_range_of(key, width)).distinct().collect()]
-    else:
-        new = [r[0] for r in touched]
-    ranges |= {str(r): version for r in new}
-    latest = [r["latest"].strftime("%Y-%m-%d %H:%M:%S.%f") for r in touched if r["latest"] is not None]
-    if mark and latest:
-        state[mark] = max([*latest, *filter(None, [state.get(mark)])])
-    state |= {**(meta or {}), "width": width, "ranges": ranges}
-    return store.commit(spark, path, version, merged.schema, state, rows + written, after=base.number if base else 0)
+    if store.current(spark, path):
+        old = store.read_table(spark, path)
+        changes = old.unionByName(changes.select(*old.columns))
+    store.write_table(latest_per_key(changes, [key], version_col), path)
+    return store.read_table(spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from reelhouse.functions.time import month_start, ntz_literal, now_seconds
 from reelhouse.operators.cleaning import FILM_DEFAULTS, apply_defaults, clean_film_rows
-from reelhouse.operators.merge import RANGE_WIDTH, merge_changes
+from reelhouse.operators.merge import merge_latest
 from reelhouse.plans import views
 from reelhouse.plans.audit import table_row_counts
 from reelhouse.session import checkpoint_root
@@ -190,13 +190,11 @@ def load_warehouse(spark: SparkSession, root: str, warehouse: str,
     def one(name: str) -> tuple[str, int, int]:
         source = table_path(root, name)
         target = f"{warehouse.rstrip('/')}/{name}"
-        done = store.current(spark, target) if resume else None
-        files = store.source_state(spark, source)
-        if done is not None and files and done.meta == {"source": source, "files": files}:
-            return name, read[name], done.rows
+        done, note = store.current(spark, target), store.source_note(spark, source)
+        if resume and done and done.note == note:
+            return name, read[name], store.read_table(spark, target).count()
         df = clustered_distinct(load_table(raw[name], name, distinct=False), TABLES[name].key, read[name])
-        c = store.write_table(df, target, meta={"source": source, "files": files})
-        return name, read[name], c.rows
+        return name, read[name], store.write_table(df, target, note)
 
     report = run_concurrently(one, names, workers)
     return spark.createDataFrame(report, "table_name string, rows_read bigint, rows_loaded bigint")
@@ -371,40 +369,20 @@ def insert_film_batch(batch: DataFrame, target: str, at: str | dt.datetime | Non
     return batch.sparkSession.read.schema(schema).parquet(target)
 
 
-def refresh_table(export: DataFrame, path: str, key: str, version_col: str, width: int = RANGE_WIDTH) -> DataFrame:
-    """Refresh a stored table from a newer export, incrementally.
+def refresh_table(export: DataFrame, path: str, key: str, version_col: str) -> DataFrame:
+    """Refresh a stored table from a newer export, taking only rows changed since the latest one stored.
 
-    Reads the table's high-water mark from its commit, takes export rows with
-    ``version_col`` at or after it, and merges them: the newest version per key
-    stays. Only key ranges with such rows are rewritten. The advanced mark is
-    committed together with the data, so a stopped refresh is repeated safely.
+    The newest version per key stays. The latest change is read from the table itself, so a
+    stopped refresh is repeated safely.
     """
-    spark = export.sparkSession
-    c = store.current(spark, path)
-    if c is None:
-        raise FileNotFoundError(f"no committed table at {path}")
-    mark = c.meta.get("mark")
-    changed = export if mark is None else export.filter(F.col(version_col) >= ntz_literal(mark))
-    merge_changes(changed, path, key, version_col, mark="mark", width=width)
-    return store.read_table(spark, path)
-
-
-def merge_by_key(batch: DataFrame, path: str, key: str, version_col: str, batch_id: str,
-                 width: int = RANGE_WIDTH) -> DataFrame:
-    """Upsert a batch into a stored table: new keys inserted, newer versions replace.
-
-    The batch id is recorded with the commit; a batch already applied is
-    skipped, and re-applying one would change nothing anyway since the
-    newest version per key wins.
-    """
-    spark = batch.sparkSession
-    c = store.current(spark, path)
-    if c is None:
-        raise FileNotFoundError(f"no committed table at {path}")
-    applied = list(c.meta.get("batches", []))
-    if batch_id not in applied:
-        merge_changes(batch, path, key, version_col, meta={"batches": [*applied, batch_id]}, width=width)
-    return store.read_table(spark, path)
+    mark = store.read_table(export.sparkSession, path).agg(F.max(version_col)).first()[0]
+    changed = export if mark is None else export.filter(F.col(version_col) >= F.lit(mark))
+    return merge_latest(changed, path, key, version_col)
+
+
+def merge_by_key(batch: DataFrame, path: str, key: str, version_col: str) -> DataFrame:
+    """Upsert a batch into a stored table: new keys are inserted, newer versions replace; a repeated batch changes nothing."""
+    return merge_latest(batch, path, key, version_col)
 
 
 # ---------------------------------------------------------------------------

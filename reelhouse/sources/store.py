@@ -1,191 +1,62 @@
-"""Atomically replaceable Parquet tables: versioned data folders plus a commit log.
-
-A table folder holds one ``data-<version>`` folder per write and a
-``_commits`` folder of one-row JSON records. A write first completes its
-data folder, then appends its commit record; readers take the newest
-committed version. A run that stops before its commit leaves only an
-unreferenced data folder, so readers never see a partial table, and the
-run can simply be repeated. Commit records are numbered, and a number can be
-taken only once, so a job can refuse to publish what it built on an outdated
-version. They also carry small job state (a high-water mark, the batches
-already applied) that must move together with the data.
-
-Old versions stay until they are expired by whoever runs the warehouse; a
-data folder that the newest record does not name is safe to remove once no
-reader uses it.
+"""Tables as plain Parquet that a rerun can replace while others read them.
+
+Every write goes to a new folder below the table's own. Spark marks a folder as
+complete when its job has ended, and the newest complete folder is the table, so a
+stopped write is never seen and can simply be repeated. A short note in the folder's name
+tells what the table was made from. Older folders are left for the warehouse's owner to expire.
+Jobs that write to the same table at the same time belong in a table format of the cluster.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
 import time
-import uuid
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("schema", T.StringType()),
-        T.StructField("meta", T.StringType()),
-        T.StructField("number", T.LongType()),
-    ]
-)
 
-# Partition column of tables stored in key ranges.
-RANGE = "_range"
+@dataclass(frozen=True)
+class Version:
+    """A complete folder of a table, and the note it was written with."""
+
+    path: str
+    note: str
 
 
-class CommitConflict(RuntimeError):
-    """The table has changed since the job read it."""
+def _files(spark: SparkSession, pattern: str) -> list:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
 
 
-@dataclass(frozen=True)
-class Commit:
-    version: str
-    path: str
-    rows: int
-    schema: T.StructType
-    meta: dict
-    number: int = 0
-
-    @property
-    def ranges(self) -> dict[str, str] | None:
-        """The version that holds each key range, or None for a table stored in one piece."""
-        return self.meta.get("ranges")
-
-
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def data_folder(path: str, version: str) -> str:
-    return f"{path.rstrip('/')}/data-{version}"
-
-
-def write_data(df: DataFrame, path: str, version: str | None = None,
-               partition_by: list[str] | None = None) -> tuple[str, int]:
-    """Write a new, not yet committed data folder; returns its version and row count.
-
-    The row count is observed while the rows are written, not re-read.
-    """
-    version = version or _new_version()
-    obs = Observation(f"rows-{version}")
-    w = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(data_folder(path, version))
-    return version, int(obs.get["rows"])
-
-
-def commit(spark: SparkSession, path: str, version: str, schema: T.StructType,
-           meta: dict | None = None, rows: int | None = None, after: int | None = None) -> Commit:
-    """Publish a written data folder as the table's current version.
-
-    With ``after``, it is published only if commit number ``after`` (0: none) is
-    still the newest one; otherwise ``CommitConflict`` is raised.
-    """
-    folder = data_folder(path, version)
-    if rows is None:
-        rows = spark.read.schema(schema).parquet(folder).count()
-    while True:
-        base = after
-        if base is None:
-            last = current(spark, path)
-            base = last.number if last else 0
-        record = {"version": version, "path": folder, "rows": rows, "schema": schema.json(),
-                  "meta": json.dumps(meta or {}, sort_keys=True), "number": base + 1}
-        if _create(spark, f"{path.rstrip('/')}/_commits/{base + 1:012d}.json", json.dumps(record)):
-            return Commit(version, folder, rows, schema, meta or {}, base + 1)
-        if after is not None:
-            raise CommitConflict(f"{path} has changed since commit {after}")
-
-
-def _create(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small file unless it exists; of several writers one succeeds."""
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    try:
-        out = fs.create(hpath, False)
-    except Py4JJavaError:
-        if fs.exists(hpath):
-            return False
-        raise
-    out.write(bytearray(text.encode()))
-    out.close()
-    return True
-
-
-def write_table(df: DataFrame, path: str, meta: dict | None = None,
-                partition_by: list[str] | None = None) -> Commit:
-    """Write ``df`` as the new current version of the table at ``path``."""
-    version, rows = write_data(df, path, partition_by=partition_by)
-    return commit(df.sparkSession, path, version, df.schema, meta, rows)
-
-
-def _exists(spark: SparkSession, path: str) -> bool | None:
-    """Whether ``path`` exists, asked of the Hadoop file system that serves it.
-
-    Returns None where the JVM is not reachable from Python (Spark Connect);
-    callers then fall back to attempting the read.
-    """
-    jvm = getattr(spark, "_jvm", None)
-    jsc = getattr(spark, "_jsc", None)
-    if jvm is None or jsc is None:
-        return None
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(jsc.hadoopConfiguration()).exists(hpath))
-
-
-def source_state(spark: SparkSession, path: str) -> str | None:
-    """Names, sizes and times of a Parquet source's files, which change when it is exported again.
-
-    None where the file system cannot be asked; such a source counts as changed.
-    """
-    if not _exists(spark, path):
-        return None
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
-    return json.dumps(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
-
-
-def current(spark: SparkSession, path: str) -> Commit | None:
-    """The newest committed version, or None when the table has no commit."""
-    log_path = f"{path.rstrip('/')}/_commits"
-    if _exists(spark, log_path) is False:
-        return None
-    try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(log_path)
-        row = log.orderBy(F.desc("number")).limit(1).collect()
-    except AnalysisException:
-        return None
-    if not row:
-        return None
-    r = row[0]
-    return Commit(r["version"], r["path"], r["rows"], T.StructType.fromJson(json.loads(r["schema"])),
-                  json.loads(r["meta"] or "{}"), r["number"])
-
-
-def read_commit(spark: SparkSession, c: Commit, ranges: list[int] | None = None) -> DataFrame:
-    """The rows of a committed version, or only those of some key ranges."""
-    folders = [c.path]
-    if c.ranges is not None:
-        root = c.path.rsplit("/", 1)[0]
-        wanted = c.ranges if ranges is None else {str(r) for r in ranges} & c.ranges.keys()
-        folders = [f"{data_folder(root, c.ranges[r])}/{RANGE}={r}" for r in sorted(wanted)]
-    return spark.read.schema(c.schema).parquet(*folders) if folders else spark.createDataFrame([], c.schema)
+def source_note(spark: SparkSession, path: str) -> str:
+    """A digest of a Parquet source's place and of its files' names, sizes and times: another export has another one."""
+    files = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for pattern in (path, f"{path}/*") for f in _files(spark, pattern))
+    return hashlib.sha256(repr((path, files)).encode()).hexdigest()[:16]
+
+
+def new_folder(path: str, note: str = "") -> str:
+    return f"{path.rstrip('/')}/v{time.time_ns():020d}-{note}"
+
+
+def write_table(df: DataFrame, path: str, note: str = "") -> int:
+    """Write ``df`` as the new content of the table at ``path``; returns the number of rows, counted on the way."""
+    rows = Observation()
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(new_folder(path, note))
+    return int(rows.get["n"])
+
+
+def current(spark: SparkSession, path: str) -> Version | None:
+    """The newest complete folder of a table, or None if there is none."""
+    done = [f.getPath().getParent() for f in _files(spark, f"{path.rstrip('/')}/v*/_SUCCESS")]
+    newest = max(done, key=lambda p: p.getName(), default=None)
+    return newest and Version(newest.toString(), newest.getName().split("-", 1)[1])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table; fails when nothing was committed."""
-    c = current(spark, path)
-    if c is None:
-        raise FileNotFoundError(f"no committed table at {path}")
-    return read_commit(spark, c)
+    """The table at ``path``; fails when no write has been completed."""
+    version = current(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(version.path)

@@ -3,23 +3,22 @@
 All jobs read with the table's declared schema, keep progress and state in
 a checkpoint folder and stop when the files present are processed
 (``availableNow``), so they can run on a schedule and resume where they
-left off. Outputs are written exactly once: by the file sink's own commit
-log, or by ``foreachBatch`` writes that record the stream and batch id with
-the data and skip a batch that was already applied when it is replayed. A new
-checkpoint is a new stream: its batches are numbered from 0 again and none of
-them is skipped.
+left off. Every row counts once: by the file sink's own commit log, or by
+``foreachBatch`` writes that give the same result when a batch is replayed. A new
+checkpoint is a new stream: its batches are numbered from 0 again.
 """
 
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.time import month_start, plus_days
 from reelhouse.operators.dedupe import drop_copies, latest_per_key
-from reelhouse.operators.merge import RANGE_WIDTH, merge_changes
+from reelhouse.operators.merge import merge_latest
 from reelhouse.session import work_dir
 from reelhouse.sources import store
 from reelhouse.sources.tables import TABLES, table_path
@@ -45,10 +44,6 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def _already_applied(c: store.Commit | None, stream: str, batch_id: int) -> bool:
-    return c is not None and c.meta.get("stream") == stream and c.meta["batch"] >= batch_id
-
-
 # ---------------------------------------------------------------------------
 
 
@@ -71,7 +66,7 @@ def stream_revenue_by_store(spark: SparkSession, source: str, root: str, checkpo
     Payments are de-duplicated in state, joined to the store of each rental,
     and summed per store; that lookup is written once per run, not worked out
     again for every micro-batch. Each micro-batch publishes the complete totals
-    as a new version of ``out`` unless that batch was already published.
+    as the new content of ``out``.
     """
     rental = drop_copies(
         spark.read.schema(TABLES["rental"].raw_schema).parquet(table_path(root, "rental")), ["rental_id"]
@@ -91,33 +86,21 @@ def stream_revenue_by_store(spark: SparkSession, source: str, root: str, checkpo
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments")
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        stream = _stream_id(s, checkpoint)
-        if not _already_applied(store.current(s, out), stream, batch_id):
-            store.write_table(batch, out, meta={"stream": stream, "batch": batch_id})
-
-    _run(totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint))
+    _run(totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: store.write_table(batch, out) and None).option("checkpointLocation", checkpoint))
     result = store.read_table(spark, out)
     return result.select("store_id", F.col("revenue").cast("decimal(15,2)"), F.col("payments").cast("bigint"))
 
 
 def stream_rental_upsert(spark: SparkSession, source: str, checkpoint: str, target: str,
-                         files_per_trigger: int | None = None, width: int = RANGE_WIDTH) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Maintain a current rental table: per rental_id, the version with the latest last_update.
 
-    Each micro-batch is merged into the ranges of rental_id that it touches
-    (newest wins) and committed with its batch id; a replayed batch is skipped,
-    and would change nothing anyway.
+    Each micro-batch is merged into the table (newest wins), so a replayed batch changes nothing.
     """
     cols = [c for c, _ in TABLES["rental"].columns]
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        stream = _stream_id(s, checkpoint)
-        if not _already_applied(store.current(s, target), stream, batch_id):
-            meta = {"stream": stream, "batch": batch_id}
-            merge_changes(batch.select(*cols), target, "rental_id", "last_update", meta=meta, width=width)
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_latest(batch.select(*cols), target, "rental_id", "last_update")
 
     _run(
         stream_source(spark, source, "rental", files_per_trigger)
@@ -131,6 +114,8 @@ def stream_rental_upsert(spark: SparkSession, source: str, checkpoint: str, targ
 # Hourly rentals with a lateness allowance
 
 ARRIVED = "rental_id bigint, window_start timestamp_ntz, late string, month date, stream string, batch bigint"
+# How far the stream has come: its last batch, the latest rental_date seen, and the batch up to which late rows are merged.
+PROGRESS = "stream string, batch bigint, latest string, merged_stream string, merged_batch bigint"
 COUNTS = "window_start timestamp_ntz, rentals bigint, revision bigint"
 
 
@@ -151,11 +136,11 @@ def stream_hourly_rentals(spark: SparkSession, source: str, checkpoint: str, out
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        c = store.current(s, progress)
+        last = _progress(s, progress)
         stream = _stream_id(s, checkpoint)
-        if _already_applied(c, stream, batch_id):
-            return
-        before = c.meta["latest"] if c else None
+        if last["stream"] == stream and last["batch"] >= batch_id:
+            return  # replayed
+        before = last["latest"]
         late = F.lit(False) if before is None else F.col("rental_date") < _watermark(before, lateness_days)
         rows = batch.select("rental_id", "rental_date").filter("rental_date IS NOT NULL").dropDuplicates(["rental_id"])
         seen = Observation(f"latest-{stream}-{batch_id}")
@@ -180,9 +165,8 @@ def stream_hourly_rentals(spark: SparkSession, source: str, checkpoint: str, out
                 closed = closed & (end > _watermark(before, lateness_days)) & (
                     F.col("month") >= month_start(_watermark(before, lateness_days) - F.expr("INTERVAL 1 HOUR"))
                 )
-            _publish(s.read.schema(ARRIVED).parquet(arrived).filter(closed), base, c.number if c else 0)
-        meta = {**(c.meta if c else {}), "stream": stream, "batch": batch_id, "latest": latest}
-        store.write_table(s.createDataFrame([(batch_id,)], "batch bigint"), progress, meta=meta)
+            _publish(s.read.schema(ARRIVED).parquet(arrived).filter(closed), base)
+        _save_progress(s, progress, last | {"stream": stream, "batch": batch_id, "latest": latest})
 
     _run(
         stream_source(spark, source, "rental", files_per_trigger)
@@ -192,37 +176,44 @@ def stream_hourly_rentals(spark: SparkSession, source: str, checkpoint: str, out
     return merge_late_rows(spark, out, lateness_days)
 
 
+def _progress(spark: SparkSession, path: str) -> dict:
+    if store.current(spark, path) is None:
+        return dict.fromkeys(("stream", "batch", "latest", "merged_stream", "merged_batch"))
+    return store.read_table(spark, path).first().asDict()
+
+
+def _save_progress(spark: SparkSession, path: str, progress: dict) -> None:
+    store.write_table(spark.createDataFrame([progress], PROGRESS), path)
+
+
 def _watermark(latest: str, lateness_days: int) -> Column:
     return plus_days(F.lit(latest).cast("timestamp_ntz"), -lateness_days)
 
 
-def _publish(rows: DataFrame, base: str, revision: int) -> None:
+def _publish(rows: DataFrame, base: str) -> None:
     """Append the counts of the hours in ``rows``; of an hour's counts, the latest revision is valid."""
     counts = rows.groupBy("window_start").agg(F.countDistinct("rental_id").alias("rentals"))
-    counts.withColumn("revision", F.lit(revision).cast("bigint")).write.mode("append").parquet(f"{base}/published")
+    counts.withColumn("revision", F.lit(time.time_ns())).write.mode("append").parquet(f"{base}/published")
 
 
 def merge_late_rows(spark: SparkSession, out: str, lateness_days: int = 7) -> DataFrame:
     """Correct the published hours that late rows belong to, add those still open, and return the published table."""
     base = out.rstrip("/")
-    c = store.current(spark, f"{base}/progress")
-    if c is None or c.meta["latest"] is None:
+    last = _progress(spark, f"{base}/progress")
+    if last["latest"] is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, rentals bigint")
-    done = {"stream": c.meta["stream"], "batch": c.meta["batch"]}
-    merged = c.meta.get("merged")
-    if merged != done:
+    if (last["merged_stream"], last["merged_batch"]) != (last["stream"], last["batch"]):
         rows = spark.read.schema(ARRIVED).parquet(f"{base}/arrived")
         new = F.lit(True)
-        if merged:
-            new = (F.col("stream") != merged["stream"]) | (F.col("batch") > merged["batch"])
-        mark = _watermark(c.meta["latest"], lateness_days)
+        if last["merged_stream"]:
+            new = (F.col("stream") != last["merged_stream"]) | (F.col("batch") > last["merged_batch"])
+        mark = _watermark(last["latest"], lateness_days)
         still_open = (F.col("month") >= month_start(mark - F.expr("INTERVAL 1 HOUR"))) & (
             F.col("window_start") + F.expr("INTERVAL 1 HOUR") > mark
         )
         late = rows.filter((F.col("late") == "true") & new)
         hours = late.unionByName(rows.filter(still_open)).select("month", "window_start").distinct()
-        _publish(rows.join(hours, ["month", "window_start"], "left_semi"), base, c.number)
-        state = spark.createDataFrame([(c.meta["batch"],)], "batch bigint")
-        store.write_table(state, f"{base}/progress", meta={**c.meta, "merged": done})
+        _publish(rows.join(hours, ["month", "window_start"], "left_semi"), base)
+        _save_progress(spark, f"{base}/progress", last | {"merged_stream": last["stream"], "merged_batch": last["batch"]})
     published = spark.read.schema(COUNTS).parquet(f"{base}/published")
     return latest_per_key(published, ["window_start"], "revision").select("window_start", "rentals")

@@ -88,7 +88,7 @@ def test_a_new_checkpoint_on_an_old_target_skips_nothing(spark):
         return {r["window_start"]: r["rentals"] for r in out.collect()}
 
     def ids(folder: str, checkpoint: str) -> int:
-        return jobs.stream_rental_upsert(spark, f"{root}/{folder}", f"{root}/{checkpoint}-u", f"{root}/rental", width=4).count()
+        return jobs.stream_rental_upsert(spark, f"{root}/{folder}", f"{root}/{checkpoint}-u", f"{root}/rental").count()
 
     arrive("a", range(10), t0)
     assert ids("a", "first") == 10 and hours("a", "first") == {t0: 10}

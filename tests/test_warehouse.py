@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from reelhouse import jobs
@@ -61,7 +60,7 @@ def test_reload_after_a_stop_ends_like_one_load(spark, sf_small):
     target = work_dir(spark, "reload")
     warehouse.load_warehouse(spark, sf_small, target, names=TABLE_NAMES[:4])
     half = warehouse.load_table(Tables(spark, sf_small)["renter"], "renter").limit(5)
-    store.write_data(half, f"{target}/renter")
+    half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(store.new_folder(f"{target}/renter"))  # never ended
     warehouse.load_warehouse(spark, sf_small, target)
     once = work_dir(spark, "once")
     expected = {r["table_name"]: r["rows_loaded"] for r in warehouse.load_warehouse(spark, sf_small, once).collect()}
@@ -116,7 +115,7 @@ def test_refresh_takes_newer_rows_and_is_repeatable(spark, sf_small):
     rental = Tables(spark, sf_small)["rental"]
     mark = "2025-01-01 00:00:00"
     before = rental.filter(F.col("last_update") < F.lit(mark).cast("timestamp_ntz"))
-    store.write_table(latest_per_key(before, ["rental_id"], "last_update"), path, meta={"mark": mark})
+    store.write_table(latest_per_key(before, ["rental_id"], "last_update"), path)
     first = warehouse.refresh_table(rental, path, "rental_id", "last_update")
     expected = rental.distinct()
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
@@ -130,12 +129,11 @@ def test_merge_applies_a_batch_once(spark, sf_small):
     on_time = F.timestamp_diff("SECOND", "payment_date", "last_update") <= 7 * 86400
     store.write_table(payment.filter(on_time).dropDuplicates(["payment_id"]), path)
     batch = payment.filter(~on_time)
-    merged = warehouse.merge_by_key(batch, path, "payment_id", "last_update", "b1")
+    merged = warehouse.merge_by_key(batch, path, "payment_id", "last_update")
     expected = payment.distinct()
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
-    version = store.current(spark, path).version
-    warehouse.merge_by_key(batch, path, "payment_id", "last_update", "b1")
-    assert store.current(spark, path).version == version
+    again = warehouse.merge_by_key(batch, path, "payment_id", "last_update")
+    assert again.exceptAll(expected).count() == 0 and again.count() == expected.count()
 
 
 def test_export_views_keeps_spaced_names(spark, sf_tiny):
@@ -192,7 +190,7 @@ def test_a_new_export_at_the_same_path_is_loaded(spark, sf_tiny, tmp_path):
         before = store.current(spark, f"{target}/actor")
         report = warehouse.load_warehouse(spark, root, target, ["actor"]).collect()
         assert [tuple(r) for r in report] == [("actor", n, n)]
-        kept = before is not None and store.current(spark, f"{target}/actor").version == before.version
+        kept = before is not None and store.current(spark, f"{target}/actor") == before
         assert kept == (n == 2 and before is not None)
 
 
@@ -202,31 +200,13 @@ def test_a_moved_snapshot_opens(spark, sf_tiny, tmp_path):
     assert warehouse.reopen_snapshot(spark, str(tmp_path / "b"))["store"].count() == 50
 
 
-def test_merges_leave_untouched_key_ranges_alone_and_refuse_conflicts(spark):
-    path = work_dir(spark, "ranges")
+def test_merges_keep_the_latest_version_of_each_key(spark):
+    path = work_dir(spark, "merges")
     schema = "k bigint, v string, at timestamp_ntz"
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     store.write_table(spark.createDataFrame([(k, "old", t0) for k in range(100)], schema), path)
-
-    def files() -> dict[int, set[str]]:
-        rows = store.read_table(spark, path).select((F.col("k") / 10).cast("int").alias("r"), F.input_file_name().alias("f"))
-        return {r: {x["f"] for x in rows.distinct().collect() if x["r"] == r} for r in range(11)}
-
-    # The first merge cuts the table into ranges of ten keys.
-    warehouse.merge_by_key(spark.createDataFrame([(5, "new", t1), (5, "older", t0)], schema), path, "k", "at", "b1", width=10)
-    before = files()
-    out = warehouse.merge_by_key(spark.createDataFrame([(42, "new", t1), (103, "added", t1)], schema), path, "k", "at", "b2")
-    after = files()
-    assert {r for r in after if after[r] != before[r]} == {4, 10}
+    warehouse.merge_by_key(spark.createDataFrame([(5, "new", t1), (5, "older", t0)], schema), path, "k", "at")
+    out = warehouse.merge_by_key(spark.createDataFrame([("added", 103, t1), ("stale", 5, t0)], "v string, k bigint, at timestamp_ntz"), path, "k", "at")
     values = {r["k"]: r["v"] for r in out.collect()}
-    assert len(values) == out.count() == 101 == store.current(spark, path).rows
-    assert {k: v for k, v in values.items() if v != "old"} == {5: "new", 42: "new", 103: "added"}
-    # A merge with no rows changes nothing.
-    assert warehouse.merge_by_key(out.limit(0), path, "k", "at", "b3").count() == 101
-    # What was built on an outdated version is not published.
-    base = store.current(spark, path)
-    version, _ = store.write_data(out.limit(1), path)
-    warehouse.merge_by_key(spark.createDataFrame([(1, "new", t1)], schema), path, "k", "at", "b4")
-    with pytest.raises(store.CommitConflict):
-        store.commit(spark, path, version, base.schema, after=base.number)
-    assert store.read_table(spark, path).count() == 101
+    assert len(values) == out.count() == 101
+    assert {k: v for k, v in values.items() if v != "old"} == {5: "new", 103: "added"}
