@@ -16,6 +16,7 @@ from reelhouse.plans import (
     catalogue,
     derived,
     graphs,
+    layout,
     models,
     popularity,
     privacy,
@@ -466,6 +467,17 @@ def enforce_relationships(spark: SparkSession, root: str, out: str | None = None
     return derived.enforce_relationships(Tables(spark, root), out or work_dir(spark, "consistent"))
 
 
+def colocated_store_revenue(spark: SparkSession, root: str, db: str | None = None, location: str | None = None, buckets: int = 16) -> DataFrame:
+    """Revenue per store from payments and rentals stored in equal buckets, which join without a shuffle."""
+    location = location or work_dir(spark, "colocated")
+    return layout.colocated_store_revenue(LoadedTables(spark, root), db or "facts_" + location.rsplit("-", 1)[1], location, buckets)
+
+
+def write_crosswise_cast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cast table stored so that looking up an actor or a film skips most files."""
+    return layout.write_crosswise(LoadedTables(spark, root)["film_actor"], ("actor_id", "film_id"), out or work_dir(spark, "cast"))
+
+
 def erase_lapsed_renters(spark: SparkSession, root: str, out: str | None = None, as_of: str = "2026-01-01 00:00:00", keep_days: int = 365) -> DataFrame:
     """Renter and address tables without the personal data of renters who left long ago."""
     return privacy.erase_lapsed_renters(LoadedTables(spark, root), out or work_dir(spark, "erased"), as_of, keep_days)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import checkpoint_root
+from reelhouse.session import checkpoint_root, work_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -58,8 +58,10 @@ def bipartite_components(
     """Connected components of nodes linked through shared hubs (films).
 
     Min-label propagation over the bipartite graph: each hub takes the least
-    label of its nodes, each node the least label of its hubs, until nothing
-    changes. Returns (node, component) with component the least node id.
+    label of its nodes, each node the least label of its hubs and then the label of the
+    node it is labelled with, until nothing changes. That last step doubles the reach of
+    a label each time, so rounds grow with the logarithm of the longest path.
+    Returns (node, component) with component the least node id.
     ``nodes`` adds nodes without links (their own component).
     """
     links = _cut(links.select(node, hub).distinct())
@@ -70,11 +72,13 @@ def bipartite_components(
     while True:
         hub_label = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("hl"))
         offer = links.join(hub_label, hub).groupBy(node).agg(F.min("hl").alias("offer"))
-        nxt = (
+        nxt = _cut(
             labels.join(offer, node, "left")
             .select(node, F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
         )
-        nxt = _cut(nxt)
+        # a popular label is one row in the join
+        further = nxt.select("label").distinct().join(nxt.select(F.col(node).alias("label"), F.col("label").alias("_next")), "label")
+        nxt = _cut(nxt.join(further, "label").select(node, F.col("_next").alias("label"), "_old"))
         changed = nxt.filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = nxt.drop("_old")
         if changed == 0:
@@ -85,33 +89,22 @@ def bipartite_components(
 def bipartite_bfs(links: DataFrame, node: str, hub: str, source) -> DataFrame:
     """Hop distance from ``source`` to every reachable node through shared hubs.
 
-    Breadth-first: the frontier's unvisited hubs are expanded once each, and
-    their unvisited nodes form the next frontier. Returns (node, degree).
+    Breadth-first, one level at a time. What a level leads to lies in the level before it, in
+    itself or in the next, so only the last hubs and nodes are left out, and each level is
+    written once and not read again until the end. Returns (node, degree).
     """
     links = _cut(links.select(node, hub).distinct())
     spark = links.sparkSession
+    levels = work_dir(spark, "levels")
     frontier = spark.createDataFrame([(source,)], [node]).select(F.col(node).cast("bigint"))
-    visited = _cut(frontier.withColumn("degree", F.lit(0)))
-    seen_hubs = _cut(spark.createDataFrame([], f"{hub} bigint"))
+    hubs = spark.createDataFrame([], f"{hub} bigint")
     depth = 0
-    while True:
-        hubs = (
-            frontier.join(links, node).select(hub).distinct()
-            .join(seen_hubs, hub, "left_anti")
-        )
-        hubs = _cut(hubs)
-        nxt = (
-            hubs.join(links, hub).select(node).distinct()
-            .join(visited.select(node), node, "left_anti")
-        )
-        nxt = _cut(nxt)
-        if nxt.limit(1).count() == 0:
-            break
+    while not frontier.isEmpty():
+        frontier.write.parquet(f"{levels}/degree={depth}")
         depth += 1
-        visited = _cut(visited.unionByName(nxt.withColumn("degree", F.lit(depth))))
-        seen_hubs = _cut(seen_hubs.unionByName(hubs))
-        frontier = nxt
-    return visited.select(node, F.col("degree").cast("int").alias("degree"))
+        hubs = _cut(frontier.join(links, node).select(hub).distinct().join(hubs, hub, "left_anti"))
+        frontier = _cut(hubs.join(links, hub).select(node).distinct().join(frontier, node, "left_anti"))
+    return spark.read.schema(f"{node} bigint, degree int").parquet(levels)
 
 
 def pagerank(

@@ -11,7 +11,6 @@ coefficients and bounded label lists.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -106,38 +105,35 @@ def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
     return ids.join(parts, "_part").select(col, (F.col("_before") + F.col("_row")).cast("int").alias(out)).checkpoint()
 
 
-def best_unseen(users: DataFrame, items: DataFrame, n: int, block: int = 20_000) -> DataFrame:
+def best_unseen(users: DataFrame, items: DataFrame, n: int, users_at_once: int = 50_000, items_at_once: int = 20_000) -> DataFrame:
     """Per user, the ``n`` items with the highest factor product that they have not seen: (u, i, score).
 
-    ``users`` holds (u, features, seen), ``items`` (i, features) with i numbered
-    from 0. Items are scored in blocks of fixed size, seen ones are left out
-    while scoring, and each block passes on ``n`` items per user at most, so no
-    list is as long as the catalogue.
+    ``users`` holds (u, features, seen), ``items`` (i, features), both numbered from 0. Blocks of users
+    meet blocks of items on the executors, where seen ones are left out while scoring. Each
+    block passes on ``n`` items per user at most, so no list is as long as the catalogue.
     """
-    spark = users.sparkSession
-    schema = "u int, i int, score double"
-    last = items.agg(F.max("i")).first()[0]
-    found = spark.createDataFrame([], schema)
-    for low in range(0, 0 if last is None else last + 1, block):
-        rows = items.filter(F.col("i").between(low, low + block - 1)).toArrow()
-        sent = spark.sparkContext.broadcast((rows["i"].to_numpy(), np.array(rows["features"].to_pylist(), np.float32)))
-
-        def score(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            ids, factors = sent.value
-            for batch in batches:
-                for start in range(0, len(batch), 256):
-                    part = batch.iloc[start : start + 256]
-                    scores = np.stack(part["features"].to_list()).astype(np.float32) @ factors.T
-                    tops = []
-                    for row, seen in zip(scores, part["seen"]):
-                        row[np.isin(ids, seen)] = -np.inf
-                        top = np.argpartition(-row, n - 1)[:n] if n < len(row) else np.arange(len(row))
-                        tops.append(top[row[top] > -np.inf])
-                    user = np.repeat(np.arange(len(part)), list(map(len, tops)))
-                    top = np.concatenate(tops)
-                    yield pd.DataFrame({"u": part["u"].to_numpy()[user], "i": ids[top], "score": scores[user, top].astype(np.float64)})
-
-        found = found.union(users.mapInPandas(score, schema))
+    last_user, last_item = (df.agg(F.max(c)).first()[0] or 0 for df, c in ((users, "u"), (items, "i")))
+    every = lambda last, size: F.explode(F.sequence(F.lit(0), F.lit(last // size)))
+    users = users.select("*", F.floor(F.col("u") / users_at_once).cast("int").alias("a"), every(last_item, items_at_once).alias("b"))
+    items = items.select("*", every(last_user, users_at_once).alias("a"), F.floor(F.col("i") / items_at_once).cast("int").alias("b"))
+
+    def score(some: pd.DataFrame, them: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"u": [], "i": [], "score": []})]
+        if len(them):
+            ids, factors = them["i"].to_numpy(), np.stack(them["features"].to_list()).astype(np.float32)
+            for start in range(0, len(some), 256):
+                part = some.iloc[start : start + 256]
+                scores = np.stack(part["features"].to_list()).astype(np.float32) @ factors.T
+                tops = []
+                for row, seen in zip(scores, part["seen"]):
+                    row[np.isin(ids, seen)] = -np.inf
+                    top = np.argpartition(-row, n - 1)[:n] if n < len(row) else np.arange(len(row))
+                    tops.append(top[row[top] > -np.inf])
+                user, top = np.repeat(np.arange(len(part)), list(map(len, tops))), np.concatenate(tops)
+                found.append(pd.DataFrame({"u": part["u"].to_numpy()[user], "i": ids[top], "score": scores[user, top].astype(np.float64)}))
+        return pd.concat(found[1:] or found).astype({"u": "int32", "i": "int32", "score": "float64"})
+
+    found = users.groupBy("a", "b").cogroup(items.groupBy("a", "b")).applyInPandas(score, "u int, i int, score double")
     return top_k_per_group(found, ["u"], [F.desc("score"), F.asc("i")], n)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.time import ntz_literal, plus_days
@@ -62,3 +62,13 @@ SELECT renter_id, erased, CASE WHEN erased THEN '' ELSE first_name END AS first_
        CASE WHEN NOT gone THEN postal_code END AS postal_code, CASE WHEN gone THEN '' ELSE phone END AS phone
 FROM x LEFT JOIN a USING (address_id)
 """
+
+
+def rows_for_reader(df: DataFrame, policies: DataFrame, column: str = "store_id", reader: Column | None = None) -> DataFrame:
+    """The rows that the current user may see, by ``policies`` (user_name, value).
+
+    A policy without a value opens all rows to its user; a user without a policy sees none.
+    Register the result as a view: it asks for the user again in every session that reads it.
+    """
+    mine = policies.filter(F.col("user_name") == (F.current_user() if reader is None else reader)).select(F.col("value").alias("_value"))
+    return df.join(mine, F.col("_value").isNull() | (F.col("_value") == F.col(column)), "left_semi")

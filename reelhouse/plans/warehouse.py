@@ -236,8 +236,8 @@ def write_sorted(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return store.read_table(df.sparkSession, path)
 
 
-# Tasks that share the rentals of one month.
-MONTH_FILES = 8
+# Rentals of a month that one task writes.
+MONTH_ROWS = 2_000_000
 
 
 def newest_months(written: DataFrame) -> DataFrame:
@@ -246,21 +246,33 @@ def newest_months(written: DataFrame) -> DataFrame:
     return written.join(newest, ["month", "load"]).drop("load")
 
 
-def write_rentals_by_month(rentals: DataFrame, path: str) -> DataFrame:
+def publish_months(spark: SparkSession, view: str, path: str) -> None:
+    """Let readers find the valid rentals of every month below ``path`` under one name, whatever is loaded later."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} AS SELECT r.* EXCEPT (load) FROM parquet.`{path}` r "
+        f"JOIN (SELECT month, max(load) AS load FROM parquet.`{path}` GROUP BY month) n ON r.month = n.month AND r.load = n.load"
+    )
+
+
+def write_rentals_by_month(rentals: DataFrame, path: str, view: str | None = None) -> DataFrame:
     """Write rentals into one folder per rental month; a rerun replaces only the months it writes.
 
     Each month is written by several tasks. A run adds its own ``load`` folder to every
-    month it writes, and the newest one is valid (see ``newest_months``). Nothing is
-    removed, so readers of the earlier load are not disturbed. Returns rows read back per month.
+    month it writes, and the newest one is valid. Nothing is removed, so readers of the
+    earlier load are not disturbed; they read the catalog view that ``view`` names, or
+    ``newest_months`` of the folder. Returns rows read back per month.
     """
     spark = rentals.sparkSession
     out = rentals.withColumns({"month": month_start("rental_date"), "load": F.lit(time.time_ns())})
+    largest = out.groupBy("month").count().agg(F.max("count")).first()[0] or 0
     (
-        out.repartition("month", F.pmod(F.xxhash64("rental_id"), F.lit(MONTH_FILES)))
+        out.repartition("month", F.pmod(F.xxhash64("rental_id"), F.lit(-(-largest // MONTH_ROWS) or 1)))
         .write.mode("append")
         .partitionBy("month", "load")
         .parquet(path)
     )
+    if view:
+        publish_months(spark, view, path)
     back = newest_months(spark.read.parquet(path))
     return back.groupBy("month").agg(F.count(F.lit(1)).alias("rentals"))
 
@@ -323,16 +335,19 @@ def register_views(t: LoadedTables) -> DataFrame:
     return t.spark.createDataFrame(rows, "view_name string, column_count int")
 
 
-def export_views(t: LoadedTables, out: str) -> DataFrame:
+def export_views(t: LoadedTables, out: str, db: str | None = None) -> DataFrame:
     """Write each reporting view as plain Parquet to its own folder below ``out``, and read it back.
 
-    Folders that exist are not touched: the job fails, so name a new ``out`` for each export.
+    Folders that exist are not touched: the job fails, so name a new ``out`` for each export. With
+    ``db``, catalog views of that database then show the new export, and readers switch to it at once.
     """
     rows = []
     for name, build in views.VIEW_BUILDERS.items():
         path = f"{out.rstrip('/')}/{name}"
         build(t).write.parquet(path)
         rows.append((name, t.spark.read.parquet(path).count()))
+    for name, _ in rows if db else []:
+        t.spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS SELECT * FROM parquet.`{out.rstrip('/')}/{name}`")
     return t.spark.createDataFrame(rows, "view_name string, rows_written bigint")
 
 

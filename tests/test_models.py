@@ -64,7 +64,7 @@ def test_best_unseen_equals_scoring_everything(spark):
         order = sorted((-float(f @ g), k) for k, g in enumerate(items) if k not in s)
         expected |= {(n, k, r) for r, (_, k) in enumerate(order[:4], 1)}
     for block in (5, 100):
-        got = {(r["u"], r["i"], r["rank"]) for r in models.best_unseen(u, i, 4, block).collect()}
+        got = {(r["u"], r["i"], r["rank"]) for r in models.best_unseen(u, i, 4, block, 5).collect()}
         assert got == expected
 
 

@@ -13,7 +13,8 @@ from reelhouse.operators.dedupe import latest_per_key
 from reelhouse.plans import warehouse
 from reelhouse.session import work_dir
 from reelhouse.sources import store
-from reelhouse.sources.tables import TABLE_NAMES, TABLES, Tables
+from reelhouse.sources.tables import TABLE_NAMES, TABLES, FrameTables, Tables
+from reelhouse.sources.warehouse import LoadedTables
 
 
 def test_create_tables_is_idempotent_and_lists_declared_types(spark, sf_tiny):
@@ -93,6 +94,21 @@ def test_monthly_folders_rerun_replaces_only_present_months(spark, sf_small):
         k: v for k, v in full.items() if k != dt.date(2021, 1, 1)}
 
 
+def test_readers_by_name_see_the_newest_run_only(spark, sf_tiny):
+    spark.sql("CREATE DATABASE IF NOT EXISTS served LOCATION '" + work_dir(spark, "served") + "'")
+    rental = Tables(spark, sf_tiny)["rental"].dropDuplicates(["rental_id"])
+    path, n = work_dir(spark, "served-months"), rental.count()
+    for _ in range(2):
+        warehouse.write_rentals_by_month(rental, path, "served.rentals")
+        assert spark.table("served.rentals").count() == n and "load" not in spark.table("served.rentals").columns
+    t = Tables(spark, sf_tiny)
+    for some in (t["staff"], t["staff"].limit(5)):
+        now = LoadedTables(spark, "", FrameTables(spark, {name: t[name] for name in TABLE_NAMES} | {"staff": some}))
+        report = {r.view_name: r.rows_written for r in warehouse.export_views(now, work_dir(spark, "served-views"), "served").collect()}
+        assert spark.table("served.staff_list").count() == report["staff_list"]
+    assert report["staff_list"] <= 5
+
+
 def test_insert_film_batch_stamps_one_load_time_and_defaults(spark, sf_tiny):
     target = work_dir(spark, "films")
     spark.createDataFrame([], warehouse.loaded_film_schema()).write.parquet(target)
