@@ -9,9 +9,8 @@ distance (Myers) of the whole item to the text around it decides.
 The benchmark is read in blocks of bounded size, each sent to all tasks once; the
 documents are never shuffled.
 
-Defined results: null and empty texts contain nothing; items shorter than
-``min_chars`` after cleaning resemble other texts by chance, so they are found only
-without errors and between word borders; items without letters and digits are left out,
+Defined results: null and empty texts contain nothing; items too short for an error
+are parts of other words by chance, so they are found only between word borders; items without letters and digits are left out,
 as they say nothing; repeated items are reported under each of their ids; an empty benchmark leaves all
 documents clean.
 """
@@ -66,14 +65,14 @@ def stands_alone(text: str, start: int, end: int) -> bool:
 class Benchmark:
     """A block of benchmark items, ready to search for."""
 
-    def __init__(self, items: list[tuple[int, str]], rate: float, min_chars: int):
-        self.items, self.rate, self.min_chars = items, rate, min_chars
+    def __init__(self, items: list[tuple[int, str]], rate: float):
+        self.items, self.rate = items, rate
 
     def __reduce__(self):
-        return Benchmark, (self.items, self.rate, self.min_chars)
+        return Benchmark, (self.items, self.rate)
 
     def errors(self, item: str) -> int:
-        return int(len(item) * self.rate) if len(item) >= self.min_chars else 0
+        return int(len(item) * self.rate)
 
     def automaton(self) -> ahocorasick.Automaton:
         places = defaultdict(list)
@@ -99,7 +98,7 @@ class Benchmark:
                 low, high = max(0, start - errors), start + len(item) + errors
                 if i in found or (i in compared and compared[i][0] <= low and high <= compared[i][1]):
                     continue
-                if len(item) < self.min_chars and not stands_alone(text, start, last + 1):
+                if not errors and not stands_alone(text, start, last + 1):
                     continue
                 if start >= 0 and text.startswith(item, start):
                     distance, end = 0, start + len(item)
@@ -112,7 +111,7 @@ class Benchmark:
                     yield item_id, max(0, end - len(item)), end, distance
 
 
-def benchmark_blocks(benchmark: DataFrame, rate: float = 0.05, min_chars: int = 40, block_chars: int = 4_000_000) -> Iterator[Benchmark]:
+def benchmark_blocks(benchmark: DataFrame, rate: float = 0.05, block_chars: int = 4_000_000) -> Iterator[Benchmark]:
     """The benchmark in blocks of at most ``block_chars`` characters (or one item), read one partition at a time."""
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text")).where("text IS NOT NULL")
     held, size = [], 0
@@ -121,19 +120,19 @@ def benchmark_blocks(benchmark: DataFrame, rate: float = 0.05, min_chars: int =
         if not any(map(str.isalnum, item)):
             continue
         if held and size + len(item) > block_chars:
-            yield Benchmark(held, rate, min_chars)
+            yield Benchmark(held, rate)
             held, size = [], 0
         held.append((item_id, item))
         size += len(item)
     if held:
-        yield Benchmark(held, rate, min_chars)
+        yield Benchmark(held, rate)
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = 0.05, min_chars: int = 40) -> DataFrame:
+def contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = 0.05) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, start, end (in the cleaned text), distance."""
     spark, docs = documents.sparkSession, documents.select(F.col("doc_id").cast("long"), "text")
     found = spark.createDataFrame([], MATCH_SCHEMA)
-    for block in benchmark_blocks(benchmark, rate, min_chars):
+    for block in benchmark_blocks(benchmark, rate):
         sent = spark.sparkContext.broadcast(block)
 
         def each(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
@@ -149,9 +148,9 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = 0.05,
     return found
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = 0.05, min_chars: int = 40) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rate: float = 0.05) -> DataFrame:
     """``documents`` without those that contain a benchmark item; all columns pass through."""
-    for block in benchmark_blocks(benchmark, rate, min_chars):
+    for block in benchmark_blocks(benchmark, rate):
         sent = documents.sparkSession.sparkContext.broadcast(block)
 
         def keep(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:

@@ -156,7 +156,7 @@ def _distance(item, text):
 def test_benchmark_items_are_found_with_errors(spark):
     r = random.Random(5)
     say = lambda n: "".join(r.choice("abc de") for _ in range(n))
-    items = [(i, say(r.randrange(45, 90)).strip()) for i in range(12)] + [(99, None), (98, "a b"), (97, "")]
+    items = [(i, say(r.randrange(24, 90)).strip()) for i in range(12)] + [(99, None), (98, "a b"), (97, "")]
     rows = [(-1, None), (-2, ""), (None, items[0][1].upper())]
     for n in range(60):
         item = list(items[n % 12][1])
@@ -167,7 +167,7 @@ def test_benchmark_items_are_found_with_errors(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     clean = decontamination.clean
-    want = {(d, i) for d, t in rows for i, x in items if len(clean(x)) >= 40 and _distance(clean(x), clean(t)) <= int(len(clean(x)) * 0.05)}
+    want = {(d, i) for d, t in rows for i, x in items if len(clean(x)) >= 20 and _distance(clean(x), clean(t)) <= int(len(clean(x)) * 0.05)}
     found = decontamination.contaminated(docs, benchmark).collect()
     assert {(x.doc_id, x.item_id) for x in found} == want and len(found) == len(want)
     left = decontamination.drop_contaminated(docs, benchmark)
