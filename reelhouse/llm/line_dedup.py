@@ -46,10 +46,12 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
     lines, shared = common_lines(documents, min_chars, min_documents)
     gone = lines.join(shared, "line").where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
     # copies of a row report the same positions
-    gone = gone.groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("gone"))
+    gone = gone.groupBy("row", "doc_id").agg(F.sort_array(F.collect_set("at")).alias("gone"))
     names = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
     docs = documents.select(*names).withColumn("__row", row_key("doc_id", "text"))
-    joined = docs.join(gone.select(F.col("row").alias("__row"), F.col("gone").alias("__gone")), "__row", "left")
+    gone = gone.select(F.col("row").alias("__row"), F.col("doc_id").alias("__doc_id"), F.col("gone").alias("__gone"))
+    # the id as well: among very many rows, hashes alone would meet by chance
+    joined = docs.join(gone, (docs["__row"] == gone["__row"]) & F.col("doc_id").cast("long").eqNullSafe(F.col("__doc_id")), "left").drop(gone["__row"])
     joined = joined.withColumn("__gone", F.coalesce("__gone", F.array().cast("array<int>"))).withColumn("__lines", _lines())
     # the runs of lines between two dropped positions
     before = F.concat(F.array(F.lit(-1)), "__gone")
