@@ -30,6 +30,18 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*columns)
 
 
+#: Type of ``row_name``.
+ROW_NAME = "struct<id: bigint, text: int>"
+
+
+def row_name(doc_id: str, text: str) -> Column:
+    """Names a row by its id and a hash of its text: rows with different ids never share a name.
+
+    The hash tells rows with a repeated id apart; rows without an id are named by 96 bits of their text.
+    """
+    return F.struct(F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text)).alias("id"), F.hash(text).alias("text"))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table to the shared folder and read it back, which cuts its lineage."""
     spark: SparkSession = df.sparkSession

@@ -180,8 +180,9 @@ def identify(records: DataFrame, model: TextModel, smoothing: float = 20.0, leas
 
 def keep_identified(documents: DataFrame, sample_rows: int = 5000) -> DataFrame:
     """``documents`` less those whose language cannot be told; all columns pass through, rows are not changed."""
-    keyed = documents.withColumn("__row", row_key("doc_id", "text"))
-    records = document_records(keyed).withColumn("doc_id", row_key("doc_id", "text"))
-    found = identify(records, fit_text_model(documents, sample_rows))
-    gone = stored(found.where("NOT accepted").select(F.col("doc_id").alias("__row")).distinct(), "unidentified")
-    return keyed.join(gone, "__row", "left_anti").select(*[keyed[f"`{c}`"] for c in documents.columns])
+    # documents have no page_id, so it can carry the text's hash, which tells rows with a repeated id apart
+    records = document_records(documents).withColumn("page_id", F.xxhash64("text"))
+    found = identify(records, fit_text_model(documents, sample_rows)).where("NOT accepted")
+    gone = stored(found.select(F.col("doc_id").alias("__id"), F.col("page_id").alias("__text")).distinct(), "unidentified")
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__text"))
+    return documents.join(gone, same, "left_anti")

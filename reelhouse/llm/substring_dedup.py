@@ -13,7 +13,8 @@ suffix trees over groups of suffixes that share a prefix:
 3. What is left is dealt by prefix into groups that fit in memory, and a suffix tree
    is built for each. Its nodes at the depth of a window that have two suffixes or
    more are the repeats. A prefix with too many suffixes for one group is
-   lengthened to the whole window, where equal windows need only be counted.
+   lengthened by PREFIX words at a time until its groups fit. Windows that are still
+   too many then are nearly all equal and are counted.
 4. The repeats of a document are joined into maximal ones and taken out.
 
 Words are compared by 64-bit hashes.
@@ -33,12 +34,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import WORD, hashed_words, row_key, slices, stored, whole_groups
+from reelhouse.llm.batches import ROW_NAME, WORD, hashed_words, row_name, slices, stored, whole_groups
 
 PREFIX = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
-STRETCHES = "row long, start int, windows int, prefix long, body long, again boolean"
-TEXTS = "row long, start int, windows int, prefix long, alone boolean, words binary"
+STRETCHES = f"row {ROW_NAME}, start int, windows int, prefix long, body long, again boolean"
+TEXTS = f"row {ROW_NAME}, start int, windows int, prefix long, alone boolean, words binary"
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -63,7 +64,7 @@ def _least(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def stretches(words: np.ndarray, counts: np.ndarray, window: int) -> dict[str, np.ndarray]:
+def stretches(words: np.ndarray, counts: np.ndarray, window: int, prefix_words: int = PREFIX) -> dict[str, np.ndarray]:
     """All windows of some texts (word hashes in a row, words per text) as runs with one sampled prefix.
 
     text: its number; start: of the first window; windows; prefix; body: hash of all
@@ -75,7 +76,7 @@ def stretches(words: np.ndarray, counts: np.ndarray, window: int) -> dict[str, n
     whole = np.flatnonzero(offset[: max(n, 0)] + window <= counts[text[: max(n, 0)]]) if n > 0 else np.empty(0, np.int64)
     if not len(whole):
         return {k: np.empty(0, np.int64) for k in ("text", "start", "windows", "prefix", "body", "again")}
-    size = min(PREFIX, window)
+    size = min(prefix_words, window)
     grams = _rolling(words, size)
     prefix = _least(grams, window - size + 1)[whole]
     new = np.flatnonzero(np.concatenate([[True], (prefix[1:] != prefix[:-1]) | (np.diff(whole) > 1) | (np.diff(text[whole]) > 0)]))
@@ -128,9 +129,35 @@ def _runs(at: np.ndarray) -> Iterator[tuple[int, int]]:
         yield int(run[0]), int(run[-1])
 
 
+def lengthened(texts: DataFrame, window: int, prefix_words: int) -> DataFrame:
+    """The windows of ``texts`` (see TEXTS) filed anew, under sampled prefixes of ``prefix_words`` words."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "words"):
+            words = np.frombuffer(b"".join(b.column("words").to_pylist()), np.uint64)
+            counts = b.column("windows").to_numpy().astype(np.int64) + window - 1
+            found = stretches(words, counts, window, prefix_words)
+            text, start, windows = found["text"], found["start"], found["windows"]
+            begin = (np.cumsum(counts) - counts)[text] + start
+            parts = [words[a:z].tobytes() for a, z in zip(begin, begin + windows + window - 1)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    b.column("row").take(pa.array(text)),
+                    pa.array(b.column("start").to_numpy()[text] + start, pa.int32()),
+                    pa.array(windows, pa.int32()),
+                    pa.array(found["prefix"].view(np.int64)),
+                    b.column("alone").take(pa.array(text)),
+                    pa.array(parts, pa.binary()),
+                ],
+                ["row", "start", "windows", "prefix", "alone", "words"],
+            )
+
+    return texts.select("row", "start", "windows", "prefix", "alone", "words").mapInArrow(each, TEXTS)
+
+
 def repeats(documents: DataFrame, window: int = 35, group_words: int = 4_000_000) -> DataFrame:
-    """Repeated stretches as (row, start, stop) in words; ``row`` is ``row_key(doc_id, text)``. They may overlap."""
-    docs = documents.select(row_key("doc_id", "text").alias("row"), "text")
+    """Repeated stretches as (row, start, stop) in words; ``row`` is ``row_name(doc_id, text)``. They may overlap."""
+    docs = documents.select(row_name("doc_id", "text").alias("row"), "text")
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 4_000_000):
@@ -158,18 +185,26 @@ def repeats(documents: DataFrame, window: int = 35, group_words: int = 4_000_000
         for b in slices(batches, "text", 4_000_000):
             words, counts = hashed_words(b.column("text").to_pylist())
             begins = np.cumsum(counts) - counts
-            rows = [
-                (row, p["start"], p["windows"], p["prefix"], p["alone"], p["large"], words[begin + p["start"] : begin + p["start"] + p["windows"] + window - 1].tobytes())
-                for row, begin, parts in zip(b.column("row").to_pylist(), begins.tolist(), b.column("parts").to_pylist())
-                for p in parts
+            parts = [
+                (i, p["start"], p["windows"], p["prefix"], p["alone"], p["large"], words[begin + p["start"] : begin + p["start"] + p["windows"] + window - 1].tobytes())
+                for i, (begin, wanted) in enumerate(zip(begins.tolist(), b.column("parts").to_pylist()))
+                for p in wanted
             ]
             types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.bool_(), pa.binary()]
             names = ["row", "start", "windows", "prefix", "alone", "large", "words"]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], names)
+            columns = [pa.array([r[k] for r in parts], t) for k, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([b.column("row").take(columns[0]), *columns[1:]], names)
 
-    # copies of one row have one key; the text of any of them will do
+    # copies of one row have one name; the text of any of them will do
     once = docs.join(wanted, "row").mapInArrow(cut, TEXTS.replace("words", "large boolean, words")).dropDuplicates(["row", "start"])
     once = stored(once, "suffixes")
+    trees, large = once.where("NOT large").drop("large"), once.where("large").drop("large")
+    for prefix_words in range(2 * PREFIX, window - PREFIX + 1, PREFIX):
+        if large.isEmpty():
+            break
+        longer = stored(lengthened(large, window, prefix_words), "longer-prefixes")
+        crowded = longer.groupBy("prefix").agg(F.sum(F.col("windows") + window - 1).alias("size")).where(F.col("size") > group_words).select("prefix")
+        trees, large = trees.unionByName(longer.join(crowded, "prefix", "left_anti")), longer.join(crowded, "prefix", "left_semi")
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in whole_groups(batches, "prefix"):
@@ -183,21 +218,21 @@ def repeats(documents: DataFrame, window: int = 35, group_words: int = 4_000_000
             new = np.flatnonzero(np.concatenate([[True], (np.diff(owner) > 0) | (np.diff(place) > 1)])) if len(owner) else np.empty(0, np.int64)
             last = np.append(new[1:], len(owner)) - 1 if len(new) else new
             start = t["start"].to_numpy().astype(np.int64)[owner[new]]
-            columns = [t["row"].to_numpy()[owner[new]], start + place[new], start + place[last] + window]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32()))], ["row", "start", "stop"])
+            ends = [pa.array(x, pa.int32()) for x in (start + place[new], start + place[last] + window)]
+            yield pa.RecordBatch.from_arrays([t["row"].combine_chunks().take(pa.array(owner[new])), *ends], ["row", "start", "stop"])
 
-    small = once.where("NOT large").repartition("prefix").sortWithinPartitions("prefix").mapInArrow(grow, "row long, start int, stop int")
-    at = once.where("large").select("row", "start", "alone", "words", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("i"))
+    small = trees.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(grow, f"row {ROW_NAME}, start int, stop int")
+    at = large.select("row", "start", "alone", "words", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("i"))
     at = at.select("row", (F.col("start") + F.col("i")).alias("start"), "alone", F.md5(F.substring("words", F.col("i") * 8 + 1, F.lit(8 * window))).alias("key"))
     same = at.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    large = at.where("alone").join(same, "key").select("row", "start", (F.col("start") + window).alias("stop"))
-    return copied.union(small).union(large)
+    counted = at.where("alone").join(same, "key").select("row", "start", (F.col("start") + window).alias("stop"))
+    return copied.union(small).union(counted)
 
 
 def drop_repeats(documents: DataFrame, window: int = 35, group_words: int = 4_000_000) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256 and kept_text (its other words, joined by spaces)."""
     spans = repeats(documents, window, group_words).groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    docs = documents.select(row_key("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text").join(spans, "row", "left")
+    docs = documents.select(row_name("doc_id", "text").alias("row"), F.col("doc_id").cast("long"), "text").join(spans, "row", "left")
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

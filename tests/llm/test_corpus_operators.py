@@ -98,6 +98,29 @@ def test_repeated_windows_are_removed(spark, docs, texts, window, group_words):
     assert substring_dedup.drop_repeats(empty(spark), window).count() == 0
 
 
+def test_rows_without_id_or_with_a_repeated_one_lose_only_their_own_repeats(spark):
+    shared = " ".join(f"w{i}" for i in range(40))
+    texts = [(None, f"start {shared} end"), (None, "another text"), (7, f"{shared} tail"), (7, "quite short"), (7, None), (None, None)]
+    want = Counter({(None, "start end"): 1, (None, "another text"): 1, (7, "tail"): 1, (7, "quite short"): 1, (7, ""): 1, (None, ""): 1})
+    for group_words in (4_000_000, 10):
+        found = substring_dedup.drop_repeats(spark.createDataFrame(texts, "doc_id long, text string"), group_words=group_words)
+        assert Counter((r.doc_id, r.kept_text) for r in found.collect()) == want
+
+
+@pytest.mark.parametrize("prefix_words", [16, 24])
+def test_equal_windows_meet_under_longer_prefixes(prefix_words):
+    r = np.random.default_rng(3)
+    shared = r.integers(0, 9, 50).astype(np.uint64)
+    texts = [np.concatenate([r.integers(0, 9, n).astype(np.uint64), shared, r.integers(0, 9, n).astype(np.uint64)]) for n in (3, 20, 41)]
+    found = substring_dedup.stretches(np.concatenate(texts), np.array([len(t) for t in texts]), 35, prefix_words)
+    filed = defaultdict(set)
+    for text, start, windows, prefix in zip(*(found[k].tolist() for k in ("text", "start", "windows", "prefix"))):
+        for i in range(start, start + windows):
+            filed[texts[text][i : i + 35].tobytes()].add(prefix)
+    assert sum(found["windows"]) == sum(len(t) - 34 for t in texts)
+    assert all(len(prefixes) == 1 for prefixes in filed.values())
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
     grams = [words[i : i + 3] for i in range(len(words) - 2)] or ([words] if words else [])
