@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, key: Sequence[str], cluster_on: str | None = None) -> DataFrame:
+def drop_copies(df: DataFrame, key: Sequence[str], cluster_on: str | None = None, partitions: int | None = None) -> DataFrame:
     """One row per key, for tables whose rows equal in the key are exact copies.
 
     Planned as a hash aggregate with a map-side partial step, so a hot key
     is collapsed before the shuffle. ``cluster_on`` (one of the key columns
     or a column functionally tied to it) hash-partitions on that column
     first: the de-duplication is then satisfied by that partitioning and a
-    later join on the same column needs no second exchange.
+    later join on the same column needs no second exchange. Its tasks hold all
+    their rows in memory; ``partitions`` says how many tasks share them.
     """
     key = list(key)
     if cluster_on is not None:
         cols = key if cluster_on in key else [cluster_on, *key]
-        return df.repartition(cluster_on).dropDuplicates(cols)
+        return df.repartition(*([partitions] if partitions else []), cluster_on).dropDuplicates(cols)
     return df.dropDuplicates(key)
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import regex
 
+from reelhouse.sources import warehouse
 from reelhouse import jobs
 from reelhouse.plans import derived
 from reelhouse.sources import store
@@ -84,3 +85,10 @@ def test_tables_come_after_those_they_refer_to():
     assert sorted(derived.REFERENCE_ORDER) == sorted(TABLE_NAMES)
     for r in RELATIONSHIPS:
         assert {r.child_table, r.parent_table} == set(derived.MUTUAL) or place(r.parent_table) < place(r.child_table)
+
+
+def test_larger_rentals_are_shared_by_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(warehouse, "BYTES_PER_TASK", 20_000)
+    t = warehouse.LoadedTables(spark, sf_small)
+    tasks = {df.rdd.getNumPartitions() for df in (t.rentals_by_id(), t.payments_by_rental())}
+    assert len(tasks) == 1 and tasks.pop() > 20
