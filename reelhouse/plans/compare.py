@@ -14,6 +14,7 @@ from typing import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import checkpoint_root
 from reelhouse.sources.tables import TABLE_NAMES, TABLES, Tables
 
 #: Key values per range.
@@ -49,7 +50,9 @@ def compare_rows(source: DataFrame, copy: DataFrame, key: tuple[str, ...], name:
     Values compare exactly, and NULL equals only NULL. ``key`` names a row; its first column must be a number.
     """
     first = key[0]
-    ranges = differing_ranges(range_sums(source, first, width), range_sums(copy, first, width))
+    checkpoint_root(source.sparkSession)
+    sums = [range_sums(df, first, width).checkpoint() for df in (source, copy)]  # each side is summed up once
+    ranges = differing_ranges(*sums)
     some = [r[0] for r in ranges.limit(FILTERED_RANGES + 1).collect()]
     if len(some) <= FILTERED_RANGES:
         spans = reduce(lambda a, b: a | b, [(F.col(first) >= i * width) & (F.col(first) < (i + 1) * width) for i in some], F.lit(False))

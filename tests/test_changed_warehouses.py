@@ -82,3 +82,10 @@ def test_price_versions(spark):
     charged = history.charge_by_version(h, FrameTables(spark, {"rental": rental, "inventory": copies}))
     assert {(r.film_id, r.valid_from): (r.rentals, r.charged) for r in charged.collect() if r.rentals} == {(3, first): (1, Decimal("3.00")), (3, second): (2, Decimal("6.00"))}
     assert charged.count() == 5
+
+
+def test_range_sums_are_not_worked_out_again_for_the_rows(spark):
+    a = spark.range(500).selectExpr("id", "id AS x")
+    found = compare.compare_rows(a, a.selectExpr("id", "x + 1 AS x"), ("id",), "t", width=1)
+    assert found.count() == 500
+    assert "xxhash64" not in found._jdf.queryExecution().optimizedPlan().toString()
