@@ -105,36 +105,72 @@ def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
     return ids.join(parts, "_part").select(col, (F.col("_before") + F.col("_row")).cast("int").alias(out)).checkpoint()
 
 
+def _best_of_block(some: pd.DataFrame, them: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The best ``n`` unseen items of a block for each of its users, longest factors first.
+
+    No product exceeds that of the two lengths, so a user is done once that is below their ``n``-th score.
+    """
+    found = [pd.DataFrame({"u": [], "i": [], "score": []})]
+    if len(some) and len(them):
+        them = them.sort_values(["norm", "i"], ascending=[False, True])
+        ids, norms = them["i"].to_numpy(), them["norm"].to_numpy()
+        factors, place = np.stack(them["features"].to_list()).astype(np.float32), np.argsort(ids)
+        for start in range(0, len(some), 512):
+            part = some.iloc[start : start + 512]
+            vectors, seen = np.stack(part["features"].to_list()).astype(np.float32), part["seen"].to_list()
+            who, what = np.repeat(np.arange(len(part)), [len(x) for x in seen]), np.concatenate(seen)
+            at = place[np.minimum(np.searchsorted(ids, what, sorter=place), len(ids) - 1)]
+            who, at = who[ids[at] == what], at[ids[at] == what]
+            scores, items = np.full((len(part), n), -np.inf, np.float32), np.zeros((len(part), n), ids.dtype)
+            for low in range(0, len(ids), 1024):
+                left = np.flatnonzero(part["norm"].to_numpy() * norms[low] * ROUNDING >= scores.min(axis=1))
+                if not len(left):
+                    break
+                new = vectors @ factors[low : low + 1024].T if len(left) == len(part) else vectors[left] @ factors[low : low + 1024].T
+                row = np.full(len(part), -1)
+                row[left] = np.arange(len(left))
+                here = (at >= low) & (at < low + 1024) & (row[who] >= 0)
+                new[row[who[here]], at[here] - low] = -np.inf
+                both = np.hstack([scores[left], new])
+                names = np.hstack([items[left], np.broadcast_to(ids[low : low + 1024], new.shape)])
+                top = np.argpartition(-both, n - 1, axis=1)[:, :n]
+                scores[left], items[left] = np.take_along_axis(both, top, 1), np.take_along_axis(names, top, 1)
+            user, top = np.nonzero(scores > -np.inf)
+            found.append(pd.DataFrame({"u": part["u"].to_numpy()[user], "i": items[user, top], "score": scores[user, top].astype(np.float64)}))
+    return pd.concat(found[1:] or found).astype({"u": "int32", "i": "int32", "score": "float64"})
+
+
+#: Products are summed in single precision, so a bound is taken a little larger.
+ROUNDING = 1.0001
+
+
 def best_unseen(users: DataFrame, items: DataFrame, n: int, users_at_once: int = 50_000, items_at_once: int = 20_000) -> DataFrame:
     """Per user, the ``n`` items with the highest factor product that they have not seen: (u, i, score).
 
-    ``users`` holds (u, features, seen), ``items`` (i, features), both numbered from 0. Blocks of users
-    meet blocks of items on the executors, where seen ones are left out while scoring. Each
+    ``users`` holds (u, features, seen), ``items`` (i, features), both numbered from 0. Items are put into
+    blocks by the length of their factors. All users meet the block of the longest; further blocks
+    are met only by users for whom they can hold a better item. Each
     block passes on ``n`` items per user at most, so no list is as long as the catalogue.
     """
-    last_user, last_item = (df.agg(F.max(c)).first()[0] or 0 for df, c in ((users, "u"), (items, "i")))
-    every = lambda last, size: F.explode(F.sequence(F.lit(0), F.lit(last // size)))
-    users = users.select("*", F.floor(F.col("u") / users_at_once).cast("int").alias("a"), every(last_item, items_at_once).alias("b"))
-    items = items.select("*", every(last_user, users_at_once).alias("a"), F.floor(F.col("i") / items_at_once).cast("int").alias("b"))
-
-    def score(some: pd.DataFrame, them: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"u": [], "i": [], "score": []})]
-        if len(them):
-            ids, factors = them["i"].to_numpy(), np.stack(them["features"].to_list()).astype(np.float32)
-            for start in range(0, len(some), 256):
-                part = some.iloc[start : start + 256]
-                scores = np.stack(part["features"].to_list()).astype(np.float32) @ factors.T
-                tops = []
-                for row, seen in zip(scores, part["seen"]):
-                    row[np.isin(ids, seen)] = -np.inf
-                    top = np.argpartition(-row, n - 1)[:n] if n < len(row) else np.arange(len(row))
-                    tops.append(top[row[top] > -np.inf])
-                user, top = np.repeat(np.arange(len(part)), list(map(len, tops))), np.concatenate(tops)
-                found.append(pd.DataFrame({"u": part["u"].to_numpy()[user], "i": ids[top], "score": scores[user, top].astype(np.float64)}))
-        return pd.concat(found[1:] or found).astype({"u": "int32", "i": "int32", "score": "float64"})
-
-    found = users.groupBy("a", "b").cogroup(items.groupBy("a", "b")).applyInPandas(score, "u int, i int, score double")
-    return top_k_per_group(found, ["u"], [F.desc("score"), F.asc("i")], n)
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    users = users.select("*", norm.alias("norm"), F.floor(F.col("u") / users_at_once).cast("int").alias("a")).checkpoint()
+    items = items.withColumn("norm", norm).checkpoint()
+    count = items.count()
+    shares = [1 - at / count for at in range(items_at_once, count, items_at_once)]
+    cuts = sorted(set(items.approxQuantile("norm", shares, 0.1 * items_at_once / count)), reverse=True) if shares else []
+    items = items.withColumn("b", sum([(F.col("norm") < cut).cast("int") for cut in cuts], F.lit(0)))
+    longest = items.groupBy("b").agg(F.max("norm").alias("longest"))  # a row per block
+
+    def meet(some: DataFrame) -> DataFrame:
+        pairs = some.select(F.col("a").alias("_a"), F.col("b").alias("_b")).distinct()  # a row per pair of blocks
+        them = items.join(F.broadcast(pairs), F.col("b") == F.col("_b")).select("_a", "_b", "i", "features", "norm")
+        score = lambda x, y: _best_of_block(x, y, n)
+        return some.select("a", "b", "u", "features", "seen", "norm").groupBy("a", "b").cogroup(them.groupBy("_a", "_b")).applyInPandas(score, "u int, i int, score double")
+
+    first = meet(users.withColumn("b", F.lit(0))).checkpoint()
+    least = first.groupBy("u").agg(F.when(F.count("i") >= n, F.min("score")).alias("least"))
+    later = users.join(least, "u", "left").join(F.broadcast(longest.filter("b > 0")), F.col("least").isNull() | (F.col("norm") * F.col("longest") * ROUNDING >= F.col("least")))
+    return top_k_per_group(first.unionByName(meet(later)), ["u"], [F.desc("score"), F.asc("i")], n)
 
 
 def film_recommendations(t: LoadedTables, n: int = 10, rank: int = 16, max_iter: int = 10,

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 
 from reelhouse.plans import models
 from reelhouse.session import checkpoint_root
@@ -68,6 +69,14 @@ def test_best_unseen_equals_scoring_everything(spark):
         assert got == expected
 
 
+def test_short_factors_are_not_scored_for_users_with_better_items():
+    some = pd.DataFrame({"u": [0], "features": [[1.0, 0.0]], "norm": [1.0], "seen": [np.array([0])]})
+    long = [[9.0 - i / 1024, 0.0] for i in range(1024)]
+    them = pd.DataFrame({"i": range(2048), "features": long + [[np.inf, 0.0]] * 1024, "norm": [f[0] for f in long] + [0.5] * 1024})
+    # made up: an item whose factors do not match its length shows whether it was scored
+    assert models._best_of_block(some, them, 3).sort_values("i")["i"].to_list() == [1, 2, 3]
+
+
 def _planted(spark):
     # Made-up history: short-loan films always come back late, long-loan films early.
     film = [(f, "F", None, 2000, 1, None, 3 if f % 2 else 7, Decimal("0.99"), 90, Decimal("9.99"), "G", None, T0)
