@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import work_dir
 from reelhouse.sources.tables import RELATIONSHIPS, TABLE_NAMES, TABLES, Tables
+from reelhouse.sources.warehouse import LoadedTables
 
 #: The largest id that the declared type of each kind holds.
 LARGEST_ID = {
@@ -29,16 +30,16 @@ def number_ids(t: Tables, out: str) -> DataFrame:
     """Write and return (kind, old_id, new_id, fits): every id found anywhere, numbered from 1 in its kind without gaps.
 
     Ids are numbered within ranges of values and moved up by the ids in the ranges before, so no task sorts a whole kind.
+    Each column is read by tasks of its own, which hold the different ids of that column only.
     """
-
-    def found(name: str) -> DataFrame:
-        ids = [F.struct(F.lit(id_kind(c)).alias("kind"), F.col(c).cast("bigint").alias("old_id")) for c in t[name].columns if id_kind(c)]
-        return t[name].select(F.inline(F.array(*ids))).filter("old_id IS NOT NULL")
-
-    ids = reduce(DataFrame.unionByName, map(found, TABLE_NAMES)).distinct()
+    rows = t.raw if isinstance(t, LoadedTables) else t  # repeated rows bring no other ids
+    columns = [(name, c) for name in TABLE_NAMES for c in rows[name].columns if id_kind(c)]
+    found = [rows[name].select(F.lit(id_kind(c)).alias("kind"), F.col(c).cast("bigint").alias("old_id")) for name, c in columns]
+    ids = reduce(DataFrame.unionByName, found).filter("old_id IS NOT NULL").distinct()
     path = work_dir(t.spark, "ids")
     ids.write.parquet(path)
     ids = t.spark.read.schema(ids.schema).parquet(path)
+    ranges = ids.count() // IDS_PER_RANGE + len(LARGEST_ID)  # at most; a task gets about one
     spread = ids.groupBy("kind").agg(F.min("old_id").alias("low"), (F.max("old_id") - F.min("old_id") + 1).alias("span"), F.count(F.lit(1)).alias("n"))
     width = F.ceil(F.col("span") / F.ceil(F.col("n") / F.lit(IDS_PER_RANGE)))
     spread = spread.select("kind", "low", width.alias("width"))  # a row per kind
@@ -46,7 +47,8 @@ def number_ids(t: Tables, out: str) -> DataFrame:
     sizes = ids.groupBy("kind", "range").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("kind").orderBy("range")) - F.col("n")
     inside = F.row_number().over(Window.partitionBy("kind", "range").orderBy("old_id"))
-    numbered = ids.withColumn("at", inside).join(sizes.select("kind", "range", before.alias("before")), ["kind", "range"])
+    before = sizes.select("kind", "range", before.alias("before"))  # a row per range
+    numbered = ids.repartition(ranges, "kind", "range").withColumn("at", inside).join(F.broadcast(before), ["kind", "range"])
     new = (F.col("at") + F.col("before")).cast("bigint")
     largest = F.element_at(F.create_map(*[F.lit(x) for pair in LARGEST_ID.items() for x in pair]), F.col("kind"))
     numbered.select("kind", "old_id", new.alias("new_id"), (new <= largest).alias("fits")).write.parquet(out)

@@ -30,6 +30,12 @@ def test_new_ids_keep_every_link(spark, tables, sf_tiny, monkeypatch):
     assert again.filter("old_id <> new_id").isEmpty()
 
 
+def test_ranges_of_ids_are_shared_among_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr(transfer, "IDS_PER_RANGE", 100)
+    ids = transfer.number_ids(tables, tempfile.mkdtemp(prefix="ids-") + "/new")
+    assert len(ids.inputFiles()) > len(transfer.LARGEST_ID)
+
+
 def test_store_databases_are_complete(spark, tables):
     out = tempfile.mkdtemp(prefix="stores-") + "/all"
     counts = transfer.split_by_store(tables, out).collect()
