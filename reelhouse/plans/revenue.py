@@ -237,19 +237,24 @@ FROM (SELECT p.store_id, c.name AS category, SUM(p.amount)::DECIMAL(15,2) AS rev
 
 
 def film_rental_rate_mix(t: LoadedTables) -> DataFrame:
-    """Rentals and their revenue per loaded rental_rate and rating."""
+    """Rentals and their revenue per loaded rental_rate and rating.
+
+    Rentals meet their payments first and are summed per copy there, so only these sums go on to copies and films.
+    """
     film = t["film"].select("film_id", "rental_rate", "rating")
-    rentals = (
+    paid = t.payments_by_rental().groupBy("rental_id").agg(F.sum("amount").alias("paid"))
+    per_copy = (
         t.rentals_by_id().select("rental_id", "inventory_id")
-        .join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
-        .join(film, "film_id")
+        .join(paid, "rental_id", "left")
+        .groupBy("inventory_id")
+        .agg(F.count(F.lit(1)).alias("rentals"), F.sum("paid").alias("paid"))
     )
-    paid = t.payments_by_rental().groupBy("rental_id").agg(F.sum("amount").alias("paid"))
     return (
-        rentals.join(paid, "rental_id", "left")
+        per_copy.join(t["inventory"].select("inventory_id", "film_id"), "inventory_id")
+        .join(film, "film_id")
         .groupBy("rental_rate", "rating")
         .agg(
-            F.count(F.lit(1)).alias("rentals"),
+            F.sum("rentals").alias("rentals"),
             F.coalesce(F.sum("paid"), F.lit(0)).cast(SUM_TYPE).alias("revenue"),
         )
     )

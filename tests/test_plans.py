@@ -46,3 +46,16 @@ def test_payment_dedupe_and_rental_join_share_one_exchange(spark, sf_tiny):
         assert len(payment_exchanges) <= 2
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_rentals_are_summed_per_copy_before_they_meet_films(spark, sf_tiny):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = _plan(jobs.film_rental_rate_mix(spark, sf_tiny)).splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert any("Exchange hashpartitioning(inventory_id" in line and "count(1)" in below for line, below in zip(lines, lines[1:]))
