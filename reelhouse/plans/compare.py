@@ -44,6 +44,17 @@ def differing_ranges(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.join(one_side, "range").filter("n > 1 OR sides = 1").select("range")
 
 
+def _runs(numbers: Iterable[int]) -> list[tuple[int, int]]:
+    """First and last of every run of consecutive numbers."""
+    runs: list[tuple[int, int]] = []
+    for n in sorted(numbers):
+        if runs and runs[-1][1] == n - 1:
+            runs[-1] = (runs[-1][0], n)
+        else:
+            runs.append((n, n))
+    return runs
+
+
 def compare_rows(source: DataFrame, copy: DataFrame, key: tuple[str, ...], name: str, width: int = RANGE_WIDTH) -> DataFrame:
     """Every row that is missing, added or changed in ``copy``, with the columns that differ.
 
@@ -55,7 +66,7 @@ def compare_rows(source: DataFrame, copy: DataFrame, key: tuple[str, ...], name:
     ranges = differing_ranges(*sums)
     some = [r[0] for r in ranges.limit(FILTERED_RANGES + 1).collect()]
     if len(some) <= FILTERED_RANGES:
-        spans = reduce(lambda a, b: a | b, [(F.col(first) >= i * width) & (F.col(first) < (i + 1) * width) for i in some], F.lit(False))
+        spans = reduce(lambda a, b: a | b, [(F.col(first) >= i * width) & (F.col(first) < (j + 1) * width) for i, j in _runs(some)], F.lit(False))
         if 0 in some:
             spans = spans | F.col(first).isNull()
         within = lambda df: df.filter(spans)
