@@ -7,13 +7,14 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 from sentencepiece import sentencepiece_model_pb2
 
 from reelhouse.llm import decontamination, exact_dedup, html_extraction, jobs, language_id, line_dedup, piece_coding, sharding, simhash, substring_dedup, token_counts
-from reelhouse.llm.batches import WORD
+from reelhouse.llm.batches import WORD, hashed_words, split_words
 from reelhouse.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -85,6 +86,16 @@ def test_common_lines_stay_in_one_document(spark, docs, texts):
     assert found.columns[:5] == docs.columns and line_dedup.drop_common_lines(empty(spark)).count() == 0
 
 
+def test_words_are_split_and_hashed_as_utf8():
+    spaces = "".join(map(chr, [*range(0x21), 0x7F, 0x85, 0xA0, 0x2003, 0x2028, 0x3000, 0xFEFF]))  # only some of them part words
+    texts = [None, "", " \n", "élan  niño\tZeit élan", "x".join(spaces), f" {spaces}end "]
+    words = [WORD.findall(t or "") for t in texts]
+    assert split_words(pa.array(texts)) == [[w.encode() for w in found] for found in words]
+    hashes, counts = hashed_words(pa.array(texts))
+    assert hashes.tolist() == [xxhash.xxh3_64_intdigest(w) for found in words for w in found]
+    assert counts.tolist() == [len(found) for found in words]
+
+
 @pytest.mark.parametrize("window,group_words", [(35, 4_000_000), (35, 100), (5, 4_000_000), (5, 60)])
 def test_repeated_windows_are_removed(spark, docs, texts, window, group_words):
     words = [WORD.findall(t or "") for t in texts]
