@@ -39,9 +39,9 @@ def range_sums(df: DataFrame, key: str, width: int = RANGE_WIDTH) -> DataFrame:
 
 def differing_ranges(left: DataFrame, right: DataFrame) -> DataFrame:
     """The ranges in which two tables of :func:`range_sums` differ."""
-    both = left.unionByName(right).distinct().groupBy("range").agg(F.count(F.lit(1)).alias("n"))
-    one_side = left.select("range").unionByName(right.select("range")).groupBy("range").agg(F.count(F.lit(1)).alias("sides"))
-    return both.join(one_side, "range").filter("n > 1 OR sides = 1").select("range")
+    differ = [F.min(c) != F.max(c) for c in ("rows", "sum1", "sum2")]  # a side has one row per range
+    found = left.unionByName(right).groupBy("range").agg(reduce(lambda a, b: a | b, differ, F.count(F.lit(1)) == 1).alias("differs"))
+    return found.filter("differs").select("range")
 
 
 def _runs(numbers: Iterable[int]) -> list[tuple[int, int]]:

@@ -44,6 +44,17 @@ def test_one_changed_row_is_found_in_its_range_alone(spark, tables):
     assert [r[0] for r in ranges] == [some // 10]
 
 
+def test_ranges_differ_by_rows_or_sums_or_stand_on_one_side(spark):
+    schema = "range long, rows long, sum1 decimal(30,0), sum2 decimal(30,0)"
+    left = spark.createDataFrame([(r, 2, Decimal(5), Decimal(7)) for r in (0, 1, 2, 3, 4)], schema)
+    right = spark.createDataFrame([(r, n, Decimal(a), Decimal(b)) for r, n, a, b in ((0, 2, 5, 7), (1, 3, 5, 7), (2, 2, 6, 7), (3, 2, 5, 8), (5, 2, 5, 7))], schema)
+    ranges = compare.differing_ranges(left, right)
+    assert sorted(r[0] for r in ranges.collect()) == [1, 2, 3, 4, 5]
+    plan = ranges._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan  # both sides are looked through once
+    assert compare.differing_ranges(left, left).count() == 0
+
+
 def test_totals_follow_changes_in_every_table(spark, tables):
     before = dict(tables)
     after = dict(tables)
